@@ -95,10 +95,8 @@ class Warehouse:
                 return
             # An external table: dropping it forgets the entry, not the files.
             self.spark.sql(f"DROP TABLE {full}")
-        parts = ""
-        if partition_by:
-            parts = " PARTITIONED BY (" + ", ".join(_quote(c) for c in partition_by) + ")"
-        self.spark.sql(f"CREATE TABLE {full} USING parquet{parts} LOCATION '{path}'")
+        # Partition columns are inferred from the folder layout.
+        self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
         if partition_by:
             self.spark.catalog.recoverPartitions(f"{self.prefix}{ns}.{table}")
 
