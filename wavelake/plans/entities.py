@@ -77,13 +77,13 @@ def canonical_sa(raw: DataFrame) -> DataFrame:
     out += [F.col("wave_year"), F.col("state")]
     for name in SA_ANSWERS:
         usual, in_2017 = sa_spellings(name)
-        if name in cols and usual not in cols:
-            out.append(F.col(name))
-        elif usual == in_2017:
-            out.append(F.col(usual).alias(name))
-        else:
+        if usual != in_2017 and usual in cols and in_2017 in cols:
             out.append(F.when(year == SA_DAMAGE_2017_YEAR, F.col(in_2017))
                        .otherwise(F.col(usual)).alias(name))
+        elif usual in cols:
+            out.append(F.col(usual).alias(name))
+        else:
+            out.append(F.col(name))
     out += [F.col(c) for c in ("file_name", "line_no", "source_file", "loaded_at") if c in cols]
     return raw.select(*out)
 

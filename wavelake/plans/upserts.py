@@ -49,7 +49,8 @@ SA_CURRENT_TABLE = "sa_current"
 SA_QUARANTINE_TABLE = "sa_quarantine"
 
 
-def apply_sa_batch(wh: Warehouse, batch_raw: DataFrame) -> DataFrame:
+def apply_sa_batch(wh: Warehouse, batch_raw: DataFrame, current_table: str = SA_CURRENT_TABLE,
+                   quarantine_table: str = SA_QUARANTINE_TABLE) -> DataFrame:
     """Merge delivered SA rows into the stored current table.
 
     Rows without a source id go to the quarantine table (appended as a new
@@ -59,13 +60,13 @@ def apply_sa_batch(wh: Warehouse, batch_raw: DataFrame) -> DataFrame:
     """
     batch = sa_canonical_rows(batch_raw)
     bad = batch.where(F.col("casei_3").isNull())
-    current = wh.table(SA_NAMESPACE, SA_CURRENT_TABLE) if wh.exists(
-        SA_NAMESPACE, SA_CURRENT_TABLE) else None
+    current = wh.table(SA_NAMESPACE, current_table) if wh.exists(
+        SA_NAMESPACE, current_table) else None
     merged = merge_sa_batch(current, batch.where(F.col("casei_3").isNotNull()))
-    if wh.exists(SA_NAMESPACE, SA_QUARANTINE_TABLE):
-        bad = wh.table(SA_NAMESPACE, SA_QUARANTINE_TABLE).unionByName(bad).distinct()
-    wh.save(bad.distinct(), SA_NAMESPACE, SA_QUARANTINE_TABLE)
-    return wh.save(merged, SA_NAMESPACE, SA_CURRENT_TABLE, partition_by=["wave_year"])
+    if wh.exists(SA_NAMESPACE, quarantine_table):
+        bad = wh.table(SA_NAMESPACE, quarantine_table).select(*bad.columns).unionByName(bad)
+    wh.save(bad.distinct(), SA_NAMESPACE, quarantine_table)
+    return wh.save(merged, SA_NAMESPACE, current_table, partition_by=["wave_year"])
 
 
 def upsert_sa_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
