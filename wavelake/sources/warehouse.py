@@ -84,22 +84,53 @@ class Warehouse:
 
     def _point(self, ns: str, table: str, path: str, df: DataFrame,
                partition_by: Sequence[str]) -> None:
+        """Point the catalog table at a freshly written version folder.
+
+        An unpartitioned table with an unchanged schema just moves its
+        location. A partitioned table is re-created, because its partitions
+        are tracked in the catalog with their own (old) locations. Dropping
+        an external table forgets the entry, never the files. Table
+        properties set by this class carry over.
+        """
         full = self.name(ns, table)
+        props: dict[str, str] = {}
         if self.exists(ns, table):
-            old = self.spark.table(full).schema
-            fields = {f.name: f.dataType for f in old.fields}
+            old = {f.name: f.dataType for f in self.spark.table(full).schema.fields}
             new = {f.name: f.dataType for f in df.schema.fields}
-            if fields == new:
+            if old == new and not partition_by:
                 self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
                 self.spark.catalog.refreshTable(f"{self.prefix}{ns}.{table}")
                 return
-            # An external table: dropping it forgets the entry, not the files.
+            props = self.properties(ns, table)
             self.spark.sql(f"DROP TABLE {full}")
-        # Partition columns are inferred from the folder layout.
-        self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}"
+                            for f in df.schema.fields)
+        parts = ""
+        if partition_by:
+            parts = " PARTITIONED BY (" + ", ".join(_quote(c) for c in partition_by) + ")"
+        extra = ""
+        if props:
+            extra = " TBLPROPERTIES (" + ", ".join(
+                f"'{k}' = '{v}'" for k, v in props.items()) + ")"
+        self.spark.sql(
+            f"CREATE TABLE {full} ({columns}) USING parquet{parts} LOCATION '{path}'{extra}")
         if partition_by:
             self.spark.catalog.recoverPartitions(f"{self.prefix}{ns}.{table}")
 
+    PROPERTY_PREFIX = "wavelake."
+
+    def properties(self, ns: str, table: str) -> dict[str, str]:
+        """This package's properties of a table (keys without the prefix)."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(ns, table)}").collect()
+        return {r[0]: r[1] for r in rows if r[0].startswith(self.PROPERTY_PREFIX)}
+
+    def property(self, ns: str, table: str, key: str) -> str | None:
+        return self.properties(ns, table).get(self.PROPERTY_PREFIX + key)
+
+    def set_property(self, ns: str, table: str, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(ns, table)} SET TBLPROPERTIES "
+                       f"('{self.PROPERTY_PREFIX}{key}' = '{value}')")
+
     def location(self, ns: str, table: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(ns, table)}").collect()
         for r in rows:

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavelake.sources.tables import read_table
 from wavelake.sources.warehouse import Warehouse
-from wavelake.streaming.sources import stream_table
+from wavelake.streaming.sources import checkpoint_for, stream_table
 
 NAMESPACE = "daily"
 TOTALS_TABLE = "territory_totals"
@@ -52,8 +53,11 @@ def run_daily_totals(wh: Warehouse, stream: DataFrame, checkpoint: str) -> None:
 
 def stream_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.for_input(spark, data_dir)
+    empty = running_totals(read_table(spark, data_dir, "country_daily")).limit(0)
+    checkpoint = checkpoint_for(wh, NAMESPACE, TOTALS_TABLE, empty.select(*TOTALS_COLUMNS),
+                                "daily_totals")
     run_daily_totals(wh, stream_table(spark, data_dir, "country_daily", max_files_per_trigger=1),
-                     wh.folder("checkpoints", "daily_totals"))
+                     checkpoint)
     return wh.table(NAMESPACE, TOTALS_TABLE).select(*TOTALS_COLUMNS)
 
 

@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavelake.plans.upserts import SA_CURRENT_COLUMNS, SA_NAMESPACE, apply_sa_batch
+from wavelake.plans.upserts import (
+    SA_CURRENT_COLUMNS, SA_NAMESPACE, apply_sa_batch, sa_canonical_rows, sa_current,
+)
+from wavelake.sources.tables import read_table
 from wavelake.sources.warehouse import Warehouse
-from wavelake.streaming.sources import stream_table
+from wavelake.streaming.sources import checkpoint_for, stream_table
 
 STREAM_CURRENT_TABLE = "sa_current_stream"
 STREAM_QUARANTINE_TABLE = "sa_quarantine_stream"
@@ -35,6 +38,9 @@ def run_sa_ingest(wh: Warehouse, stream: DataFrame, checkpoint: str) -> None:
 def stream_sa_wave_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered SA rows into the current table and return it."""
     wh = Warehouse.for_input(spark, data_dir)
+    empty = sa_current(sa_canonical_rows(read_table(spark, data_dir, "sa_responses"))).limit(0)
+    checkpoint = checkpoint_for(wh, SA_NAMESPACE, STREAM_CURRENT_TABLE, empty, "sa_ingest",
+                                partition_by=("wave_year",))
     run_sa_ingest(wh, stream_table(spark, data_dir, "sa_responses", max_files_per_trigger=1),
-                  wh.folder("checkpoints", "sa_ingest"))
+                  checkpoint)
     return wh.table(SA_NAMESPACE, STREAM_CURRENT_TABLE).select(*SA_CURRENT_COLUMNS)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wavelake.sources.tables import table_path
+from wavelake.sources.warehouse import Warehouse
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
@@ -28,3 +30,23 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + base):
         return reader.option("pathGlobFilter", base).parquet(posixpath.dirname(path))
     return reader.parquet(path)
+
+
+def checkpoint_for(wh: Warehouse, ns: str, table: str, empty: DataFrame, name: str,
+                   partition_by: tuple[str, ...] = ()) -> str:
+    """The checkpoint folder that belongs to a stream's target table.
+
+    A stream's progress and its target table must move together: the
+    checkpoint says which files are already merged into the table. The
+    checkpoint folder is therefore recorded as a property of the target table,
+    created (empty, with the target schema) on first use. If the table is
+    gone, so is the record, and the stream starts over from a new checkpoint
+    instead of skipping files whose rows the table no longer holds.
+    """
+    if not wh.exists(ns, table):
+        wh.save(empty, ns, table, partition_by=partition_by)
+    checkpoint = wh.property(ns, table, "checkpoint")
+    if checkpoint is None:
+        checkpoint = wh.folder("checkpoints", name, uuid.uuid4().hex)
+        wh.set_property(ns, table, "checkpoint", checkpoint)
+    return checkpoint
