@@ -30,6 +30,10 @@ log = logging.getLogger(__name__)
 
 STAGING = {"MH": "mh_staging", "SA": "sa_staging"}
 MODELLED = {"MH": "mh_modelled", "SA": "sa_modelled"}
+# The SA workflow from delivered files keeps its own namespaces, apart from the
+# tables built from the staged SA table.
+WORKFLOW_STAGING = "sa_files_staging"
+WORKFLOW_MODELLED = "sa_files_modelled"
 KEYED_TABLE = "keyed"
 
 
@@ -38,12 +42,13 @@ KEYED_TABLE = "keyed"
 # ---------------------------------------------------------------------------
 
 
-def store_keyed(wh: Warehouse, keyed: DataFrame, table: str = KEYED_TABLE) -> DataFrame:
+def store_keyed(wh: Warehouse, keyed: DataFrame, table: str = KEYED_TABLE,
+                ns: str = STAGING["SA"]) -> DataFrame:
     """Store keyed SA rows once, partitioned by wave year; later calls reuse
     the stored keys, so every entity built from them shares them."""
-    if wh.exists(STAGING["SA"], table):
-        return wh.table(STAGING["SA"], table)
-    return wh.save(keyed, STAGING["SA"], table, partition_by=["wave_year"])
+    if wh.exists(ns, table):
+        return wh.table(ns, table)
+    return wh.save(keyed, ns, table, partition_by=["wave_year"])
 
 
 def key_sa_waves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +64,15 @@ def key_sa_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def store_model(wh: Warehouse, entity: Entity, source: DataFrame) -> DataFrame:
+def store_model(wh: Warehouse, entity: Entity, source: DataFrame, ns: str | None = None
+                ) -> DataFrame:
     """Model an entity from staged (MH) or keyed (SA) rows and store it sorted
     by the entity's sort column, CASEID breaking ties so no value can fill one
     range partition."""
     df = model_mh(source, entity) if entity.survey == "MH" else model_sa(source, entity)
     sort = [entity.sort_by] + (["CASEID"] if entity.sort_by != "CASEID" else [])
-    stored = wh.save(df, MODELLED[entity.survey], f"{entity.table}_modelled", sort_by=sort)
+    stored = wh.save(df, ns or MODELLED[entity.survey], f"{entity.table}_modelled",
+                     sort_by=sort)
     return stored.select("CASEID", *entity.columns)
 
 
@@ -113,17 +120,18 @@ def model_sa_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_decode(wh: Warehouse, entity: Entity, modelled: DataFrame,
                codebook: dict[int, str] | None = None, table: str | None = None,
-               stamp: str | None = None) -> DataFrame:
+               stamp: str | None = None, ns: str | None = None) -> DataFrame:
     """Decode a stored modelled table: dump its rows as JSON lines, dump the
     decoded rows under a folder named by the run time (earlier runs are kept),
     then write the typed table as a new version. ``modelled`` must be stored,
     so the three writes hold the same rows."""
     stamp = stamp or run_stamp()
-    audit = wh.folder("audit", table or entity.table)
+    ns = ns or MODELLED[entity.survey]
+    audit = wh.folder("audit", ns, table or entity.table)
     write_json_lines(modelled, f"{audit}/input/{stamp}")
     decoded = decode_entity(modelled, entity, codebook)
     run_stamped_dump(decoded, f"{audit}/output", stamp)
-    stored = wh.save(decoded, MODELLED[entity.survey], table or f"{entity.table}_decoded")
+    stored = wh.save(decoded, ns, table or f"{entity.table}_decoded")
     return stored.select(*decoded.columns)
 
 
@@ -217,16 +225,17 @@ def refresh_sa(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded table sizes. Steps run in order and stop at the first failure.
     """
     wh = Warehouse.for_input(spark, data_dir)
-    wh.namespace(STAGING["SA"])
-    wh.namespace(MODELLED["SA"])
+    wh.namespace(WORKFLOW_STAGING)
+    wh.namespace(WORKFLOW_MODELLED)
     staged = load_wave_files(wh, wave_lines(spark, data_dir), wf.SA_LAYOUT,
-                             years=SA_WAVES_MODELLED)
+                             years=SA_WAVES_MODELLED, ns=WORKFLOW_STAGING)
     keyed = store_keyed(wh, key_sa(staged, "file_name", "line_no", id_col="source_id"),
-                        table="keyed_files")
+                        ns=WORKFLOW_STAGING)
     out = {}
     for entity in SA_ENTITIES:
-        modelled = store_model(wh, entity, keyed)
-        out[entity.table] = run_decode(wh, entity, modelled)
+        modelled = store_model(wh, entity, keyed, ns=WORKFLOW_MODELLED)
+        out[entity.table] = run_decode(wh, entity, modelled, table=entity.table,
+                                       ns=WORKFLOW_MODELLED)
     return row_counts(out)
 
 

@@ -17,7 +17,7 @@ def wave_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_wave_files(wh: Warehouse, lines: DataFrame, layout: wf.WaveLayout,
-                    years: tuple[int, ...] | None = None) -> DataFrame:
+                    years: tuple[int, ...] | None = None, ns: str | None = None) -> DataFrame:
     """Parse one survey's files and store staging, quarantine and reject tables.
 
     Staging is partitioned by wave year; each run writes new versions, so a
@@ -26,7 +26,7 @@ def load_wave_files(wh: Warehouse, lines: DataFrame, layout: wf.WaveLayout,
     """
     if years is not None:
         lines = lines.where(wf._wave_year(F.col("file_name")).isin(list(years)))
-    ns = f"{layout.survey}_staging"
+    ns = ns or f"{layout.survey}_staging"
     parsed = wh.save(wf.parse_lines(lines, layout), ns, "parsed_lines",
                      partition_by=["wave_year"])
     wh.save(wf.quarantined(parsed), ns, "quarantined_lines")
