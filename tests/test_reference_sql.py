@@ -92,6 +92,9 @@ CASES = {
     "load_mh_wave_files": (loading.load_mh_wave_files, loading.LOAD_MH_WAVE_FILES_SQL),
     "load_sa_wave_files": (loading.load_sa_wave_files, loading.LOAD_SA_WAVE_FILES_SQL),
     "wave_file_rejects": (loading.wave_file_rejects, loading.WAVE_FILE_REJECTS_SQL),
+    "wave_header_drift": (loading.wave_header_drift, loading.WAVE_HEADER_DRIFT_SQL),
+    "service_prevalence_by_year": (profiles.service_prevalence_by_year,
+                                   profiles.SERVICE_PREVALENCE_BY_YEAR_SQL),
     "model_mh_information": (jobs.model_mh_information, entities.MH_INFORMATION_SQL),
     "model_mh_treatment": (jobs.model_mh_treatment, entities.MH_TREATMENT_SQL),
     "model_mh_services": (jobs.model_mh_services, entities.MH_SERVICES_SQL),

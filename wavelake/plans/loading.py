@@ -124,3 +124,30 @@ FROM ({_parse_sql(layout)}) GROUP BY file_name"""
 LOAD_MH_WAVE_FILES_SQL = _load_sql(wf.MH_LAYOUT)
 LOAD_SA_WAVE_FILES_SQL = _load_sql(wf.SA_LAYOUT)
 WAVE_FILE_REJECTS_SQL = _rejects_sql(wf.MH_LAYOUT) + "\nUNION ALL\n" + _rejects_sql(wf.SA_LAYOUT)
+
+
+def _drift_sql(layout: wf.WaveLayout) -> str:
+    known = "\nUNION ALL\n".join(
+        f"SELECT file_name, '{c}' AS canonical_name, names[p] AS header_name, "
+        f"CAST(p AS INTEGER) AS position FROM (SELECT file_name, names, coalesce("
+        + ", ".join(f"list_position(list_transform(names, lambda x: lower(x)), '{s}')"
+                    for s in layout.spellings[c])
+        + ") AS p FROM h)"
+        for c in layout.columns)
+    accepted = ", ".join(f"'{s}'" for s in sorted({s for v in layout.spellings.values()
+                                                   for s in v}))
+    return f"""
+WITH h AS (
+  SELECT file_name,
+         list_transform(string_split(regexp_replace(line, '\\r$', ''), ','), lambda x: trim(x))
+           AS names
+  FROM wave_csv_lines WHERE line_no = 1 AND file_name LIKE '{layout.prefix}%')
+{known}
+UNION ALL
+SELECT file_name, NULL, name, CAST(i AS INTEGER)
+FROM (SELECT file_name, unnest(names) AS name, unnest(range(1, len(names) + 1)) AS i FROM h)
+WHERE lower(name) NOT IN ({accepted})"""
+
+
+WAVE_HEADER_DRIFT_SQL = (f"SELECT * FROM ({_drift_sql(wf.MH_LAYOUT)})\nUNION ALL\n"
+                         f"SELECT * FROM ({_drift_sql(wf.SA_LAYOUT)})")

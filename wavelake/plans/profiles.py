@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wavelake.functions import repair_sa_text
 from wavelake.operators import one_per_key, unpivot_codes
 from wavelake.plans.entities import canonical_sa, mh_responses
+from wavelake.plans.upserts import UPSERT_SA_CORRECTIONS_SQL as _SA_LATEST_SQL
 from wavelake.plans.upserts import sa_canonical_rows, sa_current
 from wavelake.sources.tables import read_table
 from wavelake.surveys import (
@@ -167,3 +168,24 @@ SELECT wave_year, state,
          AS state_repaired,
        CAST(COUNT(*) AS BIGINT) AS rows
 FROM sa_responses GROUP BY wave_year, state"""
+
+SERVICE_PREVALENCE_BY_YEAR_SQL = f"""
+WITH mh AS (
+  SELECT DISTINCT caseid, wave_year, {', '.join(MH_SERVICES_ANSWERS)} FROM mh_responses
+), sa AS ({_SA_LATEST_SQL}),
+codes AS (
+  SELECT 'MH' AS survey, wave_year, service, code
+  FROM (SELECT wave_year, {', '.join(MH_SERVICES_ANSWERS)} FROM mh)
+       UNPIVOT INCLUDE NULLS (code FOR service IN ({', '.join(MH_SERVICES_ANSWERS)}))
+  UNION ALL
+  SELECT 'SA', wave_year, service, code
+  FROM (SELECT wave_year, {', '.join(SA_SERVICES_ANSWERS)} FROM sa)
+       UNPIVOT INCLUDE NULLS (code FOR service IN ({', '.join(SA_SERVICES_ANSWERS)}))
+)
+SELECT survey, wave_year, service,
+       CAST(SUM(CASE WHEN code IN (0, 1) THEN 1 ELSE 0 END) AS BIGINT) AS answered,
+       CAST(SUM(CASE WHEN code = 1 THEN 1 ELSE 0 END) AS BIGINT) AS offering,
+       CASE WHEN SUM(CASE WHEN code IN (0, 1) THEN 1 ELSE 0 END) > 0
+            THEN SUM(CASE WHEN code = 1 THEN 1 ELSE 0 END)::DOUBLE
+                 / SUM(CASE WHEN code IN (0, 1) THEN 1 ELSE 0 END) END AS share
+FROM codes GROUP BY survey, wave_year, service"""
