@@ -122,7 +122,9 @@ def list_country_days(spark: SparkSession, data_dir: str,
                               "left_semi").select(*countries.columns)
     else:
         rows = countries.where(F.col("countries_and_territories") == territory)
-    return rows.orderBy("year")
+    # Every row of a calendar year shares its sort key; the date and report
+    # time split that one value over many range partitions.
+    return rows.orderBy("year", "date", "reported_at")
 
 
 def count_report(df: DataFrame, name: str) -> DataFrame:

@@ -27,9 +27,15 @@ def list_wave(responses: DataFrame, year: int, column: str, value: int,
               order: Sequence[str]) -> DataFrame:
     """Every staged row of one wave whose ``column`` equals ``value`` (NULL never
     matches), all columns, repeats kept, ordered by ``order`` ascending with
-    NULLs first. The wave and value filters reach the Parquet scan."""
+    NULLs first. The wave and value filters reach the Parquet scan.
+
+    The source id and delivery time follow as tiebreakers: order among equal
+    keys is free, and the extra keys let the range partitioner split one hot
+    value (a large state) over many tasks instead of sorting it in one.
+    """
     rows = responses.where((F.col("wave_year") == year) & (F.col(column) == value))
-    return rows.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    keys = list(order) + [c for c in ("caseid", "loaded_at") if c not in order]
+    return rows.orderBy(*[F.col(c).asc_nulls_first() for c in keys])
 
 
 def list_substance_treatment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +14,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A delivered table read as a stream of its files.
 
-    A table delivered as a folder of files streams that folder; a table
-    delivered as one file streams its folder filtered to that file name. The
-    schema is taken from the table as it stands, since streaming reads do not
-    infer one.
+    The path is given to the file source as a glob that matches exactly the
+    table's path (its last character in brackets): the source then accepts a
+    table delivered as a single file as well as a folder of files, without
+    listing the files on the driver first. The schema is read from the table,
+    since streaming reads do not infer one.
     """
     path = table_path(data_dir, name)
-    batch = spark.read.parquet(path)
-    files = batch.inputFiles()
-    base = posixpath.basename(path)
-    reader = spark.readStream.schema(batch.schema)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + base):
-        return reader.option("pathGlobFilter", base).parquet(posixpath.dirname(path))
-    return reader.parquet(path)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def checkpoint_for(wh: Warehouse, ns: str, table: str, empty: DataFrame, name: str,
