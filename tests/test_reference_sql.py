@@ -95,6 +95,11 @@ CASES = {
     "wave_header_drift": (loading.wave_header_drift, loading.WAVE_HEADER_DRIFT_SQL),
     "service_prevalence_by_year": (profiles.service_prevalence_by_year,
                                    profiles.SERVICE_PREVALENCE_BY_YEAR_SQL),
+    "mh_service_prevalence_by_facility_type": (
+        profiles.mh_service_prevalence_by_facility_type,
+        profiles.MH_SERVICE_PREVALENCE_BY_FACILITY_TYPE_SQL),
+    "treatment_facilities_by_state": (cross_survey.treatment_facilities_by_state,
+                                      cross_survey.TREATMENT_FACILITIES_BY_STATE_SQL),
     "model_mh_information": (jobs.model_mh_information, entities.MH_INFORMATION_SQL),
     "model_mh_treatment": (jobs.model_mh_treatment, entities.MH_TREATMENT_SQL),
     "model_mh_services": (jobs.model_mh_services, entities.MH_SERVICES_SQL),

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelake.functions import label_codes, repair_sa_text
-from wavelake.operators import pair_totals
+from wavelake.operators import one_per_key, pair_totals
 from wavelake.plans.entities import (
     MH_INFORMATION_DECODED_SQL, MH_TREATMENT_DECODED_SQL, SA_INFORMATION_DECODED_SQL,
-    SA_TREATMENT_DECODED_SQL, decoded,
+    SA_TREATMENT_DECODED_SQL, decoded, mh_responses,
 )
+from wavelake.plans.upserts import UPSERT_SA_CORRECTIONS_SQL, sa_canonical_rows, sa_current
+from wavelake.sources.tables import read_table
 from wavelake.surveys import MH_OWNERSHIP_LABELS, SA_OWNERSHIP_LABELS
 
 FOR_PROFIT, NON_PROFIT, LOCAL_GOVERNMENT = 1, 2, 4
@@ -75,7 +77,7 @@ def treatment_by_group_therapy(spark: SparkSession, data_dir: str) -> DataFrame:
                                             decoded(spark, data_dir, "sa_treatment"))
 
 
-def treatment_facilities_by_state(sa_treat: DataFrame, sa_info: DataFrame) -> DataFrame:
+def treatment_rows_by_repaired_state(sa_treat: DataFrame, sa_info: DataFrame) -> DataFrame:
     """Per repaired SA state: treatment rows with TREATMT = 'Yes', the state
     taken from the information row sharing the key.
 
@@ -89,8 +91,35 @@ def treatment_facilities_by_state(sa_treat: DataFrame, sa_info: DataFrame) -> Da
 
 
 def sa_treatment_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return treatment_facilities_by_state(decoded(spark, data_dir, "sa_treatment"),
-                                         decoded(spark, data_dir, "sa_information"))
+    return treatment_rows_by_repaired_state(decoded(spark, data_dir, "sa_treatment"),
+                                            decoded(spark, data_dir, "sa_information"))
+
+
+def treatment_facilities_side_by_side(mh: DataFrame, sa: DataFrame) -> DataFrame:
+    """Per state and wave: facilities offering substance use treatment in each
+    survey, counting facilities rather than join pairs.
+
+    MH: one row per source id, state trimmed and upper-cased. SA: the latest
+    row per wave and source id, state repaired for its wave. Both sides are
+    tagged and counted in one aggregate; a state or wave present in one
+    survey only gets 0 for the other.
+    """
+    mh_fac = one_per_key(mh.select("caseid", "wave_year", "lst", "treatmt"), "caseid")
+    sa_fac = sa_current(sa_canonical_rows(sa))
+    rows = mh_fac.where(F.col("treatmt") == 1).select(
+        F.upper(F.trim("lst")).alias("state"), "wave_year",
+        F.lit(1).alias("_mh"), F.lit(0).alias("_sa")).unionByName(
+        sa_fac.where(F.col("treatmt") == 1).select(
+            repair_sa_text("state", "wave_year").alias("state"), "wave_year",
+            F.lit(0).alias("_mh"), F.lit(1).alias("_sa")))
+    return rows.groupBy("state", "wave_year").agg(
+        F.sum("_mh").cast("bigint").alias("mh_facilities"),
+        F.sum("_sa").cast("bigint").alias("sa_facilities"))
+
+
+def treatment_facilities_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return treatment_facilities_side_by_side(mh_responses(spark, data_dir),
+                                             read_table(spark, data_dir, "sa_responses"))
 
 
 def ownership_label_counts(mh_info: DataFrame, sa_info: DataFrame) -> DataFrame:
@@ -197,3 +226,19 @@ FROM (
   FROM ({SA_INFORMATION_DECODED_SQL})
 )
 GROUP BY state, ownershp"""
+
+TREATMENT_FACILITIES_BY_STATE_SQL = f"""
+SELECT state, wave_year, CAST(SUM(mh) AS BIGINT) AS mh_facilities,
+       CAST(SUM(sa) AS BIGINT) AS sa_facilities
+FROM (
+  SELECT upper(trim(lst, ' ')) AS state, wave_year, 1 AS mh, 0 AS sa
+  FROM (SELECT DISTINCT caseid, wave_year, lst, treatmt FROM mh_responses) WHERE treatmt = 1
+  UNION ALL
+  SELECT CASE WHEN wave_year = 2017
+              THEN replace(replace(replace(replace(state, '_1', 'M'), '_2', 'R'), '_3', 'D'),
+                           '_5', 'N')
+              ELSE replace(replace(replace(state, '_1', 'M'), '_2', 'R'), '_3', 'D') END,
+         wave_year, 0, 1
+  FROM ({UPSERT_SA_CORRECTIONS_SQL}) WHERE treatmt = 1
+)
+GROUP BY state, wave_year"""

@@ -122,6 +122,27 @@ def service_prevalence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return prevalence(mh_responses(spark, data_dir), sa_responses(spark, data_dir))
 
 
+def prevalence_by_facility_type(mh: DataFrame) -> DataFrame:
+    """Share of MH facilities offering each service, per wave and facility type.
+
+    One row per MH source id; a facility type code (NULL and non-answer codes
+    included) is a group of its own.
+    """
+    fac = one_per_key(mh.select("caseid", "wave_year", "facilitytype", *MH_SERVICES_ANSWERS),
+                      "caseid")
+    codes = unpivot_codes(fac, ["wave_year", "facilitytype"], MH_SERVICES_ANSWERS, "service")
+    out = codes.groupBy("wave_year", "facilitytype", "service").agg(
+        F.sum(F.when(F.col("code").isin(0, 1), 1).otherwise(0)).cast("bigint").alias("answered"),
+        F.sum(F.when(F.col("code") == 1, 1).otherwise(0)).cast("bigint").alias("offering"))
+    return out.withColumn("share", F.when(F.col("answered") > 0,
+                                          F.col("offering") / F.col("answered")))
+
+
+def mh_service_prevalence_by_facility_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How service shares differ between MH facility types, wave by wave."""
+    return prevalence_by_facility_type(mh_responses(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------
@@ -189,3 +210,20 @@ SELECT survey, wave_year, service,
             THEN SUM(CASE WHEN code = 1 THEN 1 ELSE 0 END)::DOUBLE
                  / SUM(CASE WHEN code IN (0, 1) THEN 1 ELSE 0 END) END AS share
 FROM codes GROUP BY survey, wave_year, service"""
+
+MH_SERVICE_PREVALENCE_BY_FACILITY_TYPE_SQL = f"""
+WITH mh AS (
+  SELECT DISTINCT caseid, wave_year, facilitytype, {', '.join(MH_SERVICES_ANSWERS)}
+  FROM mh_responses
+), codes AS (
+  SELECT wave_year, facilitytype, service, code
+  FROM (SELECT wave_year, facilitytype, {', '.join(MH_SERVICES_ANSWERS)} FROM mh)
+       UNPIVOT INCLUDE NULLS (code FOR service IN ({', '.join(MH_SERVICES_ANSWERS)}))
+)
+SELECT wave_year, facilitytype, service,
+       CAST(SUM(CASE WHEN code IN (0, 1) THEN 1 ELSE 0 END) AS BIGINT) AS answered,
+       CAST(SUM(CASE WHEN code = 1 THEN 1 ELSE 0 END) AS BIGINT) AS offering,
+       CASE WHEN SUM(CASE WHEN code IN (0, 1) THEN 1 ELSE 0 END) > 0
+            THEN SUM(CASE WHEN code = 1 THEN 1 ELSE 0 END)::DOUBLE
+                 / SUM(CASE WHEN code IN (0, 1) THEN 1 ELSE 0 END) END AS share
+FROM codes GROUP BY wave_year, facilitytype, service"""
