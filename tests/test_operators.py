@@ -135,3 +135,8 @@ def test_unpivot_codes_keeps_nulls(spark):
     df = spark.createDataFrame([(2014, 1, None), (2014, None, -2)], "wave_year int, A long, b long")
     got = unpivot_codes(df, ["wave_year"], ["A", "b"]).collect()
     assert bag(got) == bag([(2014, "a", 1), (2014, "b", None), (2014, "a", None), (2014, "b", -2)])
+
+
+def test_key_report_on_an_empty_table_passes(spark):
+    r = key_report(spark.createDataFrame([], "k string"), "k").collect()[0]
+    assert (r.rows, r.distinct_keys, r.null_keys, r.passed) == (0, 0, 0, True)

@@ -18,7 +18,7 @@ def key_report(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(k).alias("distinct_keys"),
-        F.sum(F.when(k.isNull(), 1).otherwise(0)).cast("bigint").alias("null_keys"),
+        F.count(F.when(k.isNull(), 1)).alias("null_keys"),
     ).withColumn("passed", (F.col("rows") == F.col("distinct_keys")) & (F.col("null_keys") == 0))
 
 
