@@ -82,3 +82,25 @@ def test_header_drift_reports_positions_and_unknown_names(spark):
     assert rows[("sa/2017/c.csv", "source_id")] == ("CASEI_3", 1)
     assert rows[("sa/2016/d.csv", "srvc85")] == (None, None)
     assert rows[("sa/2017/c.csv", None)] == ("QUESTIONNAIRE_TYPE", 5)
+
+
+def test_csv_files_on_disk_load_like_the_line_table(spark, sf0001, tmp_path):
+    import os
+
+    from wavelake.plans.loading import load_csv_wave_files, load_wave_files
+    from wavelake.sources.tables import read_table
+    from wavelake.sources.warehouse import Warehouse
+
+    lines = read_table(spark, sf0001, "wave_csv_lines")
+    files: dict[str, list] = {}
+    for r in lines.collect():
+        files.setdefault(r.file_name, []).append((r.line_no, r.line))
+    for name, rows in files.items():
+        path = tmp_path / "deliveries" / name
+        os.makedirs(path.parent, exist_ok=True)
+        with open(path, "w", newline="") as fh:
+            fh.write("\n".join(line for _, line in sorted(rows)) + "\n")
+    wh = Warehouse(spark, str(tmp_path / "wh"), prefix="csvtest_")
+    from_files = load_csv_wave_files(wh, str(tmp_path / "deliveries"), wf.SA_LAYOUT)
+    from_table = load_wave_files(wh, lines, wf.SA_LAYOUT, ns="sa_lines")
+    assert bag(from_files.collect()) == bag(from_table.collect())

@@ -151,3 +151,10 @@ WHERE lower(name) NOT IN ({accepted})"""
 
 WAVE_HEADER_DRIFT_SQL = (f"SELECT * FROM ({_drift_sql(wf.MH_LAYOUT)})\nUNION ALL\n"
                          f"SELECT * FROM ({_drift_sql(wf.SA_LAYOUT)})")
+
+
+def load_csv_wave_files(wh: Warehouse, root: str, layout: wf.WaveLayout,
+                        years: tuple[int, ...] | None = None) -> DataFrame:
+    """Load delivered CSV files below ``root`` (``survey/year/file.csv``) into
+    the typed staging table, with quarantine and reject tables."""
+    return load_wave_files(wh, wf.read_csv_lines(wh.spark, root), layout, years)

@@ -88,17 +88,25 @@ def publish_views(wh: Warehouse, tables: dict[str, str]) -> dict[str, DataFrame]
             for name, body in view_bodies(tables).items()}
 
 
-def publish_analysis_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the decoded survey tables, expose the daily tables in place,
-    publish the ten views and report their row counts."""
+def publish_analysis_views(spark: SparkSession, data_dir: str, rebuild: bool = False
+                           ) -> DataFrame:
+    """Publish the ten views over the stored decoded tables and the daily
+    tables (exposed in place), and report the views' row counts.
+
+    Decoded tables already stored by the decode jobs are used as they are;
+    missing ones (or all, with ``rebuild``) are modelled and decoded first.
+    """
     wh = Warehouse.for_input(spark, data_dir)
     names: dict[str, str] = {}
-    staged = mh_responses(spark, data_dir)
-    keyed = store_keyed(wh, key_sa(read_with_position(spark, data_dir, SA_TABLE)))
     for entity in MH_ENTITIES + SA_ENTITIES:
-        source = staged if entity.survey == "MH" else keyed
-        run_decode(wh, entity, store_model(wh, entity, source))
-        names[entity.table] = wh.name(MODELLED[entity.survey], f"{entity.table}_decoded")
+        ns, table = MODELLED[entity.survey], f"{entity.table}_decoded"
+        if rebuild or not wh.exists(ns, table):
+            if entity.survey == "MH":
+                source = mh_responses(spark, data_dir)
+            else:
+                source = store_keyed(wh, key_sa(read_with_position(spark, data_dir, SA_TABLE)))
+            run_decode(wh, entity, store_model(wh, entity, source))
+        names[entity.table] = wh.name(ns, table)
     for daily in (COUNTRY_TABLE, STATE_TABLE):
         wh.register(DAILY_NAMESPACE, daily, table_path(data_dir, daily))
         names[daily] = wh.name(DAILY_NAMESPACE, daily)

@@ -168,3 +168,23 @@ def header_drift(lines: DataFrame, layout: WaveLayout) -> DataFrame:
         "file_name", F.lit(None).cast("string").alias("canonical_name"), "header_name",
         (F.col("_p") + 1).cast("int").alias("position"))
     return known.unionByName(unknown)
+
+
+def read_csv_lines(spark, root: str, pattern: str = "*/*/*.csv") -> DataFrame:
+    """Delivered CSV files below ``root`` as (file_name, line_no, line) rows.
+
+    ``file_name`` is the path below ``root`` (``survey/year/file.csv``), so
+    the lines feed :func:`parse_lines` exactly like the stored line table.
+    Each file is read whole and split into numbered lines, which keeps exact
+    line numbers (a split file has no line numbers); one file is one task's
+    work, as it is for any unsplittable delivery.
+    """
+    base = root.rstrip("/")
+    files = spark.read.text(f"{base}/{pattern}", wholetext=True) \
+        .select(F.col("_metadata.file_path").alias("_path"), F.col("value"))
+    rel = F.regexp_extract("_path", r"([^/]+/[^/]+/[^/]+)$", 1)
+    # A final newline ends the last line; it does not start an empty one.
+    body = F.regexp_replace("value", "\n$", "")
+    lines = files.select(rel.alias("file_name"),
+                         F.posexplode(F.split(body, "\n", -1)).alias("_i", "line"))
+    return lines.select("file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
