@@ -20,7 +20,7 @@ COUNTRY_TABLE = "country_daily"
 STATE_TABLE = "state_daily"
 MARCH_DAY = "2020-03-15"
 MAY_DAY = "2020-05-09"
-REFERENCE_TERRITORY = "Italy"
+NAMED_TERRITORY = "Italy"
 
 
 def country_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,8 @@ def list_country_days(spark: SparkSession, data_dir: str,
 
     Without ``territory`` the busiest territory in the data is listed, found
     by a top-1 aggregate and applied as a semi-join, so nothing passes through
-    the driver. Pass ``REFERENCE_TERRITORY`` for the published listing.
+    the driver. Pass ``NAMED_TERRITORY`` for the listing the daily views were
+    first written for.
     """
     countries = country_daily(spark, data_dir)
     if territory is None:

@@ -167,17 +167,17 @@ def children_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
         .orderBy(F.col("lst").asc_nulls_first())
 
 
-REFERENCE_STATES = ("TX", "FL", "CA", "NY")
-REFERENCE_FACILITY_TYPES = (7, 8, 1)
+DEFAULT_STATES = ("TX", "FL", "CA", "NY")
+DEFAULT_FACILITY_TYPES = (7, 8, 1)
 
 
 def outpatient_selected_states(spark: SparkSession, data_dir: str,
-                               states: Sequence[str] = REFERENCE_STATES) -> DataFrame:
+                               states: Sequence[str] = DEFAULT_STATES) -> DataFrame:
     return group_sum(decoded(spark, data_dir, "mh_information"), "LST", "SETTINGOP", states)
 
 
 def children_selected_types(spark: SparkSession, data_dir: str,
-                            types: Sequence[int] = REFERENCE_FACILITY_TYPES) -> DataFrame:
+                            types: Sequence[int] = DEFAULT_FACILITY_TYPES) -> DataFrame:
     return group_sum(decoded(spark, data_dir, "mh_information"), "FACILITYTYPE", "CHILDAD", types)
 
 
