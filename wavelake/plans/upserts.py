@@ -17,7 +17,7 @@ from wavelake.operators import latest_per_key, one_per_key
 from wavelake.plans.entities import canonical_sa, mh_responses
 from wavelake.sources.tables import read_table
 from wavelake.sources.warehouse import Warehouse
-from wavelake.surveys import SA_ANSWERS, SA_SOURCE_ID_RAW
+from wavelake.surveys import SA_ANSWERS
 
 SA_CURRENT_COLUMNS = ("wave_year", "casei_3", "state", *SA_ANSWERS, "loaded_at")
 
