@@ -131,3 +131,27 @@ def test_college_tables_are_stored_and_counted(spark, sf0001):
     for name in jobs.COLLEGE_TABLES:
         assert counts[name] == read_table(spark, sf0001, name).count()
     assert Warehouse.for_input(spark, sf0001).exists("college", "new_students")
+
+
+def test_keyed_rows_grow_with_new_deliveries_and_keep_their_keys(spark, sf0001, tmp_path):
+    raw = read_table(spark, sf0001, SA_TABLE)
+    first_file, second_file = str(tmp_path / "a"), str(tmp_path / "b")
+    raw.where(F.col("wave_year") < 2016).write.parquet(first_file)
+    raw.where(F.col("wave_year") >= 2016).write.parquet(second_file)
+    from wavelake.plans.entities import key_sa
+    from wavelake.sources.tables import SOURCE_FILE, SOURCE_ROW
+
+    def keyed(paths):
+        df = spark.read.parquet(*paths).select(
+            "*", F.col("_metadata.file_path").alias(SOURCE_FILE),
+            F.col("_metadata.row_index").alias(SOURCE_ROW))
+        return key_sa(df, keep_position=True)
+
+    wh = fresh_warehouse(spark)
+    early = bag(jobs.store_keyed(wh, keyed([first_file])).select("caseid").collect())
+    both = jobs.store_keyed(wh, keyed([first_file, second_file]))
+    assert set(early) <= set(bag(both.select("caseid").collect()))
+    assert both.count() == raw.where(F.col("casei_3").isNotNull()).count()
+    # nothing new: the stored rows are reused as they are
+    again = jobs.store_keyed(wh, keyed([first_file, second_file]))
+    assert bag(again.collect()) == bag(both.collect())

@@ -43,19 +43,32 @@ KEYED_TABLE = "keyed"
 
 
 def store_keyed(wh: Warehouse, keyed: DataFrame, table: str = KEYED_TABLE,
-                ns: str = STAGING["SA"]) -> DataFrame:
-    """Store keyed SA rows once, partitioned by wave year; later calls reuse
-    the stored keys, so every entity built from them shares them."""
-    if wh.exists(ns, table):
-        return wh.table(ns, table)
-    return wh.save(keyed, ns, table, partition_by=["wave_year"])
+                ns: str = STAGING["SA"], file_col: str = SOURCE_FILE) -> DataFrame:
+    """Store keyed SA rows once, partitioned by wave year, and reuse them.
+
+    Keys depend only on where a row was delivered, so stored keys never
+    change. On later calls only rows from delivered files the stored table
+    does not hold yet are keyed and added (as a new version); the check
+    compares the small lists of distinct file names, and nothing is written
+    when no file is new.
+    """
+    if not wh.exists(ns, table):
+        return wh.save(keyed, ns, table, partition_by=["wave_year"])
+    stored = wh.table(ns, table)
+    new_files = keyed.select(file_col).distinct().join(
+        stored.select(file_col).distinct(), file_col, "left_anti")
+    if new_files.isEmpty():
+        return stored
+    fresh = keyed.join(new_files, file_col, "left_semi")
+    return wh.save(stored.select(*keyed.columns).unionByName(fresh), ns, table,
+                   partition_by=["wave_year"])
 
 
 def key_sa_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every SA staging row with a source id, a new CASEID first."""
     wh = Warehouse.for_input(spark, data_dir)
     raw = read_with_position(spark, data_dir, SA_TABLE)
-    stored = store_keyed(wh, key_sa(raw))
+    stored = store_keyed(wh, key_sa(raw, keep_position=True))
     return stored.select("caseid", *[c for c in raw.columns if c not in (SOURCE_FILE, SOURCE_ROW)])
 
 
@@ -79,7 +92,8 @@ def store_model(wh: Warehouse, entity: Entity, source: DataFrame, ns: str | None
 def _source(spark: SparkSession, wh: Warehouse, data_dir: str, entity: Entity) -> DataFrame:
     if entity.survey == "MH":
         return mh_responses(spark, data_dir)
-    return store_keyed(wh, key_sa(read_with_position(spark, data_dir, SA_TABLE)))
+    return store_keyed(wh, key_sa(read_with_position(spark, data_dir, SA_TABLE),
+                                  keep_position=True))
 
 
 def model_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -230,7 +244,7 @@ def refresh_sa(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = load_wave_files(wh, wave_lines(spark, data_dir), wf.SA_LAYOUT,
                              years=SA_WAVES_MODELLED, ns=WORKFLOW_STAGING)
     keyed = store_keyed(wh, key_sa(staged, "file_name", "line_no", id_col="source_id"),
-                        ns=WORKFLOW_STAGING)
+                        ns=WORKFLOW_STAGING, file_col="file_name")
     out = {}
     for entity in SA_ENTITIES:
         modelled = store_model(wh, entity, keyed, ns=WORKFLOW_MODELLED)

@@ -104,7 +104,8 @@ def publish_analysis_views(spark: SparkSession, data_dir: str, rebuild: bool = F
             if entity.survey == "MH":
                 source = mh_responses(spark, data_dir)
             else:
-                source = store_keyed(wh, key_sa(read_with_position(spark, data_dir, SA_TABLE)))
+                source = store_keyed(wh, key_sa(read_with_position(spark, data_dir, SA_TABLE),
+                                                keep_position=True))
             run_decode(wh, entity, store_model(wh, entity, source))
         names[entity.table] = wh.name(ns, table)
     for daily in (COUNTRY_TABLE, STATE_TABLE):
