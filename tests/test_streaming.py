@@ -77,3 +77,26 @@ def test_daily_totals_with_late_reports_and_restart(spark, sf0001):
     want = daily_reports.running_totals(daily)
     assert bag(got.select(*daily_reports.TOTALS_COLUMNS).collect()) == \
         bag(want.select(*daily_reports.TOTALS_COLUMNS).collect())
+
+
+def test_replayed_daily_batch_is_skipped(spark, sf0001):
+    daily = read_table(spark, sf0001, "country_daily")
+    wh = _warehouse(spark)
+    delta = daily_reports.running_totals(daily)
+    daily_reports.add_to_totals(wh, delta, 3)
+    once = bag(wh.table(daily_reports.NAMESPACE, daily_reports.TOTALS_TABLE).collect())
+    assert daily_reports.add_to_totals(wh, delta, 3) is None
+    assert bag(wh.table(daily_reports.NAMESPACE, daily_reports.TOTALS_TABLE).collect()) == once
+
+
+def test_sightings_combine_copies_before_the_shuffle(spark, sf0001):
+    import contextlib
+    import io
+
+    daily = read_table(spark, sf0001, "country_daily")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        daily_reports.sightings(daily).explain()
+    plan = out.getvalue()
+    exchange = plan.index("Exchange")
+    assert "HashAggregate" in plan[exchange:] or "partial_" in plan[exchange:]

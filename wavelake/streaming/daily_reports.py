@@ -1,11 +1,19 @@
 """Running per-territory totals from daily reports arriving as a stream.
 
-Reports are deduplicated on their full content (the state keeps every
-distinct report, so a repeat arriving weeks later is still recognised, and no
-report is dropped for lateness), then summed per territory. Each micro-batch
-emits the updated territories' totals, which replace those territories' rows
-in the stored totals table; replaying a batch after a restart writes the same
-values again, so nothing is counted twice.
+Repeated reports must count once, however late they arrive, so the stream
+keeps one state entry per distinct report, and no report is dropped for
+lateness. The deduplication is a streaming aggregate over the full report,
+which Spark combines map-side before the shuffle: a report delivered a huge
+number of times is reduced to one row per task before it reaches its state
+partition, instead of sending every copy there.
+
+The aggregate records when each distinct report was first and last seen,
+both as the micro-batch time. In the rows a micro-batch emits, a report whose
+first and last sighting are both this batch is new; a report seen before
+carries an older first sighting. Only new reports are added to the stored
+totals. Each stored total row carries the id of the batch that wrote it, and
+a batch whose id is not above the stored one is skipped, so a batch replayed
+after a restart is never counted twice.
 """
 
 from __future__ import annotations
@@ -20,32 +28,65 @@ from wavelake.streaming.sources import checkpoint_for, stream_table
 NAMESPACE = "daily"
 TOTALS_TABLE = "territory_totals"
 TOTALS_COLUMNS = ("geo_id", "reports", "confirmed_cases", "deaths", "last_reported_at")
+BATCH_COLUMN = "applied_batch"
 
 
 def running_totals(reports: DataFrame) -> DataFrame:
-    """Per geo_id: distinct reports, their case and death sums, latest report."""
-    return reports.dropDuplicates().groupBy("geo_id").agg(
+    """Per geo_id: distinct reports, their case and death sums, latest report
+    (the batch definition of the totals)."""
+    return _totals(reports.distinct())
+
+
+def _totals(distinct_reports: DataFrame) -> DataFrame:
+    return distinct_reports.groupBy("geo_id").agg(
         F.count(F.lit(1)).alias("reports"),
         F.sum("confirmed_cases").alias("confirmed_cases"),
         F.sum("deaths").alias("deaths"),
         F.max("reported_at").alias("last_reported_at"))
 
 
-def merge_totals(wh: Warehouse, updated: DataFrame) -> DataFrame:
-    """Replace the stored rows of the updated territories."""
-    updated = updated.select(*TOTALS_COLUMNS)
+def sightings(reports: DataFrame) -> DataFrame:
+    """Each distinct report with the first and last micro-batch time it was seen."""
+    seen = reports.withColumn("_seen", F.current_timestamp())
+    return seen.groupBy(*reports.columns).agg(F.min("_seen").alias("_first_seen"),
+                                              F.max("_seen").alias("_last_seen"))
+
+
+def new_reports(emitted: DataFrame) -> DataFrame:
+    """The distinct reports a micro-batch saw for the first time."""
+    return emitted.where(F.col("_first_seen") == F.col("_last_seen")).drop(
+        "_first_seen", "_last_seen")
+
+
+def add_to_totals(wh: Warehouse, delta: DataFrame, batch_id: int) -> DataFrame | None:
+    """Add per-territory totals of new reports to the stored totals.
+
+    Skipped when the stored totals already hold this batch. Returns the
+    stored table, or None when nothing was written.
+    """
+    delta = delta.select(*TOTALS_COLUMNS)
     if wh.exists(NAMESPACE, TOTALS_TABLE):
-        kept = wh.table(NAMESPACE, TOTALS_TABLE).join(updated.select("geo_id"), "geo_id",
-                                                      "left_anti")
-        updated = kept.select(*TOTALS_COLUMNS).unionByName(updated)
-    return wh.save(updated, NAMESPACE, TOTALS_TABLE)
+        current = wh.table(NAMESPACE, TOTALS_TABLE)
+        applied = current.agg(F.max(BATCH_COLUMN)).first()[0]
+        if applied is not None and batch_id <= applied:
+            return None
+        delta = current.select(*TOTALS_COLUMNS).unionByName(delta).groupBy("geo_id").agg(
+            F.sum("reports").alias("reports"),
+            F.sum("confirmed_cases").alias("confirmed_cases"),
+            F.sum("deaths").alias("deaths"),
+            F.max("last_reported_at").alias("last_reported_at"))
+    merged = delta.select(*TOTALS_COLUMNS, F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN))
+    return wh.save(merged, NAMESPACE, TOTALS_TABLE)
 
 
 def run_daily_totals(wh: Warehouse, stream: DataFrame, checkpoint: str) -> None:
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_totals(wh, batch)
+    """Run the totals stream until every available file is merged, then stop."""
+    def merge(emitted: DataFrame, batch_id: int) -> None:
+        fresh = new_reports(emitted)
+        if not fresh.isEmpty():
+            add_to_totals(wh, _totals(fresh), batch_id)
 
-    query = (running_totals(stream).writeStream.outputMode("update").foreachBatch(merge)
+    query = (sightings(stream).writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -53,9 +94,9 @@ def run_daily_totals(wh: Warehouse, stream: DataFrame, checkpoint: str) -> None:
 
 def stream_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.for_input(spark, data_dir)
-    empty = running_totals(read_table(spark, data_dir, "country_daily")).limit(0)
-    checkpoint = checkpoint_for(wh, NAMESPACE, TOTALS_TABLE, empty.select(*TOTALS_COLUMNS),
-                                "daily_totals")
+    empty = running_totals(read_table(spark, data_dir, "country_daily")).limit(0).select(
+        *TOTALS_COLUMNS, F.lit(None).cast("bigint").alias(BATCH_COLUMN))
+    checkpoint = checkpoint_for(wh, NAMESPACE, TOTALS_TABLE, empty, "daily_totals")
     run_daily_totals(wh, stream_table(spark, data_dir, "country_daily", max_files_per_trigger=1),
                      checkpoint)
     return wh.table(NAMESPACE, TOTALS_TABLE).select(*TOTALS_COLUMNS)
