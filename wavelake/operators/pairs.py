@@ -63,15 +63,18 @@ def pair_totals(
     return joined.groupBy(*by).agg(*out)
 
 
-def with_group_size(df: DataFrame, key: str, alias: str = "_group_rows") -> DataFrame:
+def with_group_size(df: DataFrame, key: str, alias: str = "_group_rows",
+                    bounded_keys: bool = False) -> DataFrame:
     """Each row with the number of rows sharing its ``key`` (NULL keys dropped).
 
-    The sizes are a small aggregate joined back on the key, so a key holding a
+    The sizes are an aggregate joined back on the key, so a key holding a
     large share of the rows is counted map-side instead of being gathered in
-    one window partition.
+    one window partition. With ``bounded_keys`` the caller vouches that the
+    key takes a handful of values (a recoded label, say): the sizes are then
+    broadcast, so the large side is never shuffled onto a few hot partitions.
     """
     sizes = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(alias))
-    return df.join(sizes, on=key, how="inner")
+    return df.join(F.broadcast(sizes) if bounded_keys else sizes, on=key, how="inner")
 
 
 def pair_sample(

@@ -123,8 +123,13 @@ def self_pair_sums_by(table: DataFrame, key: str, by: str, measure: str, out_by:
 def self_pair_sums_per_row(table: DataFrame, key: str, measure: str, out_measure: str
                            ) -> DataFrame:
     """Per row with a non-NULL ``key``: ``measure`` summed over its pairs, i.e.
-    the row's value times the rows sharing its key. Ordered by caseid."""
-    sized = with_group_size(table.select("CASEID", key, measure), key, "_rows")
+    the row's value times the rows sharing its key. Ordered by caseid.
+
+    ``key`` is a yes/no label here (at most two non-NULL values), so the
+    per-label row counts are broadcast back to the rows.
+    """
+    sized = with_group_size(table.select("CASEID", key, measure), key, "_rows",
+                            bounded_keys=True)
     return sized.select(F.col("CASEID").alias("caseid"),
                         (F.col(measure) * F.col("_rows")).alias(out_measure)).orderBy("caseid")
 
