@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavelake.functions import repair_sa_text
@@ -138,6 +138,26 @@ def prevalence_by_facility_type(mh: DataFrame) -> DataFrame:
                                           F.col("offering") / F.col("answered")))
 
 
+def ownership_shares(mh: DataFrame) -> DataFrame:
+    """Facilities per wave, state and ownership code, and their share of the
+    state's facilities in that wave.
+
+    One row per MH source id; states are trimmed and upper-cased. The share
+    is a window over the aggregated rows, whose partitions hold one row per
+    ownership code, so no partition grows with the data.
+    """
+    fac = one_per_key(mh.select("caseid", "wave_year", "lst", "ownershp"), "caseid")
+    counts = fac.groupBy("wave_year", F.upper(F.trim("lst")).alias("state"), "ownershp").agg(
+        F.count(F.lit(1)).alias("facilities"))
+    state_total = F.sum("facilities").over(Window.partitionBy("wave_year", "state"))
+    return counts.withColumn("share", F.col("facilities") / state_total)
+
+
+def mh_ownership_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ownership mix of MH facilities shifts per state across waves."""
+    return ownership_shares(mh_responses(spark, data_dir))
+
+
 def mh_service_prevalence_by_facility_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """How service shares differ between MH facility types, wave by wave."""
     return prevalence_by_facility_type(mh_responses(spark, data_dir))
@@ -227,3 +247,13 @@ SELECT wave_year, facilitytype, service,
             THEN SUM(CASE WHEN code = 1 THEN 1 ELSE 0 END)::DOUBLE
                  / SUM(CASE WHEN code IN (0, 1) THEN 1 ELSE 0 END) END AS share
 FROM codes GROUP BY wave_year, facilitytype, service"""
+
+MH_OWNERSHIP_TREND_SQL = """
+WITH counts AS (
+  SELECT wave_year, upper(trim(lst, ' ')) AS state, ownershp, CAST(COUNT(*) AS BIGINT) AS facilities
+  FROM (SELECT DISTINCT caseid, wave_year, lst, ownershp FROM mh_responses)
+  GROUP BY 1, 2, 3
+)
+SELECT wave_year, state, ownershp, facilities,
+       facilities / SUM(facilities) OVER (PARTITION BY wave_year, state) AS share
+FROM counts"""
