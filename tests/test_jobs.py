@@ -155,3 +155,13 @@ def test_keyed_rows_grow_with_new_deliveries_and_keep_their_keys(spark, sf0001,
     # nothing new: the stored rows are reused as they are
     again = jobs.store_keyed(wh, keyed([first_file, second_file]))
     assert bag(again.collect()) == bag(both.collect())
+
+
+def test_partition_saves_touch_only_listed_partitions(spark):
+    wh = fresh_warehouse(spark)
+    first = spark.createDataFrame([(1, 2014), (2, 2015), (3, 2016)], "id long, wave_year int")
+    wh.save(first, "ns", "p", partition_by=["wave_year"])
+    update = spark.createDataFrame([(20, 2015), (21, 2015), (40, 2017)], "id long, wave_year int")
+    out = wh.save_partitions(update, "ns", "p", "wave_year", [2015, 2017])
+    assert bag(out.select("id", "wave_year").collect()) == bag(
+        [(1, 2014), (20, 2015), (21, 2015), (3, 2016), (40, 2017)])

@@ -50,7 +50,7 @@ SA_QUARANTINE_TABLE = "sa_quarantine"
 
 
 def apply_sa_batch(wh: Warehouse, batch_raw: DataFrame, current_table: str = SA_CURRENT_TABLE,
-                   quarantine_table: str = SA_QUARANTINE_TABLE) -> DataFrame:
+                   quarantine_table: str = SA_QUARANTINE_TABLE) -> DataFrame | None:
     """Merge delivered SA rows into the stored current table.
 
     Rows without a source id go to the quarantine table (appended as a new
@@ -60,13 +60,21 @@ def apply_sa_batch(wh: Warehouse, batch_raw: DataFrame, current_table: str = SA_
     """
     batch = sa_canonical_rows(batch_raw)
     bad = batch.where(F.col("casei_3").isNull())
-    current = wh.table(SA_NAMESPACE, current_table) if wh.exists(
-        SA_NAMESPACE, current_table) else None
-    merged = merge_sa_batch(current, batch.where(F.col("casei_3").isNotNull()))
+    good = batch.where(F.col("casei_3").isNotNull())
     if wh.exists(SA_NAMESPACE, quarantine_table):
         bad = wh.table(SA_NAMESPACE, quarantine_table).select(*bad.columns).unionByName(bad)
     wh.save(bad.distinct(), SA_NAMESPACE, quarantine_table)
-    return wh.save(merged, SA_NAMESPACE, current_table, partition_by=["wave_year"])
+    # Only the waves the batch touches are merged and rewritten; the list of
+    # wave years is a handful of values.
+    waves = [r[0] for r in good.select("wave_year").distinct().collect()]
+    if not waves:
+        return wh.table(SA_NAMESPACE, current_table) if wh.exists(
+            SA_NAMESPACE, current_table) else None
+    current = None
+    if wh.exists(SA_NAMESPACE, current_table):
+        current = wh.table(SA_NAMESPACE, current_table).where(F.col("wave_year").isin(waves))
+    merged = merge_sa_batch(current, good)
+    return wh.save_partitions(merged, SA_NAMESPACE, current_table, "wave_year", waves)
 
 
 def upsert_sa_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +98,15 @@ def merge_mh_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def apply_mh_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    """Merge MH rows into the stored table, partitioned by wave year."""
-    current = wh.table(MH_NAMESPACE, MH_MERGED_TABLE) if wh.exists(
-        MH_NAMESPACE, MH_MERGED_TABLE) else None
+    """Merge MH rows into the stored table, partitioned by wave year; only the
+    waves the batch touches are rewritten. A source id belongs to one wave
+    (its first four digits), so merging wave by wave keeps one row per id."""
+    waves = [r[0] for r in batch.select("wave_year").distinct().collect()]
+    current = None
+    if wh.exists(MH_NAMESPACE, MH_MERGED_TABLE):
+        current = wh.table(MH_NAMESPACE, MH_MERGED_TABLE).where(F.col("wave_year").isin(waves))
     merged = merge_mh_batch(current, batch)
-    return wh.save(merged, MH_NAMESPACE, MH_MERGED_TABLE, partition_by=["wave_year"])
+    return wh.save_partitions(merged, MH_NAMESPACE, MH_MERGED_TABLE, "wave_year", waves)
 
 
 def upsert_mh_waves(spark: SparkSession, data_dir: str) -> DataFrame:

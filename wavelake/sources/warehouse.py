@@ -63,6 +63,10 @@ class Warehouse:
     def table(self, ns: str, table: str) -> DataFrame:
         return self.spark.table(self.name(ns, table))
 
+    def _new_folder(self, ns: str, table: str) -> str:
+        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+        return f"{self.root}/{ns}.db/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
+
     def save(self, df: DataFrame, ns: str, table: str,
              partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` as the new version of ``ns.table`` and return the table.
@@ -71,8 +75,7 @@ class Warehouse:
         unique tiebreaker last so one hot value cannot fill one partition.
         """
         self.namespace(ns)
-        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-        path = f"{self.root}/{ns}.db/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        path = self._new_folder(ns, table)
         if sort_by and not partition_by:
             df = df.orderBy(*sort_by)
         writer = df.write.format("parquet").mode("errorifexists")
@@ -82,6 +85,31 @@ class Warehouse:
         self._point(ns, table, path, df, partition_by)
         return self.table(ns, table)
 
+    def save_partitions(self, df: DataFrame, ns: str, table: str, column: str,
+                        values: Sequence) -> DataFrame:
+        """Replace only the partitions ``column`` = ``values`` of a table
+        partitioned by ``column``; ``df`` holds the new rows of exactly those
+        partitions (at least one row each).
+
+        The rows are written to a new folder and each touched partition is
+        pointed at its new subfolder, so a merge that touches one wave
+        rewrites that wave only, and every partition switches atomically.
+        Partitions not listed keep their folders.
+        """
+        if not self.exists(ns, table):
+            return self.save(df, ns, table, partition_by=[column])
+        self.namespace(ns)
+        path = self._new_folder(ns, table)
+        df.write.format("parquet").mode("errorifexists").partitionBy(column).save(path)
+        full = self.name(ns, table)
+        for value in values:
+            spec = f"{_quote(column)} = {value!r}"
+            self.spark.sql(f"ALTER TABLE {full} ADD IF NOT EXISTS PARTITION ({spec})")
+            self.spark.sql(f"ALTER TABLE {full} PARTITION ({spec}) "
+                           f"SET LOCATION '{path}/{column}={value}'")
+        self.spark.catalog.refreshTable(f"{self.prefix}{ns}.{table}")
+        return self.table(ns, table)
+
     def _point(self, ns: str, table: str, path: str, df: DataFrame,
                partition_by: Sequence[str]) -> None:
         """Point the catalog table at a freshly written version folder.
