@@ -84,6 +84,31 @@ def upsert_sa_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table(SA_NAMESPACE, SA_CURRENT_TABLE).select(*SA_CURRENT_COLUMNS)
 
 
+def correction_report(rows: DataFrame) -> DataFrame:
+    """Per wave and SA answer: facilities, and how many of them a later
+    delivery changed (first delivered answer against the current one,
+    NULL-safe).
+
+    The first and the latest version per facility come from one aggregate
+    (``min`` and ``max`` of a struct led by ``loaded_at``), combined map-side.
+    """
+    with_id = rows.where(F.col("casei_3").isNotNull())
+    version = F.struct(F.col("loaded_at"), F.col("state"), *[F.col(a) for a in SA_ANSWERS])
+    ends = with_id.groupBy("wave_year", "casei_3").agg(F.min(version).alias("_first"),
+                                                       F.max(version).alias("_last"))
+    flags = ends.select("wave_year", *[
+        (~F.col(f"_first.{a}").eqNullSafe(F.col(f"_last.{a}"))).cast("int").alias(a)
+        for a in SA_ANSWERS])
+    changed = flags.unpivot(["wave_year"], list(SA_ANSWERS), "column_name", "_changed")
+    return changed.groupBy("wave_year", "column_name").agg(
+        F.count(F.lit(1)).alias("facilities"), F.sum("_changed").cast("bigint").alias("changed"))
+
+
+def sa_correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which SA answers re-sent corrections changed, per wave."""
+    return correction_report(sa_canonical_rows(read_table(spark, data_dir, "sa_responses")))
+
+
 # ---------------------------------------------------------------------------
 # MH: one row per source id
 # ---------------------------------------------------------------------------
@@ -148,3 +173,35 @@ FROM (
   )
 )
 WHERE rn = 1"""
+
+_SA_CANONICAL_ROWS_SQL = """
+SELECT wave_year, casei_3, state,
+       CASE WHEN wave_year = 2017 THEN ow_5e_2shp ELSE owne_2shp END AS ownershp,
+       ctypehi2, ctype1, otp, t_2eat_1t AS treatmt, s_2vc71 AS srvc71, ctypehi1,
+       ctype_2c1 AS ctyperc1, s_2vc85 AS srvc85,
+       CASE WHEN wave_year = 2017 THEN sig_5la_5g ELSE signlang END AS signlang,
+       ctype_1l AS ctypeml, CASE WHEN wave_year = 2017 THEN la_5g16 ELSE lang16 END AS lang16,
+       s_2vc108 AS srvc108, s_2vc113 AS srvc113, loaded_at
+FROM sa_responses WHERE casei_3 IS NOT NULL"""
+
+_ORDER = ", ".join(f"{c} {{d}} NULLS {{n}}" for c in ("loaded_at", "state", *SA_ANSWERS))
+
+SA_CORRECTION_REPORT_SQL = f"""
+WITH r AS ({_SA_CANONICAL_ROWS_SQL}),
+ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY wave_year, casei_3
+                            ORDER BY {_ORDER.format(d='ASC', n='FIRST')}) AS up,
+         row_number() OVER (PARTITION BY wave_year, casei_3
+                            ORDER BY {_ORDER.format(d='DESC', n='LAST')}) AS down
+  FROM r
+),
+pairs AS (
+  SELECT f.wave_year, {', '.join(f"CASE WHEN f.{a} IS NOT DISTINCT FROM l.{a} THEN 0 ELSE 1 END AS {a}" for a in SA_ANSWERS)}
+  FROM ranked f JOIN ranked l ON f.wave_year = l.wave_year AND f.casei_3 = l.casei_3
+  WHERE f.up = 1 AND l.down = 1
+)
+SELECT wave_year, column_name, CAST(COUNT(*) AS BIGINT) AS facilities,
+       CAST(SUM(changed) AS BIGINT) AS changed
+FROM pairs UNPIVOT (changed FOR column_name IN ({', '.join(SA_ANSWERS)}))
+GROUP BY wave_year, column_name"""
