@@ -104,3 +104,22 @@ def test_csv_files_on_disk_load_like_the_line_table(spark, sf0001, tmp_path):
     from_files = load_csv_wave_files(wh, str(tmp_path / "deliveries"), wf.SA_LAYOUT)
     from_table = load_wave_files(wh, lines, wf.SA_LAYOUT, ns="sa_lines")
     assert bag(from_files.collect()) == bag(from_table.collect())
+
+
+def test_line_numbers_survive_files_split_over_many_tasks(spark, tmp_path):
+    import os
+
+    # made-up file: 400 numbered lines, some ending in a carriage return
+    path = tmp_path / "files" / "mh" / "2016" / "big.csv"
+    os.makedirs(path.parent)
+    want = [f"{i},{'x' * (i % 37)}" + ("\r" if i % 5 == 0 else "") for i in range(1, 401)]
+    with open(path, "w", newline="") as fh:
+        fh.write("\n".join(want) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = wf.read_csv_lines(spark, str(tmp_path / "files")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted((r.line_no, r.line) for r in got) == list(enumerate(want, start=1))
+    assert {r.file_name for r in got} == {"mh/2016/big.csv"}

@@ -15,7 +15,7 @@ import operator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavelake.functions import is_integer_token, parse_integer, unquote
@@ -175,16 +175,26 @@ def read_csv_lines(spark, root: str, pattern: str = "*/*/*.csv") -> DataFrame:
 
     ``file_name`` is the path below ``root`` (``survey/year/file.csv``), so
     the lines feed :func:`parse_lines` exactly like the stored line table.
-    Each file is read whole and split into numbered lines, which keeps exact
-    line numbers (a split file has no line numbers); one file is one task's
-    work, as it is for any unsplittable delivery.
+
+    Files are read as ordinary splittable text, so a large file is spread
+    over many tasks. Line numbers are rebuilt from the splits: each split
+    (file, byte offset) is counted in a small aggregate, a running total over
+    a file's splits gives the number of lines before each split, and a line's
+    place inside its split comes from the split's first row id. Lines end at
+    ``\n`` only, so a carriage return before it stays on the line.
     """
     base = root.rstrip("/")
-    files = spark.read.text(f"{base}/{pattern}", wholetext=True) \
-        .select(F.col("_metadata.file_path").alias("_path"), F.col("value"))
-    rel = F.regexp_extract("_path", r"([^/]+/[^/]+/[^/]+)$", 1)
-    # A final newline ends the last line; it does not start an empty one.
-    body = F.regexp_replace("value", "\n$", "")
-    lines = files.select(rel.alias("file_name"),
-                         F.posexplode(F.split(body, "\n", -1)).alias("_i", "line"))
-    return lines.select("file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
+    rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+)$", 1)
+    lines = spark.read.text(f"{base}/{pattern}", lineSep="\n").select(
+        rel.alias("file_name"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+    splits = lines.groupBy("file_name", "_split").agg(
+        F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines"))
+    before = F.sum("_lines").over(
+        Window.partitionBy("file_name").orderBy("_split")
+        .rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.select("file_name", "_split", "_first_row",
+                           F.coalesce(before, F.lit(0)).alias("_lines_before"))
+    numbered = lines.join(splits, ["file_name", "_split"])
+    line_no = F.col("_lines_before") + F.col("_row") - F.col("_first_row") + 1
+    return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "line")
