@@ -29,6 +29,9 @@ NAMESPACE = "daily"
 TOTALS_TABLE = "territory_totals"
 TOTALS_COLUMNS = ("geo_id", "reports", "confirmed_cases", "deaths", "last_reported_at")
 BATCH_COLUMN = "applied_batch"
+# Files per micro-batch when a backlog is read; each batch rewrites the small
+# totals table once.
+FILES_PER_BATCH = 64
 
 
 def running_totals(reports: DataFrame) -> DataFrame:
@@ -97,7 +100,7 @@ def stream_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     empty = running_totals(read_table(spark, data_dir, "country_daily")).limit(0).select(
         *TOTALS_COLUMNS, F.lit(None).cast("bigint").alias(BATCH_COLUMN))
     checkpoint = checkpoint_for(wh, NAMESPACE, TOTALS_TABLE, empty, "daily_totals")
-    run_daily_totals(wh, stream_table(spark, data_dir, "country_daily", max_files_per_trigger=1),
+    run_daily_totals(wh, stream_table(spark, data_dir, "country_daily", max_files_per_trigger=FILES_PER_BATCH),
                      checkpoint)
     return wh.table(NAMESPACE, TOTALS_TABLE).select(*TOTALS_COLUMNS)
 

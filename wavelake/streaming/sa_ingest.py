@@ -19,6 +19,9 @@ from wavelake.sources.tables import read_table
 from wavelake.sources.warehouse import Warehouse
 from wavelake.streaming.sources import checkpoint_for, stream_table
 
+# Each micro-batch rewrites the wave partitions it touches, so a backlog is
+# taken in batches of many files rather than file by file.
+FILES_PER_BATCH = 64
 STREAM_CURRENT_TABLE = "sa_current_stream"
 STREAM_QUARANTINE_TABLE = "sa_quarantine_stream"
 
@@ -41,6 +44,6 @@ def stream_sa_wave_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     empty = sa_current(sa_canonical_rows(read_table(spark, data_dir, "sa_responses"))).limit(0)
     checkpoint = checkpoint_for(wh, SA_NAMESPACE, STREAM_CURRENT_TABLE, empty, "sa_ingest",
                                 partition_by=("wave_year",))
-    run_sa_ingest(wh, stream_table(spark, data_dir, "sa_responses", max_files_per_trigger=1),
+    run_sa_ingest(wh, stream_table(spark, data_dir, "sa_responses", max_files_per_trigger=FILES_PER_BATCH),
                   checkpoint)
     return wh.table(SA_NAMESPACE, STREAM_CURRENT_TABLE).select(*SA_CURRENT_COLUMNS)
