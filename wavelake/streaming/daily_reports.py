@@ -100,7 +100,8 @@ def stream_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     empty = running_totals(read_table(spark, data_dir, "country_daily")).limit(0).select(
         *TOTALS_COLUMNS, F.lit(None).cast("bigint").alias(BATCH_COLUMN))
     checkpoint = checkpoint_for(wh, NAMESPACE, TOTALS_TABLE, empty, "daily_totals")
-    run_daily_totals(wh, stream_table(spark, data_dir, "country_daily", max_files_per_trigger=FILES_PER_BATCH),
+    run_daily_totals(wh, stream_table(spark, data_dir, "country_daily",
+                                  max_files_per_trigger=FILES_PER_BATCH),
                      checkpoint)
     return wh.table(NAMESPACE, TOTALS_TABLE).select(*TOTALS_COLUMNS)
 

@@ -44,6 +44,7 @@ def stream_sa_wave_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     empty = sa_current(sa_canonical_rows(read_table(spark, data_dir, "sa_responses"))).limit(0)
     checkpoint = checkpoint_for(wh, SA_NAMESPACE, STREAM_CURRENT_TABLE, empty, "sa_ingest",
                                 partition_by=("wave_year",))
-    run_sa_ingest(wh, stream_table(spark, data_dir, "sa_responses", max_files_per_trigger=FILES_PER_BATCH),
+    run_sa_ingest(wh, stream_table(spark, data_dir, "sa_responses",
+                                  max_files_per_trigger=FILES_PER_BATCH),
                   checkpoint)
     return wh.table(SA_NAMESPACE, STREAM_CURRENT_TABLE).select(*SA_CURRENT_COLUMNS)
