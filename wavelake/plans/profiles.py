@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wavelake.functions import repair_sa_text
+from wavelake.functions import repair_sa_text, row_key
 from wavelake.operators import one_per_key, unpivot_codes
 from wavelake.plans.entities import canonical_sa, mh_responses
 from wavelake.plans.upserts import UPSERT_SA_CORRECTIONS_SQL as _SA_LATEST_SQL
@@ -40,26 +40,26 @@ def answer_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_ids(mh: DataFrame, sa: DataFrame) -> DataFrame:
     """Source ids occurring more than once in a survey wave, with the number of
-    distinct contents among the copies (state and answers; NULLs equal)."""
-    mh_rows = mh.select(F.lit("MH").alias("survey"), "wave_year",
-                        F.col("caseid").alias("source_id"),
-                        F.struct("lst", *MH_ANSWERS).alias("_content"))
-    raw_answers = [c for c in sa.columns
-                   if c not in (SA_SOURCE_ID_RAW, "wave_year", "source_file", "loaded_at")]
-    sa_rows = sa.select(F.lit("SA").alias("survey"), "wave_year",
-                        F.col(SA_SOURCE_ID_RAW).alias("source_id"),
-                        F.struct(*raw_answers).alias("_content"))
-    # Copies are counted per distinct content first (map-side combined), then
-    # versions and rows per id, so a hot id never gathers its copies in one task.
-    out = None
-    for rows in (mh_rows, sa_rows):
-        per_version = rows.where(F.col("source_id").isNotNull()) \
-            .groupBy("survey", "wave_year", "source_id", "_content") \
-            .agg(F.count(F.lit(1)).alias("_copies"))
-        per_id = per_version.groupBy("survey", "wave_year", "source_id").agg(
-            F.sum("_copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions"))
-        out = per_id if out is None else out.unionByName(per_id)
-    return out.where(F.col("rows") >= 2)
+    distinct contents among the copies (state and answers; NULLs equal).
+
+    Contents are compared by an md5 of their values, which keeps the shuffle
+    narrow. The count of distinct contents per id is planned as one shuffle
+    on the id: (id, content) pairs are deduplicated map-side first, so the
+    copies of a hot id shrink to a few rows per task before they move.
+    """
+    mh_content = ["lst", *MH_ANSWERS]
+    sa_content = [c for c in sa.columns
+                  if c not in (SA_SOURCE_ID_RAW, "wave_year", "source_file", "loaded_at")]
+    rows = mh.select(F.lit("MH").alias("survey"), "wave_year",
+                     F.col("caseid").alias("source_id"),
+                     row_key(mh, "content", mh_content).alias("_content")).unionByName(
+        sa.select(F.lit("SA").alias("survey"), "wave_year",
+                  F.col(SA_SOURCE_ID_RAW).alias("source_id"),
+                  row_key(sa, "content", sa_content).alias("_content")))
+    per_id = rows.where(F.col("source_id").isNotNull()).groupBy(
+        "survey", "wave_year", "source_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("_content").alias("versions"))
+    return per_id.where(F.col("rows") >= 2)
 
 
 def duplicate_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
