@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wavelake.operators import key_report, orphan_counts, unmatched_values
 from wavelake.plans.entities import (
     MH_INFORMATION_SQL, MH_SERVICES_SQL, MH_TREATMENT_SQL, SA_INFORMATION_SQL, SA_SERVICES_SQL,
-    SA_TREATMENT_SQL, decode_entity, mh_responses, model_mh, model_sa, sa_keyed,
+    SA_TREATMENT_SQL, decode_entity, mh_responses, model_mh, model_sa, sa_keyed, sa_unkeyed,
 )
 from wavelake.sources.tables import read_table
 from wavelake.surveys import ENTITIES, MH_ENTITIES, SA_ENTITIES, SA_SOURCE_ID_RAW
@@ -89,7 +89,7 @@ def check_sa_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_treatment_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """SA treatment rows whose TREATMT is NULL or never occurs in MH treatment."""
-    sa = model_sa(sa_keyed(spark, data_dir), ENTITIES["sa_treatment"])
+    sa = model_sa(sa_unkeyed(spark, data_dir), ENTITIES["sa_treatment"])
     mh = model_mh(mh_responses(spark, data_dir), ENTITIES["mh_treatment"])
     return unmatched_values(sa, "TREATMT", mh, "TREATMT").agg(
         F.count(F.lit(1)).alias("unmatched"))
@@ -97,13 +97,13 @@ def check_treatment_code_coverage(spark: SparkSession, data_dir: str) -> DataFra
 
 def check_ownership_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """SA information rows whose OWNERSHP is NULL."""
-    sa = model_sa(sa_keyed(spark, data_dir), ENTITIES["sa_information"])
+    sa = model_sa(sa_unkeyed(spark, data_dir), ENTITIES["sa_information"])
     return sa.where(F.col("OWNERSHP").isNull()).agg(F.count(F.lit(1)).alias("null_ownership"))
 
 
 def check_ownership_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """SA ownership codes (NULL included) that no MH row carries, with row counts."""
-    sa = model_sa(sa_keyed(spark, data_dir), ENTITIES["sa_information"])
+    sa = model_sa(sa_unkeyed(spark, data_dir), ENTITIES["sa_information"])
     mh = model_mh(mh_responses(spark, data_dir), ENTITIES["mh_information"])
     per_code = sa.groupBy(F.col("OWNERSHP").alias("ownershp")).agg(
         F.count(F.lit(1)).alias("rows"))

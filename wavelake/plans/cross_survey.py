@@ -44,14 +44,14 @@ def forprofit_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per MH state: private for-profit MH rows paired with all for-profit SA
     rows on ownership; OWNERSHP summed over the pairs."""
     return ownership_pairs_by_state(decoded(spark, data_dir, "mh_information"),
-                                    decoded(spark, data_dir, "sa_information"),
+                                    decoded(spark, data_dir, "sa_information", keys=False),
                                     FOR_PROFIT, count_pairs=False)
 
 
 def nonprofit_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per MH state: the number of private non-profit MH x SA pairs."""
     return ownership_pairs_by_state(decoded(spark, data_dir, "mh_information"),
-                                    decoded(spark, data_dir, "sa_information"),
+                                    decoded(spark, data_dir, "sa_information", keys=False),
                                     NON_PROFIT, count_pairs=True)
 
 
@@ -59,7 +59,7 @@ def local_government_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per MH state: local-government MH x SA pairs (code 4). MH codes ownership
     only 1 to 3, so this is normally empty."""
     return ownership_pairs_by_state(decoded(spark, data_dir, "mh_information"),
-                                    decoded(spark, data_dir, "sa_information"),
+                                    decoded(spark, data_dir, "sa_information", keys=False),
                                     LOCAL_GOVERNMENT, count_pairs=True)
 
 
@@ -74,7 +74,7 @@ def treatment_pairs_by_group_therapy(mh_treat: DataFrame, sa_treat: DataFrame,
 def treatment_by_group_therapy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of MH and SA rows that both offer treatment, per MH group-therapy label."""
     return treatment_pairs_by_group_therapy(decoded(spark, data_dir, "mh_treatment"),
-                                            decoded(spark, data_dir, "sa_treatment"))
+                                            decoded(spark, data_dir, "sa_treatment", keys=False))
 
 
 def treatment_rows_by_repaired_state(sa_treat: DataFrame, sa_info: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def ownership_label_counts(mh_info: DataFrame, sa_info: DataFrame) -> DataFrame:
 
 def ownership_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership_label_counts(decoded(spark, data_dir, "mh_information"),
-                                  decoded(spark, data_dir, "sa_information"))
+                                  decoded(spark, data_dir, "sa_information", keys=False))
 
 
 def ownership_side_by_side(mh_info: DataFrame, sa_info: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def ownership_side_by_side(mh_info: DataFrame, sa_info: DataFrame) -> DataFrame:
 
 def ownership_by_state_both_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership_side_by_side(decoded(spark, data_dir, "mh_information"),
-                                  decoded(spark, data_dir, "sa_information"))
+                                  decoded(spark, data_dir, "sa_information", keys=False))
 
 
 # ---------------------------------------------------------------------------

@@ -152,17 +152,29 @@ def sa_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_sa(read_with_position(spark, data_dir, SA_TABLE))
 
 
-def modelled(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The modelled entity ``table`` (e.g. 'mh_information') as a lazy plan."""
+def sa_unkeyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SA staging rows with a source id and a NULL ``caseid``: the rows of
+    :func:`sa_keyed` for plans that never read the key, so the scan needs no
+    row positions."""
+    raw = read_table(spark, data_dir, SA_TABLE).where(F.col(SA_SOURCE_ID_RAW).isNotNull())
+    return raw.select(F.lit(None).cast("string").alias("caseid"), *raw.columns)
+
+
+def modelled(spark: SparkSession, data_dir: str, table: str, keys: bool = True) -> DataFrame:
+    """The modelled entity ``table`` (e.g. 'mh_information') as a lazy plan.
+
+    ``keys=False`` leaves SA keys NULL, for analyses that only read answers.
+    """
     entity = ENTITIES[table]
     if entity.survey == "MH":
         return model_mh(mh_responses(spark, data_dir), entity)
-    return model_sa(sa_keyed(spark, data_dir), entity)
+    rows = sa_keyed(spark, data_dir) if keys else sa_unkeyed(spark, data_dir)
+    return model_sa(rows, entity)
 
 
-def decoded(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The decoded entity ``table`` as a lazy plan."""
-    return decode_entity(modelled(spark, data_dir, table), ENTITIES[table])
+def decoded(spark: SparkSession, data_dir: str, table: str, keys: bool = True) -> DataFrame:
+    """The decoded entity ``table`` as a lazy plan (see :func:`modelled`)."""
+    return decode_entity(modelled(spark, data_dir, table, keys), ENTITIES[table])
 
 
 # ---------------------------------------------------------------------------
