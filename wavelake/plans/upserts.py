@@ -5,7 +5,8 @@ source id, the row with the latest ``loaded_at``. MH deliveries repeat rows
 verbatim, so the MH table keeps one row per source id. Both merges are
 ordinary aggregates (``max`` of a struct led by the ordering column), which
 are combined map-side, insensitive to input order and batch splits, and
-idempotent: merging the same input again changes nothing.
+idempotent: merging the same input again changes nothing. Stored tables are
+partitioned by wave, and a batch rewrites only the waves it touches.
 """
 
 from __future__ import annotations
@@ -55,8 +56,9 @@ def apply_sa_batch(wh: Warehouse, batch_raw: DataFrame, current_table: str = SA_
 
     Rows without a source id go to the quarantine table (appended as a new
     version holding the old and new quarantined rows, deduplicated so a
-    replayed batch adds nothing). The merged result is checkpointed into the
-    warehouse as a new version, which also cuts the lineage to the old one.
+    replayed batch adds nothing). The waves the batch touches are merged with
+    their stored rows and written as new partition folders, which also cuts
+    the lineage to the old ones; other waves are left as they are.
     """
     batch = sa_canonical_rows(batch_raw)
     bad = batch.where(F.col("casei_3").isNull())
