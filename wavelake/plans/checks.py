@@ -35,6 +35,7 @@ def staging_key_report(mh: DataFrame, sa: DataFrame) -> DataFrame:
 
 
 def check_staging_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows against distinct and NULL source ids per survey and wave."""
     return staging_key_report(mh_responses(spark, data_dir),
                               read_table(spark, data_dir, "sa_responses"))
 
@@ -63,6 +64,7 @@ def modelled_key_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_modelled_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary-key check on CASEID of the six modelled and six decoded entity tables."""
     return modelled_key_report(entity_tables(spark, data_dir))
 
 
@@ -81,6 +83,7 @@ def sa_foreign_key_report(layers: dict[str, dict[str, DataFrame]]) -> DataFrame:
 
 
 def check_sa_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CASEID orphans between the SA entities, five directions, modelled and decoded."""
     keyed = sa_keyed(spark, data_dir)
     modelled = {e.name: model_sa(keyed, e) for e in SA_ENTITIES}
     decoded = {e.name: decode_entity(modelled[e.name], e) for e in SA_ENTITIES}

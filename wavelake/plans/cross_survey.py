@@ -91,6 +91,7 @@ def treatment_rows_by_repaired_state(sa_treat: DataFrame, sa_info: DataFrame) ->
 
 
 def sa_treatment_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SA treatment rows offering treatment per repaired state of their facility."""
     return treatment_rows_by_repaired_state(decoded(spark, data_dir, "sa_treatment"),
                                             decoded(spark, data_dir, "sa_information"))
 
@@ -118,6 +119,7 @@ def treatment_facilities_side_by_side(mh: DataFrame, sa: DataFrame) -> DataFrame
 
 
 def treatment_facilities_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities offering substance use treatment per state and wave, both surveys."""
     return treatment_facilities_side_by_side(mh_responses(spark, data_dir),
                                              read_table(spark, data_dir, "sa_responses"))
 
@@ -134,6 +136,7 @@ def ownership_label_counts(mh_info: DataFrame, sa_info: DataFrame) -> DataFrame:
 
 
 def ownership_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per survey and ownership code with the survey's label."""
     return ownership_label_counts(decoded(spark, data_dir, "mh_information"),
                                   decoded(spark, data_dir, "sa_information", keys=False))
 
@@ -154,6 +157,7 @@ def ownership_side_by_side(mh_info: DataFrame, sa_info: DataFrame) -> DataFrame:
 
 
 def ownership_by_state_both_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities per state and ownership code in each survey, side by side."""
     return ownership_side_by_side(decoded(spark, data_dir, "mh_information"),
                                   decoded(spark, data_dir, "sa_information", keys=False))
 

@@ -24,10 +24,12 @@ NAMED_TERRITORY = "Italy"
 
 
 def country_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered per-territory daily counts."""
     return read_table(spark, data_dir, COUNTRY_TABLE)
 
 
 def state_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered per-county daily counts."""
     return read_table(spark, data_dir, STATE_TABLE)
 
 
@@ -58,22 +60,26 @@ def day_comparison(countries: DataFrame, states: DataFrame, day: str | _dt.date,
 
 
 def deaths_in_march(spark: SparkSession, data_dir: str, day: str = MARCH_DAY) -> DataFrame:
+    """Deaths on one March day: territory rows paired with county rows."""
     return day_comparison(country_daily(spark, data_dir), state_daily(spark, data_dir), day,
                           "deaths", "deathsbycountry", "deathsbystate")
 
 
 def deaths_in_may(spark: SparkSession, data_dir: str, day: str = MAY_DAY) -> DataFrame:
+    """Deaths on one May day: territory rows paired with county rows."""
     return day_comparison(country_daily(spark, data_dir), state_daily(spark, data_dir), day,
                           "deaths", "deathsbycountry", "deathsbystate")
 
 
 def confirmed_cases_in_march(spark: SparkSession, data_dir: str, day: str = MARCH_DAY
                              ) -> DataFrame:
+    """Confirmed cases on one March day: territory rows paired with county rows."""
     return day_comparison(country_daily(spark, data_dir), state_daily(spark, data_dir), day,
                           "confirmed_cases", "confirmedcasesbycountry", "confirmedcasesbystate")
 
 
 def confirmed_cases_in_may(spark: SparkSession, data_dir: str, day: str = MAY_DAY) -> DataFrame:
+    """Confirmed cases on one May day: territory rows paired with county rows."""
     return day_comparison(country_daily(spark, data_dir), state_daily(spark, data_dir), day,
                           "confirmed_cases", "confirmedcasesbycountry", "confirmedcasesbystate")
 
@@ -92,6 +98,7 @@ def all_days_comparison(countries: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def daily_comparison_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The territory-versus-county comparison for every date, territory returned."""
     return all_days_comparison(country_daily(spark, data_dir), state_daily(spark, data_dir))
 
 
@@ -146,6 +153,7 @@ def count_report(df: DataFrame, name: str) -> DataFrame:
 
 
 def validate_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated, negative and missing counts of both daily tables."""
     return count_report(country_daily(spark, data_dir), COUNTRY_TABLE).unionByName(
         count_report(state_daily(spark, data_dir), STATE_TABLE))
 
@@ -158,6 +166,7 @@ def weekly_counts(states: DataFrame) -> DataFrame:
 
 
 def weekly_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly (Monday-start) cases and deaths per state from distinct county rows."""
     return weekly_counts(state_daily(spark, data_dir))
 
 
@@ -176,6 +185,7 @@ def rolling_week_cases(countries: DataFrame) -> DataFrame:
 
 
 def rolling_week_cases_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing seven-day average of new cases per territory code and day."""
     return rolling_week_cases(country_daily(spark, data_dir))
 
 
@@ -193,6 +203,7 @@ def death_quantiles(countries: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def approx_daily_deaths_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily deaths per territory code."""
     return death_quantiles(country_daily(spark, data_dir))
 
 

@@ -144,6 +144,7 @@ def decode_entity(modelled: DataFrame, entity: Entity, codebook: dict[int, str]
 
 
 def mh_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered MH staging rows."""
     return read_table(spark, data_dir, MH_TABLE)
 
 

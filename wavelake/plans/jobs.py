@@ -104,26 +104,32 @@ def model_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def model_mh_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the MH information entity, sorted by state."""
     return model_table(spark, data_dir, "mh_information")
 
 
 def model_mh_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the MH treatment entity."""
     return model_table(spark, data_dir, "mh_treatment")
 
 
 def model_mh_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the MH services entity (waves 2015-2018)."""
     return model_table(spark, data_dir, "mh_services")
 
 
 def model_sa_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the SA information entity from the keyed rows."""
     return model_table(spark, data_dir, "sa_information")
 
 
 def model_sa_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the SA treatment entity from the keyed rows."""
     return model_table(spark, data_dir, "sa_treatment")
 
 
 def model_sa_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the SA services entity from the keyed rows."""
     return model_table(spark, data_dir, "sa_services")
 
 
@@ -157,26 +163,32 @@ def decode_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def decode_mh_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode SETTINGIP of MH information: dumps, typed table."""
     return decode_table(spark, data_dir, "mh_information")
 
 
 def decode_mh_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode TREATGRPTHRPY of MH treatment (full codebook): dumps, typed table."""
     return decode_table(spark, data_dir, "mh_treatment")
 
 
 def decode_mh_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode MHLEGAL of MH services: dumps, typed table."""
     return decode_table(spark, data_dir, "mh_services")
 
 
 def decode_sa_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode CTYPE1 of SA information: dumps, typed table."""
     return decode_table(spark, data_dir, "sa_information")
 
 
 def decode_sa_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode SRVC85 of SA treatment: dumps, typed table."""
     return decode_table(spark, data_dir, "sa_treatment")
 
 
 def decode_sa_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode SRVC113 of SA services (full codebook): dumps, typed table."""
     return decode_table(spark, data_dir, "sa_services")
 
 

@@ -13,6 +13,7 @@ LINES_TABLE = "wave_csv_lines"
 
 
 def wave_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV lines of the wave files."""
     return read_table(spark, data_dir, LINES_TABLE)
 
 

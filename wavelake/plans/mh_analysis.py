@@ -83,27 +83,33 @@ def sample_pairs(table: DataFrame, key: str, value, output: str,
 
 
 def pairs_accept_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve self-join pairs of MH information rows accepting children; SETTINGIP."""
     return sample_pairs(modelled(spark, data_dir, "mh_information"), "CHILDAD", 1, "SETTINGIP")
 
 
 def pairs_no_cognitive_therapy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve self-join pairs of MH treatment rows without cognitive therapy."""
     return sample_pairs(modelled(spark, data_dir, "mh_treatment"), "TREATCOGTHRPY", 0,
                         "ALZHDEMENTIA")
 
 
 def pairs_nonprofit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve self-join pairs of private non-profit MH information rows; states."""
     return sample_pairs(modelled(spark, data_dir, "mh_information"), "OWNERSHP", 2, "LST")
 
 
 def pairs_supported_employment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve self-join pairs of MH services rows with supported employment."""
     return sample_pairs(modelled(spark, data_dir, "mh_services"), "SUPPEMPLOY", 1, "SUPPHOUSING")
 
 
 def pairs_no_dementia_care(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve self-join pairs of MH treatment rows without dementia care; keys."""
     return sample_pairs(modelled(spark, data_dir, "mh_treatment"), "ALZHDEMENTIA", 0, "CASEID")
 
 
 def pairs_texas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve self-join pairs of Texas MH information rows; facility types."""
     return sample_pairs(modelled(spark, data_dir, "mh_information"), "LST", "TX", "FACILITYTYPE")
 
 
@@ -168,6 +174,7 @@ def group_sum(table: DataFrame, by: str, measure: str, keep: Sequence | None = N
 
 
 def children_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CHILDAD summed per MH state, ordered by state."""
     return group_sum(decoded(spark, data_dir, "mh_information"), "LST", "CHILDAD") \
         .orderBy(F.col("lst").asc_nulls_first())
 
@@ -178,11 +185,13 @@ DEFAULT_FACILITY_TYPES = (7, 8, 1)
 
 def outpatient_selected_states(spark: SparkSession, data_dir: str,
                                states: Sequence[str] = DEFAULT_STATES) -> DataFrame:
+    """SETTINGOP summed per listed state (exact spelling)."""
     return group_sum(decoded(spark, data_dir, "mh_information"), "LST", "SETTINGOP", states)
 
 
 def children_selected_types(spark: SparkSession, data_dir: str,
                             types: Sequence[int] = DEFAULT_FACILITY_TYPES) -> DataFrame:
+    """CHILDAD summed per listed facility type."""
     return group_sum(decoded(spark, data_dir, "mh_information"), "FACILITYTYPE", "CHILDAD", types)
 
 
@@ -200,6 +209,7 @@ def children_in_texas(spark: SparkSession, data_dir: str, state: str = "TX") ->
 
 
 def texas_outpatient_by_type(spark: SparkSession, data_dir: str, state: str = "TX") -> DataFrame:
+    """SETTINGOP summed per facility type over Texas MH information rows."""
     info = decoded(spark, data_dir, "mh_information")
     return group_sum(rows_in_state(info, state), "FACILITYTYPE", "SETTINGOP")
 
@@ -212,10 +222,12 @@ def keys_with(table: DataFrame, flag: str, join_key: str) -> DataFrame:
 
 
 def cases_with_primary_care(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of MH services rows offering integrated primary care with a MHCHRONIC label."""
     return keys_with(decoded(spark, data_dir, "mh_services"), "PRIMARYCARE", "MHCHRONIC")
 
 
 def cases_accepting_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of MH information rows accepting children that have an ownership code."""
     return keys_with(decoded(spark, data_dir, "mh_information"), "CHILDAD", "OWNERSHP")
 
 

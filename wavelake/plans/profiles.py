@@ -17,6 +17,7 @@ from wavelake.surveys import (
 
 
 def sa_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered SA staging rows."""
     return read_table(spark, data_dir, "sa_responses")
 
 
@@ -35,6 +36,7 @@ def code_profile(mh: DataFrame, sa: DataFrame) -> DataFrame:
 
 
 def answer_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per survey, wave, answer column and code, NULL and non-answers included."""
     return code_profile(mh_responses(spark, data_dir), sa_responses(spark, data_dir))
 
 
@@ -63,6 +65,7 @@ def repeated_ids(mh: DataFrame, sa: DataFrame) -> DataFrame:
 
 
 def duplicate_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source ids repeated within a wave, with the number of distinct contents."""
     return repeated_ids(mh_responses(spark, data_dir), sa_responses(spark, data_dir))
 
 
@@ -73,6 +76,7 @@ def state_spellings(sa: DataFrame) -> DataFrame:
 
 
 def repair_sa_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered SA state spellings per wave with the letter damage undone."""
     return state_spellings(sa_responses(spark, data_dir))
 
 
@@ -91,6 +95,7 @@ def distinct_facilities_estimate(mh: DataFrame, sa: DataFrame, rsd: float = 0.01
 
 
 def approx_distinct_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct facilities per survey, wave and state (within 1% typical error)."""
     return distinct_facilities_estimate(mh_responses(spark, data_dir),
                                         sa_responses(spark, data_dir))
 
@@ -119,6 +124,7 @@ def prevalence(mh: DataFrame, sa: DataFrame) -> DataFrame:
 
 
 def service_prevalence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of facilities offering each service, per survey and wave."""
     return prevalence(mh_responses(spark, data_dir), sa_responses(spark, data_dir))
 
 

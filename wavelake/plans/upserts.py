@@ -137,6 +137,7 @@ def apply_mh_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
 
 
 def upsert_mh_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the MH deliveries into the stored one-row-per-id table and return it."""
     wh = Warehouse.for_input(spark, data_dir)
     batch = mh_responses(spark, data_dir)
     apply_mh_batch(wh, batch)

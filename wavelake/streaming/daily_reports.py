@@ -96,6 +96,7 @@ def run_daily_totals(wh: Warehouse, stream: DataFrame, checkpoint: str) -> None:
 
 
 def stream_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream daily reports into running per-territory totals and return them."""
     wh = Warehouse.for_input(spark, data_dir)
     empty = running_totals(read_table(spark, data_dir, "country_daily")).limit(0).select(
         *TOTALS_COLUMNS, F.lit(None).cast("bigint").alias(BATCH_COLUMN))
