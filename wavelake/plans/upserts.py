@@ -111,6 +111,28 @@ def sa_correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return correction_report(sa_canonical_rows(read_table(spark, data_dir, "sa_responses")))
 
 
+def correction_delays(rows: DataFrame) -> DataFrame:
+    """Per wave: facilities delivered more than once, and how long after the
+    first delivery their latest one arrived (mean and longest, in days).
+
+    One aggregate per facility (first and last delivery time), then one per
+    wave over those few values.
+    """
+    per_id = rows.where(F.col("casei_3").isNotNull()).groupBy("wave_year", "casei_3").agg(
+        F.min("loaded_at").alias("_first"), F.max("loaded_at").alias("_last"))
+    delay = (F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(86_400_000_000.0)
+    resent = per_id.where(F.col("_last") > F.col("_first")).withColumn("_delay", delay)
+    return resent.groupBy("wave_year").agg(
+        F.count(F.lit(1)).alias("corrected_facilities"),
+        F.avg("_delay").alias("mean_delay_days"),
+        F.max("_delay").alias("max_delay_days"))
+
+
+def sa_correction_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the first delivery SA facilities were re-sent, per wave."""
+    return correction_delays(sa_canonical_rows(read_table(spark, data_dir, "sa_responses")))
+
+
 # ---------------------------------------------------------------------------
 # MH: one row per source id
 # ---------------------------------------------------------------------------
@@ -208,3 +230,15 @@ SELECT wave_year, column_name, CAST(COUNT(*) AS BIGINT) AS facilities,
        CAST(SUM(changed) AS BIGINT) AS changed
 FROM pairs UNPIVOT (changed FOR column_name IN ({', '.join(SA_ANSWERS)}))
 GROUP BY wave_year, column_name"""
+
+SA_CORRECTION_DELAYS_SQL = """
+WITH per_id AS (
+  SELECT wave_year, casei_3, MIN(loaded_at) AS first_at, MAX(loaded_at) AS last_at
+  FROM sa_responses WHERE casei_3 IS NOT NULL GROUP BY wave_year, casei_3
+), resent AS (
+  SELECT wave_year, (epoch_us(last_at) - epoch_us(first_at)) / 86400000000.0 AS delay
+  FROM per_id WHERE last_at > first_at
+)
+SELECT wave_year, CAST(COUNT(*) AS BIGINT) AS corrected_facilities,
+       AVG(delay)::DOUBLE AS mean_delay_days, MAX(delay)::DOUBLE AS max_delay_days
+FROM resent GROUP BY wave_year"""
