@@ -91,6 +91,7 @@ CASES = {
     "upsert_mh_waves": (upserts.upsert_mh_waves, upserts.UPSERT_MH_WAVES_SQL),
     "sa_correction_report": (upserts.sa_correction_report, upserts.SA_CORRECTION_REPORT_SQL),
     "sa_correction_delays": (upserts.sa_correction_delays, upserts.SA_CORRECTION_DELAYS_SQL),
+    "mh_late_files_by_wave": (upserts.mh_late_files_by_wave, upserts.MH_LATE_FILES_BY_WAVE_SQL),
     "load_mh_wave_files": (loading.load_mh_wave_files, loading.LOAD_MH_WAVE_FILES_SQL),
     "load_sa_wave_files": (loading.load_sa_wave_files, loading.LOAD_SA_WAVE_FILES_SQL),
     "wave_file_rejects": (loading.wave_file_rejects, loading.WAVE_FILE_REJECTS_SQL),

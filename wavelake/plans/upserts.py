@@ -158,6 +158,34 @@ def apply_mh_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
     return wh.save_partitions(merged, MH_NAMESPACE, MH_MERGED_TABLE, "wave_year", waves)
 
 
+LATE_FILE_MARK = "late-"
+
+
+def late_deliveries(mh: DataFrame) -> DataFrame:
+    """Per MH wave: rows that came in late files, the facilities they cover,
+    and how many of those facilities no regular file of the wave delivered.
+
+    Late files are those whose name starts with ``late-``. One aggregate per
+    (wave, source id) marks where a facility was delivered, a second one per
+    wave counts; both combine map-side.
+    """
+    name = F.element_at(F.split("source_file", "/"), -1)
+    late = name.startswith(LATE_FILE_MARK)
+    per_id = mh.where(F.col("caseid").isNotNull()).groupBy("wave_year", "caseid").agg(
+        F.sum(F.when(late, 1).otherwise(0)).alias("_late_rows"),
+        F.max(F.when(late, 0).otherwise(1)).alias("_regular"))
+    return per_id.groupBy("wave_year").agg(
+        F.sum("_late_rows").cast("bigint").alias("late_rows"),
+        F.count(F.when(F.col("_late_rows") > 0, 1)).alias("late_facilities"),
+        F.count(F.when((F.col("_late_rows") > 0) & (F.col("_regular") == 0), 1))
+        .alias("new_facilities"))
+
+
+def mh_late_files_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each MH wave arrived in late files, and how much of it was new."""
+    return late_deliveries(mh_responses(spark, data_dir))
+
+
 def upsert_mh_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the MH deliveries into the stored one-row-per-id table and return it."""
     wh = Warehouse.for_input(spark, data_dir)
@@ -242,3 +270,18 @@ WITH per_id AS (
 SELECT wave_year, CAST(COUNT(*) AS BIGINT) AS corrected_facilities,
        AVG(delay)::DOUBLE AS mean_delay_days, MAX(delay)::DOUBLE AS max_delay_days
 FROM resent GROUP BY wave_year"""
+
+MH_LATE_FILES_BY_WAVE_SQL = """
+WITH rows AS (
+  SELECT wave_year, caseid,
+         starts_with(split_part(source_file, '/', -1), 'late-') AS late
+  FROM mh_responses WHERE caseid IS NOT NULL
+), per_id AS (
+  SELECT wave_year, caseid, SUM(CASE WHEN late THEN 1 ELSE 0 END) AS late_rows,
+         MAX(CASE WHEN late THEN 0 ELSE 1 END) AS regular
+  FROM rows GROUP BY wave_year, caseid
+)
+SELECT wave_year, CAST(SUM(late_rows) AS BIGINT) AS late_rows,
+       CAST(COUNT(*) FILTER (WHERE late_rows > 0) AS BIGINT) AS late_facilities,
+       CAST(COUNT(*) FILTER (WHERE late_rows > 0 AND regular = 0) AS BIGINT) AS new_facilities
+FROM per_id GROUP BY wave_year"""
