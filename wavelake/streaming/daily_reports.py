@@ -18,6 +18,8 @@ after a restart is never counted twice.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +90,10 @@ def run_daily_totals(wh: Warehouse, stream: DataFrame, checkpoint: str) -> None:
         fresh = new_reports(emitted)
         if not fresh.isEmpty():
             add_to_totals(wh, _totals(fresh), batch_id)
+        # Micro-batch times are in milliseconds; waiting a little makes the
+        # next batch's time strictly later, which the first/last sighting
+        # comparison relies on.
+        time.sleep(0.005)
 
     query = (sightings(stream).writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation", checkpoint)
