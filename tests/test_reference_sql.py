@@ -104,6 +104,9 @@ CASES = {
     "treatment_facilities_by_state": (cross_survey.treatment_facilities_by_state,
                                       cross_survey.TREATMENT_FACILITIES_BY_STATE_SQL),
     "mh_ownership_trend": (profiles.mh_ownership_trend, profiles.MH_OWNERSHIP_TREND_SQL),
+    "facility_counts_by_state_and_wave": (
+        cross_survey.facility_counts_by_state_and_wave,
+        cross_survey.FACILITY_COUNTS_BY_STATE_AND_WAVE_SQL),
     "model_mh_information": (jobs.model_mh_information, entities.MH_INFORMATION_SQL),
     "model_mh_treatment": (jobs.model_mh_treatment, entities.MH_TREATMENT_SQL),
     "model_mh_services": (jobs.model_mh_services, entities.MH_SERVICES_SQL),

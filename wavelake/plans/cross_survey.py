@@ -9,7 +9,7 @@ over pairs, as the published views define them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavelake.functions import label_codes, repair_sa_text
@@ -124,6 +124,34 @@ def treatment_facilities_by_state(spark: SparkSession, data_dir: str) -> DataFra
                                              read_table(spark, data_dir, "sa_responses"))
 
 
+def coverage_by_wave(mh: DataFrame, sa: DataFrame) -> DataFrame:
+    """Facilities per survey, state and wave, with the change against the
+    previous wave present for that survey and state.
+
+    MH: one row per source id, state trimmed and upper-cased. SA: the latest
+    row per wave and source id, state repaired for its wave. The change is a
+    window over the aggregated rows, which hold one row per wave of a state.
+    """
+    mh_fac = one_per_key(mh.select("caseid", "wave_year", "lst"), "caseid").select(
+        F.lit("MH").alias("survey"), F.upper(F.trim("lst")).alias("state"), "wave_year")
+    sa_fac = sa_current(sa_canonical_rows(sa)).select(
+        F.lit("SA").alias("survey"), repair_sa_text("state", "wave_year").alias("state"),
+        "wave_year")
+    counts = mh_fac.unionByName(sa_fac).groupBy("survey", "state", "wave_year").agg(
+        F.count(F.lit(1)).alias("facilities"))
+    w = Window.partitionBy("survey", "state").orderBy("wave_year")
+    return counts.select(
+        "survey", "state", "wave_year", "facilities",
+        F.lag("wave_year").over(w).alias("previous_wave"),
+        (F.col("facilities") - F.lag("facilities").over(w)).alias("change"))
+
+
+def facility_counts_by_state_and_wave(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities per state and wave in each survey, with the change between waves."""
+    return coverage_by_wave(mh_responses(spark, data_dir),
+                            read_table(spark, data_dir, "sa_responses"))
+
+
 def ownership_label_counts(mh_info: DataFrame, sa_info: DataFrame) -> DataFrame:
     """Rows per survey and ownership code, with the survey's label for it."""
     mh = mh_info.groupBy("OWNERSHP").agg(F.count(F.lit(1)).alias("rows")).select(
@@ -246,3 +274,25 @@ FROM (
   FROM ({UPSERT_SA_CORRECTIONS_SQL}) WHERE treatmt = 1
 )
 GROUP BY state, wave_year"""
+
+FACILITY_COUNTS_BY_STATE_AND_WAVE_SQL = f"""
+WITH fac AS (
+  SELECT 'MH' AS survey, upper(trim(lst, ' ')) AS state, wave_year
+  FROM (SELECT DISTINCT caseid, wave_year, lst FROM mh_responses)
+  UNION ALL
+  SELECT 'SA',
+         CASE WHEN wave_year = 2017
+              THEN replace(replace(replace(replace(state, '_1', 'M'), '_2', 'R'), '_3', 'D'),
+                           '_5', 'N')
+              ELSE replace(replace(replace(state, '_1', 'M'), '_2', 'R'), '_3', 'D') END,
+         wave_year
+  FROM ({UPSERT_SA_CORRECTIONS_SQL})
+), counts AS (
+  SELECT survey, state, wave_year, CAST(COUNT(*) AS BIGINT) AS facilities
+  FROM fac GROUP BY survey, state, wave_year
+)
+SELECT survey, state, wave_year, facilities,
+       LAG(wave_year) OVER (PARTITION BY survey, state ORDER BY wave_year) AS previous_wave,
+       facilities - LAG(facilities) OVER (PARTITION BY survey, state ORDER BY wave_year)
+         AS change
+FROM counts"""
