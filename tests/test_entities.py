@@ -177,3 +177,13 @@ def test_integer_tokens(spark):
                                "t string")
     got = [r.v for r in df.select(parse_integer(F.col("t")).alias("v")).collect()]
     assert got == [1, -2, 3, None, None, None, None]
+
+
+def test_unkeyed_sa_rows_model_like_keyed_ones(spark, sf0001):
+    from wavelake.plans.entities import sa_keyed, sa_unkeyed
+
+    for entity in (SA_INFORMATION, SA_TREATMENT, SA_SERVICES):
+        keyed = model_sa(sa_keyed(spark, sf0001), entity).drop("CASEID")
+        unkeyed = model_sa(sa_unkeyed(spark, sf0001), entity)
+        assert unkeyed.where(F.col("CASEID").isNotNull()).count() == 0
+        assert bag(unkeyed.drop("CASEID").collect()) == bag(keyed.collect())
