@@ -18,7 +18,12 @@ from wavelake.llm.rows import FILE, ROW, addressed, run_folder, stored, text_of
 from wavelake.sources.tables import read_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    # many small state partitions: no space reserved ahead, and only changes are saved after each batch
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def without_space(text: Column) -> Column:
@@ -49,19 +54,21 @@ def digest_state(arrivals: DataFrame, folder: str) -> DataFrame:
     from the state that the first one left.
     """
     spark = arrivals.sparkSession
-    state, before = f"{folder}/state", spark.conf.get(PROVIDER)
+    state, before = f"{folder}/state", {key: spark.conf.get(key, None) for key in STATE_CONF}
 
     def save(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state}/batch={number}")
 
-    spark.conf.set(PROVIDER, ROCKSDB)
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         stream = spark.readStream.schema(arrivals.schema).parquet(f"{folder}/arrivals")
         groups = stream.groupBy("digest").agg(_best(), F.count("*").alias("group_size"))
         groups.writeStream.outputMode("update").foreachBatch(save).trigger(availableNow=True).option(
             "checkpointLocation", f"{folder}/progress").start().awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     found = spark.read.schema(groups.schema).parquet(f"{state}/batch=*")
     return found.groupBy("digest").agg(F.max(F.struct("group_size", "best")).alias("last")).select(
         "digest", "last.*")
