@@ -6,6 +6,8 @@ the pre-aggregated Spark plans independently.
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from conftest import assert_same_rows, duck
@@ -13,6 +15,7 @@ from wavelake.plans import checks, cross_survey, daily, entities, jobs, loading,
 from wavelake.plans import profiles, upserts, views
 from wavelake.streaming import daily_reports, sa_ingest
 
+TERRITORY = "Halixros Kaka"  # an invented name in the test tables
 CASES = {
     "forprofit_by_state": (cross_survey.forprofit_by_state, cross_survey.FORPROFIT_BY_STATE_SQL),
     "nonprofit_by_state": (cross_survey.nonprofit_by_state, cross_survey.NONPROFIT_BY_STATE_SQL),
@@ -71,7 +74,8 @@ CASES = {
     "confirmed_cases_in_may": (daily.confirmed_cases_in_may, daily.CONFIRMED_CASES_IN_MAY_SQL),
     "daily_comparison_all_dates": (daily.daily_comparison_all_dates,
                                    daily.DAILY_COMPARISON_ALL_DATES_SQL),
-    "list_country_days": (daily.list_country_days, daily.LIST_COUNTRY_DAYS_SQL),
+    "list_country_days": (partial(daily.list_country_days, territory=TERRITORY),
+                          daily.LIST_COUNTRY_DAYS_SQL.format(territory=TERRITORY)),
     "validate_daily_counts": (daily.validate_daily_counts, daily.VALIDATE_DAILY_COUNTS_SQL),
     "weekly_counts_by_state": (daily.weekly_counts_by_state, daily.WEEKLY_COUNTS_BY_STATE_SQL),
     "rolling_week_cases_by_territory": (daily.rolling_week_cases_by_territory,

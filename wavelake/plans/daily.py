@@ -107,29 +107,11 @@ def daily_comparison_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def busiest_territory(countries: DataFrame) -> DataFrame:
-    """One row: the territory name with the most rows (ties: smallest name)."""
-    counts = countries.groupBy("countries_and_territories").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.orderBy(F.desc("_n"), "countries_and_territories").limit(1) \
-        .select("countries_and_territories")
-
-
 def list_country_days(spark: SparkSession, data_dir: str,
-                      territory: str | None = None) -> DataFrame:
+                      territory: str = NAMED_TERRITORY) -> DataFrame:
     """Every row of one territory (exact name: case and spaces matter), all
-    columns, repeats kept, ordered by year.
-
-    Without ``territory`` the busiest territory in the data is listed, found
-    by a top-1 aggregate and applied as a semi-join, so nothing passes through
-    the driver. Pass ``NAMED_TERRITORY`` for the listing the daily views were
-    first written for.
-    """
-    countries = country_daily(spark, data_dir)
-    if territory is None:
-        rows = countries.join(busiest_territory(countries), "countries_and_territories",
-                              "left_semi").select(*countries.columns)
-    else:
-        rows = countries.where(F.col("countries_and_territories") == territory)
+    columns, repeats kept, ordered by year."""
+    rows = country_daily(spark, data_dir).where(F.col("countries_and_territories") == territory)
     # Every row of a calendar year shares its sort key; the date and report
     # time split that one value over many range partitions.
     return rows.orderBy("year", "date", "reported_at")
@@ -237,10 +219,7 @@ SELECT c.date, c.countries_and_territories,
 FROM country_daily c JOIN state_daily s ON c.date = s.date
 GROUP BY c.date, c.countries_and_territories"""
 
-LIST_COUNTRY_DAYS_SQL = """
-SELECT * FROM country_daily
-WHERE countries_and_territories = (
-  SELECT countries_and_territories FROM country_daily GROUP BY 1 ORDER BY COUNT(*) DESC, 1 LIMIT 1)"""
+LIST_COUNTRY_DAYS_SQL = "SELECT * FROM country_daily WHERE countries_and_territories = '{territory}'"
 
 VALIDATE_DAILY_COUNTS_SQL = """
 SELECT 'country_daily' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows,

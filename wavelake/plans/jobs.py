@@ -9,25 +9,23 @@ stored rows the single source for dumps and tables alike.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelake.plans import entities as _e
 from wavelake.plans import loading as _loading
 from wavelake.plans.entities import (
-    SA_TABLE, decode_entity, key_sa, mh_responses, model_mh, model_sa,
+    MH_TABLE, SA_TABLE, decode_entity, key_sa, mh_responses, model_mh, model_sa,
 )
 from wavelake.plans.loading import load_wave_files, wave_lines
 from wavelake.sources import wave_files as wf
 from wavelake.sources.dumps import run_stamp, run_stamped_dump, write_json_lines
-from wavelake.sources.tables import SOURCE_FILE, SOURCE_ROW, read_table, read_with_position
+from wavelake.sources.tables import (
+    SOURCE_FILE, SOURCE_ROW, input_version, read_table, read_with_position,
+)
 from wavelake.sources.warehouse import Warehouse
 from wavelake.surveys import ENTITIES, MH_ENTITIES, SA_ENTITIES, SA_WAVES_MODELLED, Entity
 
-log = logging.getLogger(__name__)
-
 STAGING = {"MH": "mh_staging", "SA": "sa_staging"}
 MODELLED = {"MH": "mh_modelled", "SA": "sa_modelled"}
 # The SA workflow from delivered files keeps its own namespaces, apart from the
@@ -43,32 +41,27 @@ KEYED_TABLE = "keyed"
 
 
 def store_keyed(wh: Warehouse, keyed: DataFrame, table: str = KEYED_TABLE,
-                ns: str = STAGING["SA"], file_col: str = SOURCE_FILE) -> DataFrame:
+                ns: str = STAGING["SA"], version: str | None = None) -> DataFrame:
     """Store keyed SA rows once, partitioned by wave year, and reuse them.
 
-    Keys depend only on where a row was delivered, so stored keys never
-    change. On later calls only rows from delivered files the stored table
-    does not hold yet are keyed and added (as a new version); the check
-    compares the small lists of distinct file names, and nothing is written
-    when no file is new.
+    Keys depend only on where a row was delivered, so keying the same input
+    again gives the same keys. ``version`` names the state of the input: the
+    stored table is reused while it is unchanged and replaced when files were
+    added, corrected or withdrawn. Without it the rows are always stored anew.
     """
-    if not wh.exists(ns, table):
-        return wh.save(keyed, ns, table, partition_by=["wave_year"])
-    stored = wh.table(ns, table)
-    new_files = keyed.select(file_col).distinct().join(
-        stored.select(file_col).distinct(), file_col, "left_anti")
-    if new_files.isEmpty():
-        return stored
-    fresh = keyed.join(new_files, file_col, "left_semi")
-    return wh.save(stored.select(*keyed.columns).unionByName(fresh), ns, table,
-                   partition_by=["wave_year"])
+    if version and wh.exists(ns, table) and wh.property(ns, table, "input") == version:
+        return wh.table(ns, table)
+    wh.save(keyed, ns, table, partition_by=["wave_year"])
+    if version:
+        wh.set_property(ns, table, "input", version)
+    return wh.table(ns, table)
 
 
 def key_sa_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every SA staging row with a source id, a new CASEID first."""
     wh = Warehouse.for_input(spark, data_dir)
     raw = read_with_position(spark, data_dir, SA_TABLE)
-    stored = store_keyed(wh, key_sa(raw, keep_position=True))
+    stored = store_keyed(wh, key_sa(raw, keep_position=True), version=_version(spark, data_dir, "SA"))
     return stored.select("caseid", *[c for c in raw.columns if c not in (SOURCE_FILE, SOURCE_ROW)])
 
 
@@ -89,11 +82,15 @@ def store_model(wh: Warehouse, entity: Entity, source: DataFrame, ns: str | None
     return stored.select("CASEID", *entity.columns)
 
 
+def _version(spark: SparkSession, data_dir: str, survey: str) -> str:
+    return input_version(read_table(spark, data_dir, MH_TABLE if survey == "MH" else SA_TABLE))
+
+
 def _source(spark: SparkSession, wh: Warehouse, data_dir: str, entity: Entity) -> DataFrame:
     if entity.survey == "MH":
         return mh_responses(spark, data_dir)
     return store_keyed(wh, key_sa(read_with_position(spark, data_dir, SA_TABLE),
-                                  keep_position=True))
+                                  keep_position=True), version=_version(spark, data_dir, "SA"))
 
 
 def model_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -158,8 +155,19 @@ def run_decode(wh: Warehouse, entity: Entity, modelled: DataFrame,
 def decode_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     wh = Warehouse.for_input(spark, data_dir)
     entity = ENTITIES[table]
+    version = _version(spark, data_dir, entity.survey)
     modelled = store_model(wh, entity, _source(spark, wh, data_dir, entity))
-    return run_decode(wh, entity, modelled)
+    decoded = run_decode(wh, entity, modelled)
+    wh.set_property(MODELLED[entity.survey], f"{table}_decoded", "input", version)
+    return decoded
+
+
+def ensure_decoded(spark: SparkSession, data_dir: str, table: str) -> None:
+    """Decode an entity unless its stored table was made from the input as it is now."""
+    wh, survey = Warehouse.for_input(spark, data_dir), ENTITIES[table].survey
+    ns, name = MODELLED[survey], f"{table}_decoded"
+    if not wh.exists(ns, name) or wh.property(ns, name, "input") != _version(spark, data_dir, survey):
+        decode_table(spark, data_dir, table)
 
 
 def decode_mh_information(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +254,7 @@ def refresh_sa(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SA workflow from delivered files to decoded tables.
 
     Creates the staging and modelled namespaces, loads the 2014-2018 files,
-    keys the staged rows (keys are stored once and reused on reruns), models
+    keys the rows just staged, models
     and decodes the three entities from the same keyed rows, and reports the
     decoded table sizes. Steps run in order and stop at the first failure.
     """
@@ -256,7 +264,7 @@ def refresh_sa(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = load_wave_files(wh, wave_lines(spark, data_dir), wf.SA_LAYOUT,
                              years=SA_WAVES_MODELLED, ns=WORKFLOW_STAGING)
     keyed = store_keyed(wh, key_sa(staged, "file_name", "line_no", id_col="source_id"),
-                        ns=WORKFLOW_STAGING, file_col="file_name")
+                        ns=WORKFLOW_STAGING)
     out = {}
     for entity in SA_ENTITIES:
         modelled = store_model(wh, entity, keyed, ns=WORKFLOW_MODELLED)
@@ -274,14 +282,14 @@ PREVIEW_SHOWN = 5
 
 
 def college_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the three college tables in a college namespace, log a few rows
+    """Store the three college tables in a college namespace, show a few rows
     of each, and report their row counts."""
     wh = Warehouse.for_input(spark, data_dir)
     stored = {}
     for name in COLLEGE_TABLES:
         stored[name] = wh.save(read_table(spark, data_dir, name), "college", name)
-        for row in stored[name].take(PREVIEW_SHOWN):
-            log.info("%s: %s", name, row.asDict())
+        print(name)
+        stored[name].show(PREVIEW_SHOWN)
     return row_counts(stored)
 
 

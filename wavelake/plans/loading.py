@@ -55,8 +55,9 @@ def wave_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
-    return out.select("file_name", "data_lines", "loaded_lines", "short_lines", "empty_lines",
-                      "rejected_tokens")
+    counts = ["data_lines", "loaded_lines", "short_lines", "empty_lines", "rejected_tokens"]
+    files = lines.where("line_no = 1").select("file_name")  # also those with nothing but a header
+    return files.join(out, "file_name", "left").select("file_name", *counts).fillna(0, counts)
 
 
 def wave_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,15 +112,9 @@ def prevalence(mh: DataFrame, sa: DataFrame) -> DataFrame:
     """
     mh_fac = one_per_key(mh.select("caseid", "wave_year", *MH_SERVICES_ANSWERS), "caseid")
     sa_fac = sa_current(sa_canonical_rows(sa))
-    codes = unpivot_codes(mh_fac, ["wave_year"], MH_SERVICES_ANSWERS, "service") \
-        .withColumn("survey", F.lit("MH")).unionByName(
-        unpivot_codes(sa_fac, ["wave_year"], SA_SERVICES_ANSWERS, "service")
-        .withColumn("survey", F.lit("SA")))
-    out = codes.groupBy("survey", "wave_year", "service").agg(
-        F.sum(F.when(F.col("code").isin(0, 1), 1).otherwise(0)).cast("bigint").alias("answered"),
-        F.sum(F.when(F.col("code") == 1, 1).otherwise(0)).cast("bigint").alias("offering"))
-    return out.withColumn("share", F.when(F.col("answered") > 0,
-                                          F.col("offering") / F.col("answered")))
+    out = service_shares(mh_fac, ["wave_year"], MH_SERVICES_ANSWERS).withColumn("survey", F.lit("MH")).unionByName(
+        service_shares(sa_fac, ["wave_year"], SA_SERVICES_ANSWERS).withColumn("survey", F.lit("SA")))
+    return out.select("survey", "wave_year", "service", "answered", "offering", "share")
 
 
 def service_prevalence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +122,38 @@ def service_prevalence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return prevalence(mh_responses(spark, data_dir), sa_responses(spark, data_dir))
 
 
+def service_shares(facilities: DataFrame, keys: list[str], services: list[str]) -> DataFrame:
+    """answered, offering and share per key and service. Facilities are counted
+    by service within each key first; only the few counts become rows."""
+    counted = facilities.groupBy(*keys).agg(F.array(*[
+        F.struct(F.lit(s).alias("service"), F.count(F.when(F.col(s).isin(0, 1), 1)).alias("answered"),
+                 F.count(F.when(F.col(s) == 1, 1)).alias("offering")) for s in services]).alias("_counts"))
+    return counted.select(*keys, F.inline("_counts")).withColumn(
+        "share", F.when(F.col("answered") > 0, F.col("offering") / F.col("answered")))
+
+
+def prevalence_by_state(mh: DataFrame, sa: DataFrame) -> DataFrame:
+    """Share of facilities offering each service per survey, wave and state.
+
+    One MH row per source id and the latest SA row per wave and source id.
+    States are trimmed, in upper case and repaired; NULL is a group. Only codes
+    0 and 1 are answers.
+    """
+    mh_fac = one_per_key(mh.select("caseid", "wave_year", "lst", *MH_SERVICES_ANSWERS), "caseid") \
+        .withColumn("state", F.upper(F.trim("lst")))
+    sa_fac = sa_current(sa_canonical_rows(sa))
+    sa_fac = sa_fac.withColumn("state", repair_sa_text("state", "wave_year"))
+    keys = ["wave_year", "state"]
+    both = service_shares(mh_fac, keys, MH_SERVICES_ANSWERS).withColumn("survey", F.lit("MH")).unionByName(
+        service_shares(sa_fac, keys, SA_SERVICES_ANSWERS).withColumn("survey", F.lit("SA")))
+    return both.select("survey", "wave_year", "state", "service", "answered", "offering", "share")
+
+
+def service_prevalence_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How service shares differ between states, wave by wave."""
+    return prevalence_by_state(mh_responses(spark, data_dir), sa_responses(spark, data_dir))
+
+
 def prevalence_by_facility_type(mh: DataFrame) -> DataFrame:
     """Share of MH facilities offering each service, per wave and facility type.
 
@@ -136,12 +162,7 @@ def prevalence_by_facility_type(mh: DataFrame) -> DataFrame:
     """
     fac = one_per_key(mh.select("caseid", "wave_year", "facilitytype", *MH_SERVICES_ANSWERS),
                       "caseid")
-    codes = unpivot_codes(fac, ["wave_year", "facilitytype"], MH_SERVICES_ANSWERS, "service")
-    out = codes.groupBy("wave_year", "facilitytype", "service").agg(
-        F.sum(F.when(F.col("code").isin(0, 1), 1).otherwise(0)).cast("bigint").alias("answered"),
-        F.sum(F.when(F.col("code") == 1, 1).otherwise(0)).cast("bigint").alias("offering"))
-    return out.withColumn("share", F.when(F.col("answered") > 0,
-                                          F.col("offering") / F.col("answered")))
+    return service_shares(fac, ["wave_year", "facilitytype"], MH_SERVICES_ANSWERS)
 
 
 def ownership_shares(mh: DataFrame) -> DataFrame:

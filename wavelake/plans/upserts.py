@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from wavelake.operators import latest_per_key, one_per_key
 from wavelake.plans.entities import canonical_sa, mh_responses
-from wavelake.sources.tables import read_table
+from wavelake.sources.tables import SOURCE_FILE, SOURCE_ROW, read_table, read_with_position
 from wavelake.sources.warehouse import Warehouse
-from wavelake.surveys import SA_ANSWERS
+from wavelake.surveys import SA_ANSWERS, SA_SOURCE_ID_RAW
 
 SA_CURRENT_COLUMNS = ("wave_year", "casei_3", "state", *SA_ANSWERS, "loaded_at")
 
@@ -54,18 +54,19 @@ def apply_sa_batch(wh: Warehouse, batch_raw: DataFrame, current_table: str = SA_
                    quarantine_table: str = SA_QUARANTINE_TABLE) -> DataFrame | None:
     """Merge delivered SA rows into the stored current table.
 
-    Rows without a source id go to the quarantine table (appended as a new
-    version holding the old and new quarantined rows, deduplicated so a
-    replayed batch adds nothing). The waves the batch touches are merged with
+    Rows without a source id go to the quarantine table as they were delivered.
+    Without an id equal rows can't be told to be copies, so all are kept; a
+    replayed batch is recognised by the rows' delivered positions. The waves the batch touches are merged with
     their stored rows and written as new partition folders, which also cuts
     the lineage to the old ones; other waves are left as they are.
     """
     batch = sa_canonical_rows(batch_raw)
-    bad = batch.where(F.col("casei_3").isNull())
+    bad = batch_raw.where(F.col(SA_SOURCE_ID_RAW).isNull())
     good = batch.where(F.col("casei_3").isNotNull())
     if wh.exists(SA_NAMESPACE, quarantine_table):
         bad = wh.table(SA_NAMESPACE, quarantine_table).select(*bad.columns).unionByName(bad)
-    wh.save(bad.distinct(), SA_NAMESPACE, quarantine_table)
+    position = [c for c in (SOURCE_FILE, SOURCE_ROW) if c in bad.columns]
+    wh.save(bad.dropDuplicates(position or None), SA_NAMESPACE, quarantine_table)
     # Only the waves the batch touches are merged and rewritten; the list of
     # wave years is a handful of values.
     waves = [r[0] for r in good.select("wave_year").distinct().collect()]
@@ -82,7 +83,7 @@ def apply_sa_batch(wh: Warehouse, batch_raw: DataFrame, current_table: str = SA_
 def upsert_sa_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every SA delivery into the stored current table and return it."""
     wh = Warehouse.for_input(spark, data_dir)
-    apply_sa_batch(wh, read_table(spark, data_dir, "sa_responses"))
+    apply_sa_batch(wh, read_with_position(spark, data_dir, "sa_responses"))
     return wh.table(SA_NAMESPACE, SA_CURRENT_TABLE).select(*SA_CURRENT_COLUMNS)
 
 

@@ -13,9 +13,8 @@ from wavelake.plans import cross_survey as _cs
 from wavelake.plans import daily as _daily
 from wavelake.plans import mh_analysis as _mh
 from wavelake.plans.daily import COUNTRY_TABLE, MARCH_DAY, MAY_DAY, STATE_TABLE
-from wavelake.plans.jobs import MODELLED, row_counts, run_decode, store_keyed, store_model
-from wavelake.plans.entities import SA_TABLE, key_sa, mh_responses
-from wavelake.sources.tables import read_with_position, table_path
+from wavelake.plans.jobs import MODELLED, decode_table, ensure_decoded, row_counts
+from wavelake.sources.tables import table_path
 from wavelake.sources.warehouse import Warehouse
 from wavelake.surveys import MH_ENTITIES, SA_ENTITIES
 
@@ -93,20 +92,17 @@ def publish_analysis_views(spark: SparkSession, data_dir: str, rebuild: bool = F
     """Publish the ten views over the stored decoded tables and the daily
     tables (exposed in place), and report the views' row counts.
 
-    Decoded tables already stored by the decode jobs are used as they are;
-    missing ones (or all, with ``rebuild``) are modelled and decoded first.
+    Decoded tables made from the input as it is now are used as they are;
+    missing and outdated ones (or all, with ``rebuild``) are made first.
     """
     wh = Warehouse.for_input(spark, data_dir)
     names: dict[str, str] = {}
     for entity in MH_ENTITIES + SA_ENTITIES:
         ns, table = MODELLED[entity.survey], f"{entity.table}_decoded"
-        if rebuild or not wh.exists(ns, table):
-            if entity.survey == "MH":
-                source = mh_responses(spark, data_dir)
-            else:
-                source = store_keyed(wh, key_sa(read_with_position(spark, data_dir, SA_TABLE),
-                                                keep_position=True))
-            run_decode(wh, entity, store_model(wh, entity, source))
+        if rebuild:
+            decode_table(spark, data_dir, entity.table)
+        else:
+            ensure_decoded(spark, data_dir, entity.table)
         names[entity.table] = wh.name(ns, table)
     for daily in (COUNTRY_TABLE, STATE_TABLE):
         wh.register(DAILY_NAMESPACE, daily, table_path(data_dir, daily))

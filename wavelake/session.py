@@ -38,14 +38,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach, and the
     package keeps its stored tables and streaming checkpoints below it. Only
-    when the setting is absent (a local or test session) does this create a
-    fresh folder and set it for the session.
+    when the setting is absent does a local session create a fresh folder and
+    set it; on a cluster that is an error.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="wavelake-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)

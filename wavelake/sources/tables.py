@@ -23,10 +23,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def input_version(df: DataFrame) -> str:
+    """A digest of the files behind a plain read: it changes with any path, size or time."""
+    meta = [f"_metadata.{part}" for part in ("file_path", "file_size", "file_modification_time")]
+    files = df.select(*meta).distinct()
+    row = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
+def with_position(df: DataFrame) -> DataFrame:
+    """A plain read of files plus the file and row number each row came from."""
+    return df.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE),
+                     F.col("_metadata.row_index").alias(SOURCE_ROW))
+
+
 def read_with_position(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A delivered table plus the file and row number each row came from."""
-    return read_table(spark, data_dir, name).select(
-        "*",
-        F.col("_metadata.file_path").alias(SOURCE_FILE),
-        F.col("_metadata.row_index").alias(SOURCE_ROW),
-    )
+    return with_position(read_table(spark, data_dir, name))

@@ -4,17 +4,21 @@ Each save writes a new folder and then points the catalog table at it, so a
 reader sees either the old or the new rows, never a half-written table, and
 nothing is ever deleted: "create if needed, truncate, write" becomes "write a
 new version, switch the table to it". Tables are Parquet with their folders
-below the warehouse root, which on a cluster is shared storage.
+below the warehouse root, which on a cluster is shared storage. The definition
+of each table and view is kept there too, so a later session finds them again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wavelake.session import shared_dir
 
@@ -43,7 +47,46 @@ class Warehouse:
         short digest of the input path so different inputs never mix.
         """
         digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-        return cls(spark, f"{shared_dir(spark)}/{name}/{digest}", prefix=f"w{digest}_")
+        wh = cls(spark, f"{shared_dir(spark)}/{name}/{digest}", prefix=f"w{digest}_")
+        session = (spark.sparkContext.applicationId, wh.root)
+        if session not in cls._restored:
+            cls._restored.add(session)
+            wh.restore()
+        return wh
+
+    # -- catalog entries kept beside the data -------------------------------
+    _restored: set[tuple[str, str]] = set()
+    ENTRY = "ns string, name string, at bigint, ddl string, partitions array<string>"
+
+    def _record(self, ns: str, name: str) -> None:
+        """Keep a table's or view's definition below the root, after its data was written."""
+        full = self.name(ns, name)
+        ddl = self.spark.sql(f"SHOW CREATE TABLE {full}").first()[0]
+        partitions = []
+        if "PARTITIONED BY" in ddl:
+            for (spec,) in self.spark.sql(f"SHOW PARTITIONS {full}").collect():
+                column, _, value = spec.partition("=")
+                spec = f"{_quote(column)} = {value!r}"
+                rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {full} PARTITION ({spec})").collect()
+                place = next(r[1] for r in rows if r[0] == "Location")
+                partitions.append(f"PARTITION ({spec}) LOCATION '{place}'")
+        self.spark.createDataFrame([(ns, name, time.time_ns(), ddl, partitions)], self.ENTRY) \
+            .coalesce(1).write.mode("append").json(f"{self.root}/_entries")
+
+    def restore(self) -> None:
+        """Bring back the tables and views that earlier sessions stored below the root."""
+        try:
+            entries = self.spark.read.schema(self.ENTRY).json(f"{self.root}/_entries")
+        except AnalysisException:
+            return
+        last = entries.groupBy("ns", "name").agg(F.max(F.struct("at", "ddl", "partitions")).alias("last"))
+        for row in sorted(last.collect(), key=lambda r: r["last"]["at"]):
+            if self.exists(row["ns"], row["name"]):
+                continue
+            self.namespace(row["ns"])
+            self.spark.sql(row["last"]["ddl"])
+            for partition in row["last"]["partitions"] or []:
+                self.spark.sql(f"ALTER TABLE {self.name(row['ns'], row['name'])} ADD IF NOT EXISTS {partition}")
 
     # -- namespaces ---------------------------------------------------------
     def namespace(self, ns: str) -> str:
@@ -83,6 +126,7 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         self._point(ns, table, path, df, partition_by)
+        self._record(ns, table)
         return self.table(ns, table)
 
     def save_partitions(self, df: DataFrame, ns: str, table: str, column: str,
@@ -108,6 +152,7 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {full} PARTITION ({spec}) "
                            f"SET LOCATION '{path}/{column}={value}'")
         self.spark.catalog.refreshTable(f"{self.prefix}{ns}.{table}")
+        self._record(ns, table)
         return self.table(ns, table)
 
     def _point(self, ns: str, table: str, path: str, df: DataFrame,
@@ -158,6 +203,7 @@ class Warehouse:
     def set_property(self, ns: str, table: str, key: str, value: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name(ns, table)} SET TBLPROPERTIES "
                        f"('{self.PROPERTY_PREFIX}{key}' = '{value}')")
+        self._record(ns, table)
 
     def location(self, ns: str, table: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(ns, table)}").collect()
@@ -175,6 +221,7 @@ class Warehouse:
             self.spark.catalog.refreshTable(f"{self.prefix}{ns}.{table}")
         else:
             self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+        self._record(ns, table)
         return self.table(ns, table)
 
     # -- views --------------------------------------------------------------
@@ -183,6 +230,7 @@ class Warehouse:
         self.namespace(ns)
         full = self.name(ns, view)
         self.spark.sql(f"CREATE OR REPLACE VIEW {full} AS {body_sql}")
+        self._record(ns, view)
         return self.spark.table(full)
 
     # -- scratch folders for dumps and checkpoints --------------------------

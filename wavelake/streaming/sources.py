@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavelake.sources.tables import table_path
+from wavelake.sources.tables import table_path, with_position
 from wavelake.sources.warehouse import Warehouse
 
 
@@ -17,7 +17,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     The path is given to the file source as a glob that matches exactly the
     table's path (its last character in brackets): the source then accepts a
     table delivered as a single file as well as a folder of files, without
-    listing the files on the driver first. The schema is read from the table,
+    listing the files on the driver first. Each row carries its delivered
+    position. The schema is read from the table,
     since streaming reads do not infer one.
     """
     path = table_path(data_dir, name)
@@ -25,7 +26,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    return with_position(reader.parquet(f"{path[:-1]}[{path[-1]}]"))
 
 
 def checkpoint_for(wh: Warehouse, ns: str, table: str, empty: DataFrame, name: str,
