@@ -61,7 +61,7 @@ def _keys(hashes: np.ndarray, bits: int) -> np.ndarray:
     key = np.zeros(len(hashes), np.uint64)
     for ahead in range(_KEY_WORDS):
         key <<= each
-        key[:len(short) - ahead] |= short[ahead:]
+        key[:max(len(short) - ahead, 0)] |= short[ahead:]
     return key
 
 

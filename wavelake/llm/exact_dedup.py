@@ -43,8 +43,9 @@ def _best() -> Column:
                           F.bitwise_not(FILE).alias("file"), F.bitwise_not(ROW).alias("row"))).alias("best")
 
 
-_KEEPER = [F.bitwise_not(f"best.{part}").alias(name) for part, name in
-           (("less", "keep_id"), ("file", "keep_file"), ("row", "keep_row"))]
+def _keeper() -> list[Column]:
+    return [F.bitwise_not(f"best.{part}").alias(name) for part, name in
+            (("less", "keep_id"), ("file", "keep_file"), ("row", "keep_row"))]
 
 
 def digest_state(arrivals: DataFrame, folder: str) -> DataFrame:
@@ -98,7 +99,7 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
         groups = rows.groupBy("digest").agg(_best(), F.count("*").alias("group_size"))
     else:
         groups = digest_state(rows, folder)
-    groups = groups.select("digest", "group_size", *_KEEPER)
+    groups = groups.select("digest", "group_size", *_keeper())
 
     # full texts of the hits, beside that of the row that stays
     hits = plain.select(FILE, ROW, "id", "length", digest(F.col("plain")).alias("digest"), "plain").join(
@@ -111,7 +112,7 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     if not clashing.isEmpty():
         apart = hits.drop("group_size", "keep_id", "keep_file", "keep_row").join(clashing, "digest")
         best = apart.groupBy("digest", "plain").agg(_best(), F.count("*").alias("group_size")).select(
-            "digest", "plain", "group_size", *_KEEPER)
+            "digest", "plain", "group_size", *_keeper())
         apart = apart.join(best, ["digest", "plain"]).withColumn("text_sha256", sha256(F.col("plain")))
         out = out.join(clashing, "digest", "left_anti").unionByName(apart.drop("plain"))
     return out.select(F.col("id").alias(id_column), "keep_id", "group_size", stays.alias("kept"),

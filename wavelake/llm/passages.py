@@ -44,7 +44,7 @@ def shingles(texts: pa.Array, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
     code = np.zeros(len(words), np.uint64)
     for ahead in range(SHINGLE_WORDS):
         code *= np.uint64(0x9E3779B97F4A7C15)
-        code[:len(words) - ahead] += words[ahead:]
+        code[:max(len(words) - ahead, 0)] += words[ahead:]
     left = edge[1:][text] - np.arange(len(words))
     code = (code ^ (code >> np.uint64(32))) | np.uint64(1)
     code[left < SHINGLE_WORDS] = 0
