@@ -1,7 +1,7 @@
 """Repeated passages between documents, by suffix arrays and their common-prefix intervals.
 
 Every 50-byte window of text belongs to the shard that its smallest-hashed
-12-byte gram names, so equal windows meet in one task wherever they stand, and
+8-byte gram names, so equal windows meet in one task wherever they stand, and
 neighbouring windows mostly travel together as one piece of text. In a shard,
 equal pieces are grouped first. The windows that different pieces share are put
 into a suffix array with common-prefix lengths; one scan with a stack walks the
@@ -22,21 +22,21 @@ from wavelake.llm.rows import FILE, ROW, addressed, bounded_batches
 from wavelake.llm.words import Hasher, text_bytes
 from wavelake.sources.tables import read_table
 
-LENGTH, GRAM = 50, 12
-SHARD_WINDOWS = 1_000_000
+LENGTH, GRAM = 50, 8
+RUN_WINDOWS = 64
+"""Most windows in one piece, so text that repeats itself every few bytes makes no long suffixes."""
+SHARD_WINDOWS = 500_000
 """Windows of text that a task compares at once, on average."""
 _LAST = np.iinfo(np.int64).max
-_CODEC = "zstd"
+_CODEC, _LEVEL = "zstd", 6
 
 
 def pieces(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each run of windows with one smallest gram, and that gram's hash."""
+    """Start and end of each run of windows with one smallest gram (longer runs are split), and that gram's hash."""
     none = np.empty(0, np.int64)
     if len(data) < length:
         return none, none, none.astype(np.uint32)
-    eight = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,))
-    code = eight[:-4] * np.uint64(0x9E3779B97F4A7C15)
-    code ^= eight[4:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    code = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
     code ^= code >> np.uint64(29)
     code *= np.uint64(0xD6E8FEB86659FD93)
     least = (code >> np.uint64(32)).astype(np.uint32)
@@ -56,15 +56,22 @@ def pieces(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH) -> tuple[
     begins[bounds[full]] = True
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | begins[1:]
-    start = np.flatnonzero(begins)
-    return start, np.flatnonzero(ends) + length, least[start]
+    start, end = np.flatnonzero(begins), np.flatnonzero(ends)
+    parts = (end - start) // RUN_WINDOWS + 1
+    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    start, end = np.repeat(start, parts) + part * RUN_WINDOWS, np.repeat(end, parts)
+    return start, np.minimum(end, start + RUN_WINDOWS - 1) + length, least[start]
+
+
+def _squeezed(raw: bytes) -> bytes:
+    return pa.Codec(_CODEC, _LEVEL).compress(raw, asbytes=True)
 
 
 def _packed(array: np.ndarray) -> bytes:
     """An array as compressed steps from value to value."""
     steps = np.diff(array, prepend=array.dtype.type(0))
     planes = steps.view(np.uint8).reshape(-1, steps.itemsize).T.tobytes()
-    return len(array).to_bytes(8, "little") + pa.compress(planes, _CODEC, asbytes=True)
+    return len(array).to_bytes(8, "little") + _squeezed(planes)
 
 
 def _unpacked(packed: bytes, kind: type) -> np.ndarray:
@@ -170,7 +177,7 @@ def _cut(batch: pa.RecordBatch, shards: int, length: int) -> Iterator[pa.RecordB
         for a, b in zip(edges[at:at + 64], edges[at + 1:at + 65]):
             part, of = size[a:b], doc[a:b]
             index = np.arange(part.sum()) + np.repeat(start[a:b] - np.cumsum(part) + part, part)
-            rows.append((int(shard[a]), pa.compress(data[index].tobytes(), _CODEC, asbytes=True),
+            rows.append((int(shard[a]), _squeezed(data[index].tobytes()),
                          *map(_packed, (part, start[a:b] - bounds[of], ids[of], file[of], row[of]))))
         yield pa.RecordBatch.from_arrays(
             [pa.array(column, pa.int32() if k == 0 else pa.binary()) for k, column in enumerate(zip(*rows))],
