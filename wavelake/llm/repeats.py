@@ -117,7 +117,7 @@ def maximal_repeats(text: np.ndarray, start: np.ndarray, end: np.ndarray, open_l
 
 def covered(text: np.ndarray, size: np.ndarray, owner: np.ndarray, hasher: Hasher, length: int = LENGTH) -> tuple[
         np.ndarray, np.ndarray, np.ndarray]:
-    """Piece number, start and end of all text that also starts in a piece of a smaller owner."""
+    """Piece number, start and end of all text that also starts in a piece of a smaller owner, overlaps joined."""
     end = np.cumsum(size)
     start = end - size
     whole = hasher.ranges(text, start, end)
@@ -147,7 +147,13 @@ def covered(text: np.ndarray, size: np.ndarray, owner: np.ndarray, hasher: Hashe
             who = who[owners[who] > owners[who].min()]
             if len(who):
                 found.append((piece[who], at[who] - start[piece[who]], at[who] - start[piece[who]] + count))
-    return tuple(map(np.concatenate, zip(*found)))
+    piece, first, last = map(np.concatenate, zip(*found))
+    first, last = first + start[piece], last + start[piece]
+    order = np.argsort(first)
+    piece, first, last = piece[order], first[order], np.maximum.accumulate(last[order])
+    opens = np.flatnonzero(np.append(True, first[1:] >= last[:-1])[:len(first)])
+    closes = np.append(opens[1:], len(first))[:len(opens)] - 1
+    return piece[opens], first[opens] - start[piece[opens]], last[closes] - start[piece[opens]]
 
 
 PIECES = f"shard int, text binary, sizes binary, starts binary, ids binary, {FILE} binary, {ROW} binary"
