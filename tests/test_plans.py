@@ -47,3 +47,15 @@ def test_flagship_join_sees_aggregates(spark, sf0001):
     text = plan_text(cross_survey.forprofit_by_state(spark, sf0001))
     assert "HashAggregate" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+@pytest.mark.parametrize("query", [mh_analysis.children_in_texas, mh_analysis.texas_outpatient_by_type,
+                                   cross_survey.sa_treatment_by_state])
+def test_survey_is_scanned_once(spark, sf0001, query):
+    assert plan_text(query(spark, sf0001)).count("ReadSchema") == 1
+
+
+def test_rows_in_state_keep_every_row_of_a_key(spark):
+    info = spark.createDataFrame([("a", "TX"), ("a", "FL"), ("b", "NY"), (None, "TX")], "CASEID string, LST string")
+    got = mh_analysis.rows_in_state(info, "TX").collect()
+    assert sorted(map(tuple, got)) == [("a", "FL"), ("a", "TX")]

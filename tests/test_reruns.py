@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import bag, data_root
-from wavelake.plans import jobs, profiles, upserts, views
+from wavelake.plans import checks, jobs, profiles, upserts, views
 from wavelake.plans.loading import wave_file_rejects
 from wavelake.sources.tables import read_table
 from wavelake.sources.warehouse import Warehouse
@@ -120,3 +120,20 @@ def test_state_shares_add_up_to_the_waves(spark, sf001):
         F.sum("answered").alias("answered"), F.sum("offering").alias("offering"))
     waves = profiles.service_prevalence_by_year(spark, sf001).select(*states.columns)
     assert bag(states.collect()) == bag(waves.collect())
+
+
+def test_key_checks_find_faults_in_stored_tables(spark, tmp_path):
+    folder = str(tmp_path)
+    deliver(spark, folder, {})
+    assert all(r.passed for r in checks.check_modelled_keys(spark, folder).collect())
+    assert not any(r.orphans for r in checks.check_sa_foreign_keys(spark, folder).collect())
+    wh = Warehouse.for_input(spark, folder)
+    table = wh.table("sa_modelled", "sa_treatment_decoded")
+    one = table.orderBy("CASEID").limit(1)
+    stray = one.withColumn("CASEID", F.lit("stray"))
+    wh.save(table.unionByName(one).unionByName(stray), "sa_modelled", "sa_treatment_decoded")
+    failed = [r.table_name for r in checks.check_modelled_keys(spark, folder).collect() if not r.passed]
+    assert failed == ["sa_treatment_decoded"]
+    orphans = {(r.layer, r.child_table, r.parent_table) for r in
+               checks.check_sa_foreign_keys(spark, folder).collect() if r.orphans == 1}
+    assert orphans == {("decoded", "treatment", "information"), ("decoded", "treatment", "services")}

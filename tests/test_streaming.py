@@ -52,6 +52,31 @@ def test_sa_stream_survives_restart_and_matches_batch_merge(spark, sf0001):
     assert bag(again.collect()) == bag(want.collect())
 
 
+def test_many_small_batches_are_merged_once_and_survive_stops(spark, sf0001, monkeypatch):
+    raw = read_table(spark, sf0001, "sa_responses")
+    inbox, wh = tempfile.mkdtemp(prefix="inbox-"), _warehouse(spark)
+    for part in range(5):
+        _deliver(raw.where(F.pmod(F.xxhash64("loaded_at", "state"), F.lit(5)) == part), inbox, part)
+    checkpoint = wh.folder("checkpoints", "sa")
+    merges, apply = [], sa_ingest.apply_sa_batch
+    monkeypatch.setattr(sa_ingest, "apply_sa_batch", lambda *a, **k: (merges.append(1), apply(*a, **k)))
+    # stopped after the batches were taken in, before the merge
+    pending = sa_ingest.collect_batches(_stream(spark, inbox, raw.schema), checkpoint)
+    assert not merges
+    sa_ingest.run_sa_ingest(wh, _stream(spark, inbox, raw.schema), checkpoint)
+    assert len(merges) == 1
+
+    def current():
+        return bag(wh.table(upserts.SA_NAMESPACE, sa_ingest.STREAM_CURRENT_TABLE).select(
+            *upserts.SA_CURRENT_COLUMNS).collect())
+    want = bag(upserts.sa_current(upserts.sa_canonical_rows(raw)).collect())
+    assert current() == want
+    # stopped after the merge, before it was noted
+    wh.set_property(upserts.SA_NAMESPACE, sa_ingest.STREAM_CURRENT_TABLE, sa_ingest.MERGED, "-1")
+    sa_ingest.merge_pending(wh, pending, raw.schema)
+    assert len(merges) == 2 and current() == want
+
+
 def test_replayed_sa_batch_is_not_counted_twice(spark, sf0001):
     raw = read_table(spark, sf0001, "sa_responses")
     wh = _warehouse(spark)

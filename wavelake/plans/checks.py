@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelake.operators import key_report, orphan_counts, unmatched_values
 from wavelake.plans.entities import (
     MH_INFORMATION_SQL, MH_SERVICES_SQL, MH_TREATMENT_SQL, SA_INFORMATION_SQL, SA_SERVICES_SQL,
-    SA_TREATMENT_SQL, decode_entity, mh_responses, model_mh, model_sa, sa_keyed, sa_unkeyed,
+    SA_TREATMENT_SQL, mh_responses, model_mh, model_sa, sa_unkeyed,
 )
+from wavelake.plans.jobs import MODELLED, ensure_decoded
 from wavelake.sources.tables import read_table
-from wavelake.surveys import ENTITIES, MH_ENTITIES, SA_ENTITIES, SA_SOURCE_ID_RAW
+from wavelake.sources.warehouse import Warehouse
+from wavelake.surveys import ENTITIES, MH_ENTITIES, SA_ENTITIES, SA_SOURCE_ID_RAW, Entity
 
 # Child -> parent directions of the SA foreign-key check (information to
 # treatment is not among them).
@@ -40,16 +44,14 @@ def check_staging_keys(spark: SparkSession, data_dir: str) -> DataFrame:
                               read_table(spark, data_dir, "sa_responses"))
 
 
-def entity_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The six modelled and six decoded entity tables as lazy plans, named
-    ``<entity>_modelled`` and ``<entity>_decoded``."""
-    mh = mh_responses(spark, data_dir)
-    keyed = sa_keyed(spark, data_dir)
-    out = {}
-    for e in MH_ENTITIES + SA_ENTITIES:
-        m = model_mh(mh, e) if e.survey == "MH" else model_sa(keyed, e)
-        out[f"{e.table}_modelled"] = m
-        out[f"{e.table}_decoded"] = decode_entity(m, e)
+def stored_keys(spark: SparkSession, data_dir: str, entities: Sequence[Entity]) -> dict[str, DataFrame]:
+    """The keys in the stored tables of the entities, named ``<entity>_modelled``
+    and ``<entity>_decoded``; missing and outdated tables are made first."""
+    wh, out = Warehouse.for_input(spark, data_dir), {}
+    for e in entities:
+        ensure_decoded(spark, data_dir, e.table)
+        for name in (f"{e.table}_modelled", f"{e.table}_decoded"):
+            out[name] = wh.table(MODELLED[e.survey], name).select("CASEID")
     return out
 
 
@@ -64,8 +66,8 @@ def modelled_key_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_modelled_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Primary-key check on CASEID of the six modelled and six decoded entity tables."""
-    return modelled_key_report(entity_tables(spark, data_dir))
+    """Primary-key check on CASEID of the six modelled and six decoded tables, as stored."""
+    return modelled_key_report(stored_keys(spark, data_dir, MH_ENTITIES + SA_ENTITIES))
 
 
 def sa_foreign_key_report(layers: dict[str, dict[str, DataFrame]]) -> DataFrame:
@@ -83,11 +85,10 @@ def sa_foreign_key_report(layers: dict[str, dict[str, DataFrame]]) -> DataFrame:
 
 
 def check_sa_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CASEID orphans between the SA entities, five directions, modelled and decoded."""
-    keyed = sa_keyed(spark, data_dir)
-    modelled = {e.name: model_sa(keyed, e) for e in SA_ENTITIES}
-    decoded = {e.name: decode_entity(modelled[e.name], e) for e in SA_ENTITIES}
-    return sa_foreign_key_report({"modelled": modelled, "decoded": decoded})
+    """CASEID orphans between the stored SA entities, five directions, modelled and decoded."""
+    keys = stored_keys(spark, data_dir, SA_ENTITIES)
+    return sa_foreign_key_report({layer: {e.name: keys[f"{e.table}_{layer}"] for e in SA_ENTITIES}
+                                  for layer in ("modelled", "decoded")})
 
 
 def check_treatment_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,11 @@ from wavelake.functions import label_codes, repair_sa_text
 from wavelake.operators import one_per_key, pair_totals
 from wavelake.plans.entities import (
     MH_INFORMATION_DECODED_SQL, MH_TREATMENT_DECODED_SQL, SA_INFORMATION_DECODED_SQL,
-    SA_TREATMENT_DECODED_SQL, decoded, mh_responses,
+    SA_TREATMENT_DECODED_SQL, canonical_sa, decoded, mh_responses, sa_unkeyed,
 )
 from wavelake.plans.upserts import UPSERT_SA_CORRECTIONS_SQL, sa_canonical_rows, sa_current
 from wavelake.sources.tables import read_table
-from wavelake.surveys import MH_OWNERSHIP_LABELS, SA_OWNERSHIP_LABELS
+from wavelake.surveys import MH_OWNERSHIP_LABELS, SA_OWNERSHIP_LABELS, SA_WAVES_MODELLED
 
 FOR_PROFIT, NON_PROFIT, LOCAL_GOVERNMENT = 1, 2, 4
 
@@ -77,23 +77,22 @@ def treatment_by_group_therapy(spark: SparkSession, data_dir: str) -> DataFrame:
                                             decoded(spark, data_dir, "sa_treatment", keys=False))
 
 
-def treatment_rows_by_repaired_state(sa_treat: DataFrame, sa_info: DataFrame) -> DataFrame:
-    """Per repaired SA state: treatment rows with TREATMT = 'Yes', the state
-    taken from the information row sharing the key.
+def treatment_rows_by_repaired_state(keyed: DataFrame) -> DataFrame:
+    """Per repaired SA state: rows that offer treatment.
 
-    The decoded information table carries no wave year, so the 2017-only
-    repair of '_5' is applied to every row (only 2017 deliveries carry it).
+    The treatment and the information entity share their keys, one per keyed
+    row, so both columns are read from that row instead of joining the two. The
+    information entity carries no wave year, so the 2017-only repair of '_5' is
+    applied to every row (only 2017 deliveries carry it).
     """
-    treat = sa_treat.where(F.col("TREATMT") == "Yes").select("CASEID")
-    info = sa_info.select("CASEID", repair_sa_text("STATE").alias("state"))
-    return treat.join(info, "CASEID", "inner").groupBy("state").agg(
+    rows = canonical_sa(keyed).where(F.col("wave_year").isin(list(SA_WAVES_MODELLED)))
+    return rows.where(F.col("treatmt") == 1).groupBy(repair_sa_text("state").alias("state")).agg(
         F.count(F.lit(1)).alias("facilities"))
 
 
 def sa_treatment_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """SA treatment rows offering treatment per repaired state of their facility."""
-    return treatment_rows_by_repaired_state(decoded(spark, data_dir, "sa_treatment"),
-                                            decoded(spark, data_dir, "sa_information"))
+    return treatment_rows_by_repaired_state(sa_unkeyed(spark, data_dir))
 
 
 def treatment_facilities_side_by_side(mh: DataFrame, sa: DataFrame) -> DataFrame:

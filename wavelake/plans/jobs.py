@@ -166,7 +166,7 @@ def ensure_decoded(spark: SparkSession, data_dir: str, table: str) -> None:
     """Decode an entity unless its stored table was made from the input as it is now."""
     wh, survey = Warehouse.for_input(spark, data_dir), ENTITIES[table].survey
     ns, name = MODELLED[survey], f"{table}_decoded"
-    if not wh.exists(ns, name) or wh.property(ns, name, "input") != _version(spark, data_dir, survey):
+    if not wh.exists(ns, name) or not wh.exists(ns, f"{table}_modelled") or wh.property(ns, name, "input") != _version(spark, data_dir, survey):
         decode_table(spark, data_dir, table)
 
 
@@ -213,7 +213,7 @@ def decode_preview(spark: SparkSession, data_dir: str, table: str = "mh_informat
     """
     wh = Warehouse.for_input(spark, data_dir)
     entity = ENTITIES[table]
-    modelled = store_model(wh, entity, _source(spark, wh, data_dir, entity))
+    modelled = _e.modelled(spark, data_dir, table)
     sample = wh.save(modelled.limit(limit), MODELLED[entity.survey], f"{table}_preview_input")
     return run_decode(wh, entity, sample.select(*modelled.columns), entity.preview_codebook,
                       table=f"{table}_preview")

@@ -197,7 +197,8 @@ def children_selected_types(spark: SparkSession, data_dir: str,
 
 def rows_in_state(info: DataFrame, state: str) -> DataFrame:
     """Rows whose CASEID is among the CASEIDs of rows located in ``state``
-    (a semi-join on the key subquery)."""
+    (a semi-join on the key subquery), for tables that repeat a key; where keys
+    are unique a filter on ``LST`` gives the same rows in one scan."""
     keys = info.where(F.col("LST") == state).select("CASEID")
     return info.join(keys, "CASEID", "left_semi")
 
@@ -205,13 +206,13 @@ def rows_in_state(info: DataFrame, state: str) -> DataFrame:
 def children_in_texas(spark: SparkSession, data_dir: str, state: str = "TX") -> DataFrame:
     """One row: CHILDAD summed over rows located in ``state``."""
     info = decoded(spark, data_dir, "mh_information")
-    return rows_in_state(info, state).agg(F.sum("CHILDAD").alias("childad"))
+    return info.where(F.col("LST") == state).agg(F.sum("CHILDAD").alias("childad"))
 
 
 def texas_outpatient_by_type(spark: SparkSession, data_dir: str, state: str = "TX") -> DataFrame:
     """SETTINGOP summed per facility type over Texas MH information rows."""
     info = decoded(spark, data_dir, "mh_information")
-    return group_sum(rows_in_state(info, state), "FACILITYTYPE", "SETTINGOP")
+    return group_sum(info.where(F.col("LST") == state), "FACILITYTYPE", "SETTINGOP")
 
 
 def keys_with(table: DataFrame, flag: str, join_key: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 SA waves are re-sent with corrections: the current table keeps, per wave and
 source id, the row with the latest ``loaded_at``. MH deliveries repeat rows
-verbatim, so the MH table keeps one row per source id. Both merges are
-ordinary aggregates (``max`` of a struct led by the ordering column), which
-are combined map-side, insensitive to input order and batch splits, and
+verbatim, so the MH table keeps their distinct rows. Both merges are ordinary
+aggregates (SA: ``max`` of a struct led by the ordering column), which are
+combined map-side, insensitive to input order and batch splits, and
 idempotent: merging the same input again changes nothing. Stored tables are
 partitioned by wave, and a batch rewrites only the waves it touches.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavelake.operators import latest_per_key, one_per_key
+from wavelake.operators import latest_per_key
 from wavelake.plans.entities import canonical_sa, mh_responses
 from wavelake.sources.tables import SOURCE_FILE, SOURCE_ROW, read_table, read_with_position
 from wavelake.sources.warehouse import Warehouse
@@ -94,17 +94,17 @@ def correction_report(rows: DataFrame) -> DataFrame:
 
     The first and the latest version per facility come from one aggregate
     (``min`` and ``max`` of a struct led by ``loaded_at``), combined map-side.
+    Changes are counted per wave before the counts are turned into rows.
     """
     with_id = rows.where(F.col("casei_3").isNotNull())
     version = F.struct(F.col("loaded_at"), F.col("state"), *[F.col(a) for a in SA_ANSWERS])
     ends = with_id.groupBy("wave_year", "casei_3").agg(F.min(version).alias("_first"),
                                                        F.max(version).alias("_last"))
-    flags = ends.select("wave_year", *[
-        (~F.col(f"_first.{a}").eqNullSafe(F.col(f"_last.{a}"))).cast("int").alias(a)
+    per_wave = ends.groupBy("wave_year").agg(F.count(F.lit(1)).alias("facilities"), *[
+        F.count_if(~F.col(f"_first.{a}").eqNullSafe(F.col(f"_last.{a}"))).alias(a)
         for a in SA_ANSWERS])
-    changed = flags.unpivot(["wave_year"], list(SA_ANSWERS), "column_name", "_changed")
-    return changed.groupBy("wave_year", "column_name").agg(
-        F.count(F.lit(1)).alias("facilities"), F.sum("_changed").cast("bigint").alias("changed"))
+    return per_wave.unpivot(["wave_year", "facilities"], list(SA_ANSWERS), "column_name", "changed").select(
+        "wave_year", "column_name", "facilities", "changed")
 
 
 def sa_correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +143,9 @@ MH_MERGED_TABLE = "mh_merged"
 
 
 def merge_mh_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """One row per source id: rows that share an id are copies, so distinct rows are enough."""
     rows = batch if current is None else current.select(*batch.columns).unionByName(batch)
-    return one_per_key(rows, "caseid")
+    return rows.distinct()
 
 
 def apply_mh_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:

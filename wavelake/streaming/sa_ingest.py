@@ -1,16 +1,22 @@
 """Streaming ingest of SA staging rows into the current per-facility table.
 
-Each micro-batch is merged into the stored current table with the same
-latest-row-per-key rule as the batch merge. The merge is idempotent, so when
-a restarted query replays the last micro-batch nothing is counted twice, and
-the checkpoint guarantees no file is skipped. Rows that arrive late, even
-after newer waves, still replace the stored row when their ``loaded_at`` is
-later; nothing is dropped for lateness.
+Each micro-batch is appended to a folder of pending rows. When all files that
+have arrived are read, the pending batches are merged at once into the stored
+current table, with the same latest-row-per-key rule as the batch merge, so a
+run writes each wave once, however many batches it took. The merge is
+idempotent and starts after the last batch known to be merged: a stop before
+or after it neither loses a row nor counts one twice, and the checkpoint
+guarantees no file is skipped. Rows that arrive late, even after newer waves,
+still replace the stored row when their ``loaded_at`` is later; nothing is
+dropped for lateness.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wavelake.plans.upserts import (
     SA_CURRENT_COLUMNS, SA_NAMESPACE, apply_sa_batch, sa_canonical_rows, sa_current,
@@ -19,23 +25,50 @@ from wavelake.sources.tables import read_table
 from wavelake.sources.warehouse import Warehouse
 from wavelake.streaming.sources import checkpoint_for, stream_table
 
-# Each micro-batch rewrites the wave partitions it touches, so a backlog is
-# taken in batches of many files rather than file by file.
 FILES_PER_BATCH = 64
+BATCH, MERGED = "_batch", "merged_batch"
 STREAM_CURRENT_TABLE = "sa_current_stream"
 STREAM_QUARANTINE_TABLE = "sa_quarantine_stream"
 
 
-def run_sa_ingest(wh: Warehouse, stream: DataFrame, checkpoint: str) -> None:
-    """Run the ingest until every available file is merged, then stop."""
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        apply_sa_batch(wh, batch, current_table=STREAM_CURRENT_TABLE,
-                       quarantine_table=STREAM_QUARANTINE_TABLE)
+def collect_batches(stream: DataFrame, checkpoint: str) -> str:
+    """Append every available file's rows to the checkpoint's pending folder, and return that.
+
+    A replayed batch may be there twice, under the same number.
+    """
+    pending = f"{checkpoint}-pending"
 
-    query = (stream.writeStream.foreachBatch(merge)
+    def append(batch: DataFrame, number: int) -> None:
+        batch.withColumn(BATCH, F.lit(number).cast("long")).write.mode("append").partitionBy(BATCH).parquet(pending)
+
+    query = (stream.writeStream.foreachBatch(append)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    return pending
+
+
+def merge_pending(wh: Warehouse, pending: str, schema: StructType) -> None:
+    """Merge the batches that came after the last merged one."""
+    merged = -1
+    if wh.exists(SA_NAMESPACE, STREAM_CURRENT_TABLE):
+        merged = int(wh.property(SA_NAMESPACE, STREAM_CURRENT_TABLE, MERGED) or -1)
+    try:
+        stored = StructType([*schema.fields, StructField(BATCH, LongType())])
+        rows = wh.spark.read.schema(stored).parquet(pending).where(F.col(BATCH) > merged)
+    except AnalysisException:
+        return  # no file has arrived yet
+    last = rows.agg(F.max(BATCH)).first()[0]
+    if last is None:
+        return
+    apply_sa_batch(wh, rows.drop(BATCH), current_table=STREAM_CURRENT_TABLE, quarantine_table=STREAM_QUARANTINE_TABLE)
+    if wh.exists(SA_NAMESPACE, STREAM_CURRENT_TABLE):
+        wh.set_property(SA_NAMESPACE, STREAM_CURRENT_TABLE, MERGED, str(last))
+
+
+def run_sa_ingest(wh: Warehouse, stream: DataFrame, checkpoint: str) -> None:
+    """Merge every file that has arrived since the last run, then stop."""
+    merge_pending(wh, collect_batches(stream, checkpoint), stream.schema)
 
 
 def stream_sa_wave_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
