@@ -23,7 +23,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavelake.sources.tables import read_table
+from wavelake.sources.tables import SOURCE_FILE, SOURCE_ROW, read_table
 from wavelake.sources.warehouse import Warehouse
 from wavelake.streaming.sources import checkpoint_for, stream_table
 
@@ -107,9 +107,9 @@ def stream_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     empty = running_totals(read_table(spark, data_dir, "country_daily")).limit(0).select(
         *TOTALS_COLUMNS, F.lit(None).cast("bigint").alias(BATCH_COLUMN))
     checkpoint = checkpoint_for(wh, NAMESPACE, TOTALS_TABLE, empty, "daily_totals")
-    run_daily_totals(wh, stream_table(spark, data_dir, "country_daily",
-                                  max_files_per_trigger=FILES_PER_BATCH),
-                     checkpoint)
+    stream = stream_table(spark, data_dir, "country_daily", max_files_per_trigger=FILES_PER_BATCH)
+    # A repeated report is one report wherever it was delivered.
+    run_daily_totals(wh, stream.drop(SOURCE_FILE, SOURCE_ROW), checkpoint)
     return wh.table(NAMESPACE, TOTALS_TABLE).select(*TOTALS_COLUMNS)
 
 
