@@ -121,6 +121,16 @@ def test_near_passages(docs):
     assert first["first"] == 0 and 50 <= first["last"] <= 75
 
 
+def test_passages_with_one_changed_word_are_found(spark):
+    """Pairs of 50 invented words that differ in the middle one: 41 of their 51 shingles are shared."""
+    rng, rows = random.Random(1), []
+    for pair in range(600):
+        words = [f"p{pair}x{rng.randrange(10**6)}" for _ in range(50)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join([*words[:25], "other", *words[26:]]))]
+    found = passages.near_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in found if r.class_id != r.doc_id // 2 * 2 or r.n_links != 1] == []
+
+
 def test_personal_data(spark):
     texts = ["mail a.b@c.example.org now", "10.0.0.300 1.2.3.4.5.6.7.8", "4111 1111 1111 1111 or 4111111111111112",
              "+1 (212) 555-0100", None, "", "a@b", "no data in here", "1" * 20000]

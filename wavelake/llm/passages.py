@@ -24,7 +24,7 @@ from wavelake.llm.words import LOWER, Hasher, runs, text_bytes
 from wavelake.sources.tables import read_table
 
 SHINGLE_WORDS, PASSAGE_WORDS, SIMILARITY = 5, 50, 0.8
-HASHES, ENOUGH = 4, 2
+HASHES, ENOUGH = 8, 2
 """Hash functions, and how many of them must put windows of two documents together."""
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
