@@ -100,7 +100,11 @@ def test_benchmark_text(spark, docs, monkeypatch):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 4, 5, 6, 8, 9, 10}
 
 
-def test_repeated_text(docs):
+@pytest.mark.parametrize("crowded, common", [(None, None), (300, 100_000), (1, 2)])
+def test_repeated_text(docs, monkeypatch, crowded, common):
+    if crowded:
+        monkeypatch.setattr(repeats, "CROWDED_BYTES", crowded)
+        monkeypatch.setattr(repeats, "COMMON_COPIES", common)
     data = [(2**63 - 1 if i is None else i, (t or "").encode()) for i, t in ROWS]
     first = {}
     for i, raw in data:
@@ -114,6 +118,20 @@ def test_repeated_text(docs):
     assert bag((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in got) == bag(want)
 
 
+def test_no_shard_holds_all_copies_of_a_common_passage(spark):
+    texts = [f"{i:09d} {COMMON[:120]}" for i in range(400)]
+    batch = pa.record_batch({"text": texts, "id": range(400), repeats.FILE: [0] * 400, repeats.ROW: range(400)})
+    docs, none = spark.createDataFrame([(t,) for t in texts], "text string"), np.empty(0, np.uint32)
+
+    def largest(split, crowded):
+        rows = repeats._cut(batch, 1 << 30, 50, split, crowded)
+        return max(int(repeats.unpacked_array(sizes.as_py(), np.int64).sum()) for part in rows for sizes in part["sizes"])
+
+    total = sum(map(len, texts))
+    split = repeats.crowded_grams(docs, total, 50, 10_000, none)
+    assert largest(none, none) > 10_000 > largest(split, repeats.crowded_grams(docs, total, 50, 10_000, split))
+
+
 def test_near_passages(docs):
     found = {r.doc_id: r for r in passages.near_passages(docs).collect()}
     assert found[2].class_id == 1 and found[9].class_id == 8 and found[7].n_links == 0

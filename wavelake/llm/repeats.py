@@ -2,7 +2,10 @@
 
 Every 50-byte window of text belongs to the shard that its smallest-hashed
 8-byte gram names, so equal windows meet in one task wherever they stand, and
-neighbouring windows mostly travel together as one piece of text. In a shard,
+neighbouring windows mostly travel together as one piece of text. Grams with
+more text than a task should hold are split by a longer gram of the window. The
+windows of longer grams that are still crowded, as in a passage that very many
+documents share, are reduced to the smallest owner before any of them meet. In a shard,
 equal pieces are grouped first. The windows that different pieces share are put
 into a suffix array with common-prefix lengths; one scan with a stack walks the
 tree of its intervals and reports each maximal repeat - an interval whose
@@ -18,34 +21,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavelake.llm.rows import FILE, ROW, addressed, bounded_batches
+from wavelake.llm.rows import FILE, ROW, addressed, bounded_batches, stored
 from wavelake.llm.words import Hasher, text_bytes
 from wavelake.sources.tables import read_table
 
-LENGTH, GRAM = 50, 8
+LENGTH, GRAM, LONG_GRAM = 50, 8, 32
 RUN_WINDOWS = 64
 """Most windows in one piece, so text that repeats itself every few bytes makes no long suffixes."""
 SHARD_WINDOWS = 500_000
 """Windows of text that a task compares at once, on average."""
+CROWDED_BYTES = 4_000_000
+"""Text of one gram from which on it is split, or its windows are compared by hash."""
+COMMON_COPIES = 100_000
+"""Copies of one window from which on its owner is sent to all tasks."""
 _LAST = np.iinfo(np.int64).max
 _CODEC, _LEVEL = "zstd", 6
 
 
-def pieces(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each run of windows with one smallest gram (longer runs are split), and that gram's hash."""
+def _least(codes: np.ndarray, span: int) -> np.ndarray:
+    """The smallest of each ``span`` codes in a row."""
+    width = 1
+    while 2 * width <= span:
+        codes = np.minimum(codes[:-width], codes[width:])
+        width *= 2
+    return np.minimum(codes[:width - span], codes[span - width:]) if width < span else codes
+
+
+def pieces(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH, crowded: np.ndarray | None = None) -> tuple[
+        np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each run of windows with one smallest gram (longer runs are split), and that gram's hash.
+
+    For windows whose gram is among the ``crowded`` ones, the smallest long gram takes its place.
+    """
     none = np.empty(0, np.int64)
     if len(data) < length:
         return none, none, none.astype(np.uint32)
     code = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
     code ^= code >> np.uint64(29)
     code *= np.uint64(0xD6E8FEB86659FD93)
-    least = (code >> np.uint64(32)).astype(np.uint32)
-    span, width = length - GRAM + 1, 1
-    while 2 * width <= span:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    if width < span:
-        least = np.minimum(least[:width - span], least[span - width:])
+    least = _least((code >> np.uint64(32)).astype(np.uint32), length - GRAM + 1)
+    if crowded is not None and len(crowded):
+        edge = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1], [True]]))
+        split = np.repeat(np.isin(least[edge[:-1]], crowded), np.diff(edge))
+        if split.any():
+            wide = min(LONG_GRAM, length)
+            at = np.arange(len(data) - wide + 1)
+            codes = (Hasher().ranges(data, at, at + wide) >> np.uint64(32)).astype(np.uint32)
+            least = np.where(split, _least(codes, length - wide + 1), least)
     inside = np.zeros(len(data) + 1, np.int8)
     full = np.flatnonzero(np.diff(bounds) >= length)
     inside[bounds[full]] += 1
@@ -67,14 +89,14 @@ def _squeezed(raw: bytes) -> bytes:
     return pa.Codec(_CODEC, _LEVEL).compress(raw, asbytes=True)
 
 
-def _packed(array: np.ndarray) -> bytes:
+def packed_array(array: np.ndarray) -> bytes:
     """An array as compressed steps from value to value."""
     steps = np.diff(array, prepend=array.dtype.type(0))
     planes = steps.view(np.uint8).reshape(-1, steps.itemsize).T.tobytes()
     return len(array).to_bytes(8, "little") + _squeezed(planes)
 
 
-def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+def unpacked_array(packed: bytes, kind: type) -> np.ndarray:
     count, size = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
     planes = pa.decompress(packed[8:], count * size, _CODEC, asbytes=True) if count else b""
     steps = np.frombuffer(planes, np.uint8).reshape(size, count).T.copy().view(kind).ravel()
@@ -159,17 +181,85 @@ def covered(text: np.ndarray, size: np.ndarray, owner: np.ndarray, hasher: Hashe
 PIECES = f"shard int, text binary, sizes binary, starts binary, ids binary, {FILE} binary, {ROW} binary"
 
 
-def _cut(batch: pa.RecordBatch, shards: int, length: int) -> Iterator[pa.RecordBatch]:
-    """The pieces of a batch of documents, packed by shard."""
-    data, bounds = text_bytes(batch["text"])
+def _batch_pieces(data: np.ndarray, bounds: np.ndarray, length: int, split: np.ndarray) -> tuple[
+        np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces of many texts, found a few megabytes at a time."""
     found = []
-    first = 0
-    while first < batch.num_rows:
+    first, texts = 0, len(bounds) - 1
+    while first < texts:
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + (2 << 20), side="right")) - 1)
-        start, end, gram = pieces(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first], length)
+        start, end, gram = pieces(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first], length, split)
         found.append((start + bounds[first], end + bounds[first], gram))
         first = last
-    start, end, gram = map(np.concatenate, zip(*found))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def crowded_grams(docs: DataFrame, total: int, length: int, most: int, split: np.ndarray) -> np.ndarray:
+    """Sorted hashes of all grams whose pieces hold ``most`` bytes or more, and of some that hold half of that.
+
+    A batch leaves out grams with less than its share of half of ``most``, so
+    all batches together leave out less than that half of any gram.
+    """
+    if total * length < most:
+        return np.empty(0, np.uint32)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                data, bounds = text_bytes(batch["text"])
+                start, end, gram = _batch_pieces(data, bounds, length, split)
+                grams, place = np.unique(gram, return_inverse=True)
+                size = np.bincount(place, end - start, len(grams)).astype(np.int64)
+                large = size >= most / 2 * len(data) / total
+                yield pa.RecordBatch.from_arrays([pa.array(grams[large].astype(np.int64)), pa.array(size[large])], ["gram", "size"])
+
+    sizes = docs.select("text").mapInArrow(count, "gram long, size long").groupBy("gram").agg(F.sum("size").alias("size"))
+    return np.array(sorted(r.gram for r in sizes.where(F.col("size") >= most / 2).collect()), np.uint32)
+
+
+def crowded_spans(docs: DataFrame, grams: np.ndarray, length: int, split: np.ndarray) -> DataFrame:
+    """The spans of all windows of these grams that a smaller owner has too."""
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            data, bounds = text_bytes(batch["text"])
+            start, end, gram = _batch_pieces(data, bounds, length, split)
+            chosen = np.isin(gram, grams)
+            start, end = start[chosen], end[chosen]
+            doc = np.searchsorted(bounds, start, side="right") - 1
+            owner = batch["id"].fill_null(_LAST).to_numpy()
+            file, row = batch[FILE].to_numpy(), batch[ROW].to_numpy()
+            for at in range(0, len(start), 5_000):
+                part = slice(at, at + 5_000)
+                count = end[part] - start[part] - length + 1
+                of = np.repeat(doc[part], count)
+                first = np.arange(count.sum()) + np.repeat(start[part] - np.cumsum(count) + count, count)
+                low, high = start[part][0], end[part].max()
+                code = hasher.ranges(data[low:high], first - low, first - low + length)
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, (code.view(np.int64), owner[of], file[of], row[of], first - bounds[of]))],
+                    ["window", "owner", FILE, ROW, "start"])
+
+    found = docs.mapInArrow(windows, f"window long, owner long, {FILE} long, {ROW} long, start long")
+    least = stored(found.groupBy("window").agg(F.min("owner").alias("least"), F.max("owner").alias("most"),
+                                               F.count("*").alias("copies")).where("most > least").drop("most"), "window-owners")
+    common = F.broadcast(least.where(F.col("copies") >= COMMON_COPIES).select("window", F.col("least").alias("known")))
+    span = (F.shiftleft("start", 32) + length).alias("span")
+    marked = found.join(common, "window", "left")
+    rare = least.where(F.col("copies") < COMMON_COPIES)
+    return marked.where("owner > known").select(FILE, ROW, span).union(
+        marked.where("known is null").join(rare, "window").where("owner > least").select(FILE, ROW, span))
+
+
+def _cut(batch: pa.RecordBatch, shards: int, length: int, split: np.ndarray,
+         crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The pieces of a batch of documents, packed by shard, without those of crowded grams."""
+    data, bounds = text_bytes(batch["text"])
+    start, end, gram = _batch_pieces(data, bounds, length, split)
+    if len(crowded):
+        start, end, gram = (part[~np.isin(gram, crowded)] for part in (start, end, gram))
     shard = ((gram.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(shards)
     order = np.sort(shard << np.uint64(32) | np.arange(len(shard), dtype=np.uint64))
     shard, order = (order >> np.uint64(32)).astype(np.int64), (order & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -184,7 +274,7 @@ def _cut(batch: pa.RecordBatch, shards: int, length: int) -> Iterator[pa.RecordB
             part, of = size[a:b], doc[a:b]
             index = np.arange(part.sum()) + np.repeat(start[a:b] - np.cumsum(part) + part, part)
             rows.append((int(shard[a]), _squeezed(data[index].tobytes()),
-                         *map(_packed, (part, start[a:b] - bounds[of], ids[of], file[of], row[of]))))
+                         *map(packed_array, (part, start[a:b] - bounds[of], ids[of], file[of], row[of]))))
         yield pa.RecordBatch.from_arrays(
             [pa.array(column, pa.int32() if k == 0 else pa.binary()) for k, column in enumerate(zip(*rows))],
             ["shard", "text", "sizes", "starts", "ids", FILE, ROW])
@@ -197,22 +287,25 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     docs = addressed(docs).select(FILE, ROW, F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // SHARD_WINDOWS)
+    split = crowded_grams(docs, total, length, CROWDED_BYTES, np.empty(0, np.uint32))
+    crowded = crowded_grams(docs, total, length, CROWDED_BYTES, split) if len(split) else split
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield from _cut(batch, shards, length)
+                yield from _cut(batch, shards, length, split, crowded)
 
     def compare(table: pa.Table) -> pa.Table:
         columns = {name: table[name].to_pylist() for name in table.column_names}
-        size, start, owner, file, row = (np.concatenate([_unpacked(packed, np.int64) for packed in columns[name]])
+        size, start, owner, file, row = (np.concatenate([unpacked_array(packed, np.int64) for packed in columns[name]])
                                          for name in ("sizes", "starts", "ids", FILE, ROW))
-        sizes = [int(_unpacked(packed, np.int64).sum()) for packed in columns["sizes"]]
+        sizes = [int(unpacked_array(packed, np.int64).sum()) for packed in columns["sizes"]]
         raw = b"".join(pa.decompress(packed, n, _CODEC, asbytes=True) for packed, n in zip(columns["text"], sizes))
         piece, a, b = covered(np.frombuffer(raw, np.uint8), size, owner, Hasher(), length)
         return pa.table({FILE: file[piece], ROW: row[piece], "span": (start[piece] + a) << 32 | (b - a)})
 
-    return docs.mapInArrow(cut, PIECES).groupBy("shard").applyInArrow(compare, f"{FILE} long, {ROW} long, span long")
+    spans = docs.mapInArrow(cut, PIECES).groupBy("shard").applyInArrow(compare, f"{FILE} long, {ROW} long, span long")
+    return spans.union(crowded_spans(docs, crowded, length, split)) if len(crowded) else spans
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
