@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelake.llm.components import components
+from wavelake.llm.repeats import packed_array, unpacked_array
 from wavelake.llm.rows import FILE, ROW, addressed, bounded_batches, stored
 from wavelake.llm.words import LOWER, Hasher, runs, text_bytes
 from wavelake.sources.tables import read_table
@@ -26,6 +27,8 @@ from wavelake.sources.tables import read_table
 SHINGLE_WORDS, PASSAGE_WORDS, SIMILARITY = 5, 50, 0.8
 HASHES, ENOUGH = 8, 2
 """Hash functions, and how many of them must put windows of two documents together."""
+SLICE_BYTES, SHARD_BYTES = 2 << 20, 4 << 20
+"""Text hashed at once, and text whose windows a task joins at once, on average."""
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _SPANS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
@@ -37,6 +40,18 @@ def shingles(texts: pa.Array, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
 
     The last words of a text start no shingle, so zeros part the texts.
     """
+    bounds = text_bytes(texts)[1]
+    codes, edges, first = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)], 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, side="right")) - 1)
+        code, edge = _shingles(texts.slice(first, last - first), hasher)
+        codes.append(code)
+        edges.append(edge[1:] + edges[-1][-1])
+        first = last
+    return np.concatenate(codes), np.concatenate(edges)
+
+
+def _shingles(texts: pa.Array, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = text_bytes(texts)
     start, end, text = runs(~_SPACE[data], bounds)
     words = hasher.ranges(LOWER[data], start, end)
@@ -83,26 +98,35 @@ def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndar
     return first[keep], chosen[keep], last[keep]
 
 
-def _window_rows(batch: pa.RecordBatch, hasher: Hasher, least: int) -> Iterator[pa.RecordBatch]:
+WINDOW = {"signature": np.int64, "hash": np.int8, "file": np.int64, "row": np.int64,
+          "first": np.int32, "centre": np.int32, "last": np.int32}
+
+
+def _window_rows(batch: pa.RecordBatch, hasher: Hasher, least: int, shards: int) -> pa.RecordBatch:
+    """The windows of a batch of documents, packed by shard; equal signatures share a shard."""
     code, edge = shingles(batch["text"], hasher)
+    file, row = batch[FILE].to_numpy(), batch[ROW].to_numpy()
+    found = []
     for number, multiplier in enumerate(_MULTIPLIERS):
         values = ((code * multiplier) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
         values[code == 0] = 0
         first, centre, last = compact_windows(values, least)
         doc = np.searchsorted(edge, centre, side="right") - 1
         signature = (code[centre] * multiplier ^ np.uint64(number)).view(np.int64)
-        place = [pa.array((x - edge[doc]).astype(np.int32)) for x in (first, centre, last)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(signature), pa.array(np.full(len(doc), number, np.int8)), batch[FILE].take(pa.array(doc)),
-             batch[ROW].take(pa.array(doc)), *place], ["signature", "hash", "file", "row", "first", "centre", "last"])
+        found.append((signature, np.full(len(doc), number), file[doc], row[doc], *(x - edge[doc] for x in (first, centre, last))))
+    columns = [np.concatenate(parts).astype(kind) for parts, kind in zip(zip(*found), WINDOW.values())]
+    shard = ((columns[0].view(np.uint64) >> np.uint64(20)) % np.uint64(shards)).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    shard, columns = shard[order], [column[order] for column in columns]
+    edges = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1], [True]])) if len(shard) else np.zeros(1, int)
+    packed = [pa.array([packed_array(column[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()) for column in columns]
+    return pa.RecordBatch.from_arrays([pa.array(shard[edges[:-1]]), *packed], ["shard", *WINDOW])
 
 
-def _join_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_windows(table: pa.Table) -> pa.Table:
     """Overlaps of each window with the first and the previous one of equal signature in another document."""
-    table = pa.Table.from_batches([*batches], None) if (batches := [*batches]) else None
-    if table is None or not table.num_rows:
-        return
-    signature, number, file, row, first, centre, last = (c.to_numpy() for c in table.columns)
+    signature, number, file, row, first, centre, last = (
+        np.concatenate([unpacked_array(part, kind) for part in table[name].to_pylist()]) for name, kind in WINDOW.items())
     order = np.lexsort([centre, row, file, signature])
     new = np.append(True, signature[order][1:] != signature[order][:-1])
     lead = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
@@ -112,7 +136,7 @@ def _join_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     a, b = a[apart], b[apart]
     before = np.minimum(centre[a] - first[a], centre[b] - first[b])
     after = np.minimum(last[a] - centre[a], last[b] - centre[b])
-    yield pa.RecordBatch.from_arrays(
+    return pa.table(
         [*map(pa.array, (file[a], row[a], file[b], row[b], number[a], centre[a] - before, centre[a] + after + 1,
                          centre[b] - before, centre[b] + after + 1))],
         ["file", "row", "other_file", "other_row", "hash", "first", "last", "other_first", "other_last"])
@@ -163,13 +187,16 @@ def near_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            yield from _window_rows(batch.rename_columns([FILE, ROW, "text"]), hasher, least)
+            rows = max(batch.num_rows * SHARD_BYTES // max(batch.nbytes, 1), 1)
+            for at in range(0, batch.num_rows, rows):
+                yield _window_rows(batch.slice(at, rows).rename_columns([FILE, ROW, "text"]), hasher, least, shards)
 
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // SHARD_BYTES)
     found = docs.select("file", "row", "text").mapInArrow(
-        windows, "signature long, hash byte, file long, row long, first int, centre int, last int")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        windows, "shard int, " + ", ".join(f"{name} binary" for name in WINDOW))
     pair = ["file", "row", "other_file", "other_row"]
-    overlaps = found.repartition(tasks, "signature").mapInArrow(
+    overlaps = found.groupBy("shard").applyInArrow(
         _join_windows, "file long, row long, other_file long, other_row long, hash byte, first int, last int, "
                        "other_first int, other_last int")
     pairs = stored(overlaps.groupBy(*pair).agg(
