@@ -149,6 +149,33 @@ def test_passages_with_one_changed_word_are_found(spark):
     assert [r.doc_id for r in found if r.class_id != r.doc_id // 2 * 2 or r.n_links != 1] == []
 
 
+def test_every_pair_with_a_common_passage_is_linked(spark):
+    """Invented texts: one passage amid different words, near copies of it, and a phrase that unrelated texts share too."""
+    rng, rows = random.Random(3), []
+    common, phrase = [f"c{i}" for i in range(60)], [f"h{i}" for i in range(14)]
+    for i in range(90):
+        own = [f"d{i}x{k}" for k in range(60)]
+        middle = common[:] if i % 3 else phrase
+        if i % 3 == 2:
+            middle[rng.randrange(60)] = f"changed{i}"
+        rows.append((i, " ".join(own[:30] + middle + own[30:])))
+
+    def pieces(text):
+        words = text.split()
+        codes = [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
+        return codes, set(codes)
+
+    def near(a, b):
+        hits = [code in b[1] for code in a[0]]
+        return any(sum(hits[k:k + 46]) >= 41 for k in range(len(hits) - 45))
+
+    texts = [pieces(text) for _, text in rows]
+    want = {i: sum(i != j and near(a, b) and near(b, a) for j, b in enumerate(texts)) for i, a in enumerate(texts)}
+    found = passages.near_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in found} == want and max(want.values()) == 59
+    assert {r.class_id for r in found if r.doc_id % 3} == {1} and all(r.class_id == r.doc_id for r in found if r.doc_id % 3 == 0)
+
+
 def test_personal_data(spark):
     texts = ["mail a.b@c.example.org now", "10.0.0.300 1.2.3.4.5.6.7.8", "4111 1111 1111 1111 or 4111111111111112",
              "+1 (212) 555-0100", None, "", "a@b", "no data in here", "1" * 20000]

@@ -1,12 +1,13 @@
-"""Near-duplicate passages by compact windows over min-hashes.
-
-A passage is a run of words, seen as its overlapping five-word shingles. For
-one hash function, all passages around a position that share its smallest hash
-form one compact window: the subtree of that position in the Cartesian tree of
-the hashes. Windows of equal smallest hash are joined within a task, each with
-the first and the previous window of its group, so a group of any size gives
-links in proportion. Pairs of documents whose windows overlap under enough hash
-functions are compared shingle by shingle.
+"""Near-duplicate passages, found by the word runs that they must share.
+
+A passage is a run of words, seen as its overlapping five-word shingles. Two
+passages that are similar enough share a long run of words unchanged. The
+smallest hash of that run, an anchor, is the centre of a compact window (a
+subtree of the Cartesian tree of the hashes) in both texts, so anchors that stand
+in one text only are dropped. Around each other anchor the surrounding shingles
+are compared with those of every text that has it. Shingles that no other text
+has there cannot match and are blanked first: texts that share a passage amid
+different words become equal, and only distinct surroundings are compared.
 """
 
 from __future__ import annotations
@@ -25,14 +26,17 @@ from wavelake.llm.words import LOWER, Hasher, runs, text_bytes
 from wavelake.sources.tables import read_table
 
 SHINGLE_WORDS, PASSAGE_WORDS, SIMILARITY = 5, 50, 0.8
-HASHES, ENOUGH = 8, 2
-"""Hash functions, and how many of them must put windows of two documents together."""
-SLICE_BYTES, SHARD_BYTES = 2 << 20, 4 << 20
-"""Text hashed at once, and text whose windows a task joins at once, on average."""
+SLICE_BYTES = 2 << 20
+"""Text hashed at once."""
+SHARD_BYTES, SHARD_ROWS = 8 << 20, 20_000
+"""Text whose anchors, and surroundings that, a task compares at once, on average."""
+UNION_BYTES = 64 << 20
+_BLANK = 2
+"""Stands for a shingle that no other text has; codes of shingles are odd, and zero is outside the text."""
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_SPANS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
-_MULTIPLIERS = np.random.default_rng(9).integers(1, 1 << 62, HASHES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_ODD = np.uint64(0xD6E8FEB86659FD93)
+_RUNS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 
 
 def shingles(texts: pa.Array, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
@@ -98,75 +102,251 @@ def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndar
     return first[keep], chosen[keep], last[keep]
 
 
-WINDOW = {"signature": np.int64, "hash": np.int8, "file": np.int64, "row": np.int64,
-          "first": np.int32, "centre": np.int32, "last": np.int32}
+class Passages:
+    """Sizes that follow from the words and the similarity of passages, in shingles unless named otherwise.
 
+    Two runs of n shingles have a Jaccard similarity s if they share 2s/(1+s) of n.
+    One change parts what they share, so half of it is one unchanged run.
+    """
+
+    def __init__(self, words: int, similarity: float) -> None:
+        self.size = words - SHINGLE_WORDS + 1
+        self.shared = int(np.ceil(2 * similarity / (1 + similarity) * self.size - 1e-9))
+        run = (self.shared + 1) // 2 + SHINGLE_WORDS - 1
+        self.anchor_words = max(run // 2, SHINGLE_WORDS)
+        self.least = run - self.anchor_words + 1
+        inside = self.anchor_words - SHINGLE_WORDS + 1
+        self.before = self.size - inside
+        self.width = self.before + self.size
+
+    def anchors(self, code: np.ndarray, edge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and hashes of the anchors of texts, given their shingles."""
+        mixed = np.zeros(len(code), np.uint64)
+        for ahead in sorted({*range(0, self.anchor_words - SHINGLE_WORDS, SHINGLE_WORDS), self.anchor_words - SHINGLE_WORDS}):
+            mixed *= np.uint64(0x9E3779B97F4A7C15)
+            mixed[:max(len(code) - ahead, 0)] += code[ahead:]
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * _ODD
+        heights = (mixed >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        heights[np.repeat(edge[1:], np.diff(edge)) - np.arange(len(code)) < self.anchor_words] = 0
+        centre = compact_windows(heights, self.least)[1]
+        return centre, mixed[centre]
+
+    def similar(self, own: np.ndarray) -> np.ndarray:
+        """Marks each start of a passage with enough shared shingles, given marks of those (last axis)."""
+        total = np.cumsum(own, axis=-1, dtype=np.int16)
+        total = np.concatenate([np.zeros((*own.shape[:-1], 1), np.int16), total], axis=-1)
+        return total[..., self.size:] - total[..., :-self.size] >= self.shared
+
+
+def _binaries(parts: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Binary values of so many items each, end to end in one array."""
+    offsets = np.concatenate([[0], np.cumsum(counts)]) * parts.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(counts), [
+        None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(parts))])
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    rows = max(batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1), 1)
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
+ANCHOR = {"signature": np.int64, "file": np.int64, "row": np.int64}
 
-def _window_rows(batch: pa.RecordBatch, hasher: Hasher, least: int, shards: int) -> pa.RecordBatch:
-    """The windows of a batch of documents, packed by shard; equal signatures share a shard."""
+
+def _anchor_rows(batch: pa.RecordBatch, hasher: Hasher, kind: Passages, shards: int) -> pa.RecordBatch:
+    """The distinct anchors of each document, packed by shard; equal signatures share a shard."""
     code, edge = shingles(batch["text"], hasher)
-    file, row = batch[FILE].to_numpy(), batch[ROW].to_numpy()
-    found = []
-    for number, multiplier in enumerate(_MULTIPLIERS):
-        values = ((code * multiplier) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-        values[code == 0] = 0
-        first, centre, last = compact_windows(values, least)
-        doc = np.searchsorted(edge, centre, side="right") - 1
-        signature = (code[centre] * multiplier ^ np.uint64(number)).view(np.int64)
-        found.append((signature, np.full(len(doc), number), file[doc], row[doc], *(x - edge[doc] for x in (first, centre, last))))
-    columns = [np.concatenate(parts).astype(kind) for parts, kind in zip(zip(*found), WINDOW.values())]
-    shard = ((columns[0].view(np.uint64) >> np.uint64(20)) % np.uint64(shards)).astype(np.int32)
-    order = np.argsort(shard, kind="stable")
-    shard, columns = shard[order], [column[order] for column in columns]
-    edges = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1], [True]])) if len(shard) else np.zeros(1, int)
+    centre, signature = kind.anchors(code, edge)
+    doc = np.searchsorted(edge, centre, side="right") - 1
+    shard = ((signature >> np.uint64(20)) % np.uint64(shards)).astype(np.int32)
+    order = np.lexsort([signature, doc, shard])
+    shard, doc, signature = shard[order], doc[order], signature[order]
+    new = np.append(True, (signature[1:] != signature[:-1]) | (doc[1:] != doc[:-1]))[:len(doc)]
+    shard, doc, signature = shard[new], doc[new], signature[new]
+    columns = signature.view(np.int64), batch["file"].to_numpy()[doc], batch["row"].to_numpy()[doc]
+    edges = np.append(np.flatnonzero(np.append(True, shard[1:] != shard[:-1])), len(shard)) if len(shard) else np.zeros(1, int)
     packed = [pa.array([packed_array(column[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()) for column in columns]
-    return pa.RecordBatch.from_arrays([pa.array(shard[edges[:-1]]), *packed], ["shard", *WINDOW])
-
-
-def _join_windows(table: pa.Table) -> pa.Table:
-    """Overlaps of each window with the first and the previous one of equal signature in another document."""
-    signature, number, file, row, first, centre, last = (
-        np.concatenate([unpacked_array(part, kind) for part in table[name].to_pylist()]) for name, kind in WINDOW.items())
-    order = np.lexsort([centre, row, file, signature])
-    new = np.append(True, signature[order][1:] != signature[order][:-1])
-    lead = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    previous = np.where(new, order, np.append(order[:1], order[:-1]))
-    a, b = np.concatenate([order, order]), np.concatenate([lead, previous])
-    apart = (file[a] != file[b]) | (row[a] != row[b])
-    a, b = a[apart], b[apart]
-    before = np.minimum(centre[a] - first[a], centre[b] - first[b])
-    after = np.minimum(last[a] - centre[a], last[b] - centre[b])
-    return pa.table(
-        [*map(pa.array, (file[a], row[a], file[b], row[b], number[a], centre[a] - before, centre[a] + after + 1,
-                         centre[b] - before, centre[b] + after + 1))],
-        ["file", "row", "other_file", "other_row", "hash", "first", "last", "other_first", "other_last"])
-
-
-def _tokens(name: str, first: str, last: str, columns: list[str]):
-    """A batch function that puts the shingles of a word range in place of the text."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher()
-        for batch in batches:
-            code, edge = shingles(batch["text"], hasher)
-            spans = zip(edge[:-1], edge[1:], batch[first].to_pylist(), batch[last].to_pylist())
-            found = pa.array([code[a + x:min(a + y, b)].tobytes() for a, b, x, y in spans], pa.binary())
-            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), found], [*columns, name])
-    return cut
+    return pa.RecordBatch.from_arrays([pa.array(shard[edges[:-1]]), *packed], ["shard", *ANCHOR])
 
 
-def alike(own: np.ndarray, other: np.ndarray, least: int, similarity: float) -> np.ndarray:
-    """Marks the shingles of ``own`` in runs of ``least`` that are similar to ``other``.
+def _met(table: pa.Table) -> pa.Table:
+    """The anchors that several documents have."""
+    columns = [np.concatenate([unpacked_array(part, kind) for part in table[name].to_pylist()]) for name, kind in ANCHOR.items()]
+    _, place, count = np.unique(columns[0], return_inverse=True, return_counts=True)
+    return pa.table([pa.array(column[count[place] > 1]) for column in columns], [*ANCHOR])
 
-    Two runs of n shingles have a Jaccard similarity s if they share 2s/(1+s) of n.
+
+def _needed(centre: np.ndarray, signature: np.ndarray, kind: Passages) -> np.ndarray:
+    """Numbers of the anchors whose surroundings hold all passages.
+
+    An anchor that overlaps its own next copy makes periodic text. A passage there
+    holds the first or the last copy or is periodic throughout, so of the others
+    only those with periodic surroundings, which are all equal, are needed.
     """
-    same = np.concatenate([[0], np.cumsum(np.isin(own, other))])
-    if len(own) < least:
-        return np.zeros(len(own), bool)
-    good = np.flatnonzero(same[least:] - same[:-least] >= 2 * similarity / (1 + similarity) * least)
-    edge = np.zeros(len(own) + 1, np.int64)
-    np.add.at(edge, good, 1)
-    np.add.at(edge, good + least, -1)
-    return np.cumsum(edge)[:-1] > 0
+    order = np.lexsort([centre, signature])
+    place, name = centre[order], signature[order]
+    new = np.append(True, (name[1:] != name[:-1]) | (place[1:] - place[:-1] >= kind.anchor_words))[:len(order)]
+    run = np.cumsum(new) - 1
+    first = place[new][run]
+    last = place[np.append(np.flatnonzero(new)[1:], len(order)) - 1][run] if len(order) else first
+    inner = (place - kind.before >= first) & (place + kind.before <= last)
+    return np.sort(order[(place == first) | (place == last) | inner])
+
+
+def _surroundings(batch: pa.RecordBatch, hasher: Hasher, kind: Passages) -> pa.RecordBatch:
+    """The shingles around the chosen anchors of each document, once for all places where they are equal."""
+    code, edge = shingles(batch["text"], hasher)
+    centre, signature = kind.anchors(code, edge)
+    doc = np.searchsorted(edge, centre, side="right") - 1
+    wanted = batch["signatures"]
+    of = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy()).astype(np.uint64)
+    chosen = np.isin(signature + doc.astype(np.uint64) * _ODD, wanted.flatten().to_numpy().view(np.uint64) + of * _ODD)
+    centre, signature, doc = centre[chosen], signature[chosen], doc[chosen]
+    needed = _needed(centre, signature, kind)
+    centre, signature, doc = centre[needed], signature[needed], doc[needed]
+    place = centre[:, None] + np.arange(-kind.before, kind.width - kind.before)
+    inside = (place >= edge[doc][:, None]) & (place < edge[doc + 1][:, None])
+    short = np.where(code > 0, ((code * _ODD) >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.uint32(0))
+    around = np.where(inside, short[np.where(inside, place, 0)], np.uint32(0)) if len(place) else np.zeros(place.shape, np.uint32)
+    same = _row_hashes(around, signature + doc.astype(np.uint64) * _ODD)
+    order = np.argsort(same, kind="stable")
+    lead = np.flatnonzero(np.append(True, same[order][1:] != same[order][:-1])[:len(order)])
+    first = order[lead]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(signature[first].view(np.int64)), batch["file"].take(pa.array(doc[first])), batch["row"].take(pa.array(doc[first])),
+         _binaries((centre - edge[doc])[order].astype(np.int32), np.diff(np.append(lead, len(order)))),
+         _binaries(around[first], np.full(len(first), kind.width))], ["signature", "file", "row", "centres", "around"])
+
+
+def _row_hashes(rows: np.ndarray, start: np.ndarray) -> np.ndarray:
+    total = start * _ODD
+    for column in rows.T:
+        total = (total ^ (total >> np.uint64(29)) ^ column) * _ODD
+    return total
+
+
+def _matches(codes: np.ndarray, sole: np.ndarray, kind: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """Which surroundings of one anchor share a similar passage, and the starts of those passages in each.
+
+    sole has the document of surroundings that only one has, or -1: a document isn't compared with itself.
+    """
+    count = len(codes)
+    values, ids = np.unique(codes, return_inverse=True)
+    ids = ids.reshape(codes.shape)
+    has = np.zeros((count, len(values)), bool)
+    has[np.arange(count)[:, None], ids] = True
+    has[:, values <= _BLANK] = False
+    whole = _inside(codes, kind)
+    starts = np.empty((count, count, -(-whole.shape[1] // 8)), np.uint8)
+    step = max((4 << 20) // (count * kind.width), 1)
+    for at in range(0, count, step):
+        found = kind.similar(has[:, ids[at:at + step]]) & whole[at:at + step]
+        starts[at:at + step] = np.packbits(found, axis=2).transpose(1, 0, 2)
+    near = starts.any(axis=2)
+    near &= near.T & ((sole[:, None] != sole) | (sole < 0))
+    covered = np.stack([np.bitwise_or.reduce(starts[k][near[k]], axis=0) for k in range(count)])
+    return near, np.unpackbits(covered, axis=1, count=whole.shape[1]).astype(bool)
+
+
+def _inside(codes: np.ndarray, kind: Passages) -> np.ndarray:
+    """Marks the starts of passages that lie wholly inside the text."""
+    total = np.cumsum(np.pad(codes > 0, ((0, 0), (1, 0))), axis=1, dtype=np.int32)
+    return total[:, kind.size:] - total[:, :-kind.size] == kind.size
+
+
+def _compare(table: pa.Table, kind: Passages) -> pa.Table:
+    """Documents with a similar passage at an anchor: their kind of surroundings, what that is near to, and the passages."""
+    signature, file, row = (table[name].to_numpy() for name in ("signature", "file", "row"))
+    order = np.lexsort([row, file, signature])
+    signature, file, row = signature[order], file[order], row[order]
+    codes = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint32).reshape(-1, kind.width)[order]
+    group = np.cumsum(np.append(False, signature[1:] != signature[:-1])).astype(np.uint64)
+    doc = np.cumsum(np.append(False, (file[1:] != file[:-1]) | (row[1:] != row[:-1]) | (group[1:] != group[:-1])))
+    _, place, count = np.unique(group[:, None] << np.uint64(32) | codes, return_inverse=True, return_counts=True)
+    codes = np.where((codes > 0) & (count[place.reshape(codes.shape)] == 1), np.uint32(_BLANK), codes)
+    own = kind.similar(codes > _BLANK) & _inside(codes, kind)
+    kept = np.flatnonzero(own.any(axis=1))
+    same = _row_hashes(codes[kept], group[kept])
+    by = np.lexsort([kept, same, group[kept]])
+    kept, same = kept[by], same[by]
+    lead = np.flatnonzero(np.append(True, same[1:] != same[:-1])[:len(kept)])
+    size = np.diff(np.append(lead, len(kept)))
+    sole = np.where(doc[kept[lead]] == doc[kept[lead + size - 1]], doc[kept[lead]], -1)
+    groups = group[kept[lead]]
+    edges = np.append(np.flatnonzero(np.append(True, groups[1:] != groups[:-1])[:len(lead)]), len(lead))
+    centres, rows = table["centres"].to_pylist(), []
+    for a, b in zip(edges.tolist(), edges[1:].tolist()):
+        if b == a + 1:
+            if sole[a] >= 0:
+                continue
+            near, covered = np.ones((1, 1), bool), own[kept[lead[a]]][None]
+        else:
+            near, covered = _matches(codes[kept[lead[a:b]]], sole[a:b], kind)
+        root = kept[lead[a:b]]
+        while (least := np.where(near, root, len(signature)).min(axis=1, initial=len(signature))).tolist() != root.tolist():
+            linked = near.any(axis=1)
+            if (least[linked] >= root[linked]).all():
+                break
+            root = np.where(linked, np.minimum(least, root), root)
+        for number in np.flatnonzero(near.any(axis=1)).tolist():
+            flips = np.flatnonzero(np.diff(np.pad(covered[number].astype(np.int8), 1))).reshape(-1, 2)
+            runs = flips + [0, kind.size + SHINGLE_WORDS - 2] - kind.before
+            beside = np.packbits(near[number] | (np.arange(b - a) == number)).tobytes()
+            first = int(root[number])
+            for at in kept[lead[a + number]:lead[a + number] + size[a + number]].tolist():
+                where = np.frombuffer(centres[order[at]], np.int32)
+                rows.append((signature[at], number, file[at], row[at], file[first], row[first], beside,
+                             (where[:, None, None] + runs).astype(np.int32).tobytes()))
+                beside = None
+    return pa.table([pa.array(column, kind) for column, kind in zip(
+        [*zip(*rows)] or [()] * 8, [pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.binary(), pa.binary()])],
+        ["signature", "number", "file", "row", "root_file", "root_row", "near", "runs"])
+
+
+def _summary(table: pa.Table) -> pa.Table:
+    """Number of linked documents and joined passages of each document, given all rows of whole components."""
+    signature, number, file, row = (table[name].to_numpy() for name in ("signature", "number", "file", "row"))
+    order = np.lexsort([row, file])
+    new = np.append(True, (file[order][1:] != file[order][:-1]) | (row[order][1:] != row[order][:-1]))
+    doc = np.empty(len(order), np.int64)
+    doc[order] = np.cumsum(new) - 1
+    lead, docs = order[new], int(new.sum())
+
+    by = np.lexsort([number, signature])
+    fresh = np.append(True, (signature[by][1:] != signature[by][:-1]) | (number[by][1:] != number[by][:-1]))
+    kind = np.empty(len(by), np.int64)
+    kind[by] = np.cumsum(fresh) - 1
+    signatures, numbers = signature[by][fresh], number[by][fresh]
+    begin = np.searchsorted(signatures, signatures)
+    until = np.searchsorted(signatures, signatures, side="right")
+    beside = {}
+    for k, bits in zip(kind.tolist(), table["near"].to_pylist()):
+        if bits is not None and until[k] - begin[k] > 1:
+            near = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8)))
+            beside[k] = begin[k] + np.searchsorted(numbers[begin[k]:until[k]], near)
+    links, width = np.full(docs, -1), max(UNION_BYTES // len(signatures), 1)
+    starts = np.append(np.flatnonzero(new), len(order))
+    for at in range(0, docs, 8 * width):
+        here = np.flatnonzero((doc >= at) & (doc < at + 8 * width))
+        sets = np.zeros((len(signatures), min(width, -(-(docs - at) // 8))), np.uint8)
+        np.bitwise_or.at(sets, (kind[here], (doc[here] - at) >> 3), np.uint8(1) << ((doc[here] - at) & 7).astype(np.uint8))
+        union = sets.copy()
+        for k, near in beside.items():
+            union[k] = np.bitwise_or.reduce(sets[near], axis=0)
+        for k, (a, b) in enumerate(zip(starts, starts[1:])):
+            links[k] += int(np.bitwise_count(np.bitwise_or.reduce(union[kind[order[a:b]]], axis=0)).sum())
+
+    packed = table["runs"].to_pylist()
+    runs = np.frombuffer(b"".join(packed), np.int32).reshape(-1, 2).astype(np.int64)
+    runs += np.repeat(doc, [len(part) // 8 for part in packed])[:, None] << 32
+    runs = runs[np.argsort(runs[:, 0])]
+    first, last = runs[:, 0], np.maximum.accumulate(runs[:, 1])
+    opens = np.flatnonzero(np.append(True, first[1:] > last[:-1]))
+    first, last = first[opens], last[np.append(opens[1:], len(last)) - 1]
+    offsets = np.searchsorted(first >> 32, np.arange(docs + 1)).astype(np.int32)
+    spans = pa.StructArray.from_arrays([pa.array((part & 0xFFFFFFFF).astype(np.int32)) for part in (first, last)], ["first", "last"])
+    return pa.table([pa.array(file[lead]), pa.array(row[lead]), pa.array(links), pa.ListArray.from_arrays(offsets, spans).cast(_RUNS)],
+                    ["file", "row", "n_links", "passages"])
 
 
 def near_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text", words: int = PASSAGE_WORDS,
@@ -174,90 +354,53 @@ def near_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     """One row per document: id, class_id, n_links, n_passages and passages.
 
     class_id is the smallest id that links of shared passages reach, n_links the
-    documents that this one was compared with and found to share a passage,
-    passages the start and end words of each shared run. Texts that
-    are null, empty or shorter than a passage share nothing. Rows that repeat an
-    id are compared like any others.
+    number of other documents that share a passage with this one, passages the
+    start and end words of each shared run. Texts that are null, empty or shorter
+    than a passage share nothing. Rows that repeat an id are compared like any others.
     """
-    spark, least = docs.sparkSession, words - SHINGLE_WORDS + 1
+    spark, kind = docs.sparkSession, Passages(words, similarity)
     bounded_batches(spark)
     docs = addressed(docs).select(F.col(FILE).alias("file"), F.col(ROW).alias("row"),
                                   F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(tasks, total // SHARD_BYTES)
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            rows = max(batch.num_rows * SHARD_BYTES // max(batch.nbytes, 1), 1)
-            for at in range(0, batch.num_rows, rows):
-                yield _window_rows(batch.slice(at, rows).rename_columns([FILE, ROW, "text"]), hasher, least, shards)
+            yield from (_anchor_rows(part, hasher, kind, shards) for part in _slices(batch))
 
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // SHARD_BYTES)
-    found = docs.select("file", "row", "text").mapInArrow(
-        windows, "shard int, " + ", ".join(f"{name} binary" for name in WINDOW))
-    pair = ["file", "row", "other_file", "other_row"]
-    overlaps = found.groupBy("shard").applyInArrow(
-        _join_windows, "file long, row long, other_file long, other_row long, hash byte, first int, last int, "
-                       "other_first int, other_last int")
-    pairs = stored(overlaps.groupBy(*pair).agg(
-        F.size(F.collect_set("hash")).alias("hashes"), F.min("first").alias("first"),
-        F.max("last").alias("last"), F.min("other_first").alias("other_first"), F.max("other_last").alias("other_last"))
-        .where(F.col("hashes") >= ENOUGH).drop("hashes"), "passage-pairs")
-
-    texts, left = docs.select("file", "row", "text"), [*pair, "other_first", "other_last"]
-    own = pairs.join(texts, ["file", "row"]).mapInArrow(
-        _tokens("own", "first", "last", [*left, "first"]),
-        "file long, row long, other_file long, other_row long, other_first int, other_last int, first int, own binary")
-    both = own.join(texts.toDF("other_file", "other_row", "text"), ["other_file", "other_row"]).mapInArrow(
-        _tokens("other", "other_first", "other_last", [*pair, "first", "other_first", "own"]),
-        "file long, row long, other_file long, other_row long, first int, other_first int, own binary, other binary")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
         for batch in batches:
-            rows = []
-            for *place, first, other_first, a, b in zip(*(column.to_pylist() for column in batch.columns)):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                spans = [_spans(alike(x, y, least, similarity), at) for x, y, at in ((a, b, first), (b, a, other_first))]
-                if spans[0] and spans[1]:
-                    rows += [(*place, spans[0]), (*place[2:], *place[:2], spans[1])]
-            columns = [*zip(*rows)] or [()] * 5
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:4]),
-                                              pa.array(columns[4], _SPANS)], [*pair, "spans"])
-
-    shared = stored(both.mapInArrow(
-        compare, "file long, row long, other_file long, other_row long, spans array<struct<first:int,last:int>>"), "passage-links")
-    node, other = F.struct("file", "row"), F.struct(F.col("other_file").alias("file"), F.col("other_row").alias("row"))
-    classes = components(shared.select(node.alias("a"), other.alias("b")))
-    members = classes.select("a", "b").union(classes.select("b", "b").distinct()).toDF("node", "root")
-    covers = shared.groupBy("file", "row").agg(F.countDistinct("other_file", "other_row").alias("n_links"),
-                                               F.array_distinct(F.flatten(F.collect_set("spans"))).alias("runs"))
+            yield from (_surroundings(part, hasher, kind) for part in _slices(batch))
+
+    found = docs.select("file", "row", "text").mapInArrow(anchors, "shard int, " + ", ".join(f"{name} binary" for name in ANCHOR))
+    met = stored(found.groupBy("shard").applyInArrow(_met, "signature long, file long, row long"), "passage-anchors")
+    parts = max(tasks, met.count() // SHARD_ROWS)
+    chosen = met.groupBy("file", "row").agg(F.collect_list("signature").alias("signatures"))
+    around = docs.select("file", "row", "text").join(chosen, ["file", "row"]).mapInArrow(
+        surroundings, "signature long, file long, row long, centres binary, around binary")
+    links = stored(around.groupBy(F.pmod(F.xxhash64("signature"), F.lit(parts)).alias("part")).applyInArrow(
+        lambda table: _compare(table, kind), "signature long, number int, file long, row long, root_file long, root_row long, "
+                                             "near binary, runs binary"), "passage-links")
+
+    node, root = F.struct("file", "row"), F.struct(F.col("root_file").alias("file"), F.col("root_row").alias("row"))
+    classes = components(links.select(node.alias("a"), root.alias("b"))).toDF("node", "root")
+    nodes = links.select("file", "row").distinct().join(
+        classes.select("node.file", "node.row", "root"), ["file", "row"], "left").withColumn("root", F.coalesce("root", node))
+    nodes = stored(nodes, "passage-classes")
+    summary = links.join(nodes, ["file", "row"]).groupBy(F.pmod(F.xxhash64("root"), F.lit(parts)).alias("part")).applyInArrow(
+        lambda table: _summary(table), "file long, row long, n_links long, passages array<struct<first:int,last:int>>")
     ids = docs.select("file", "row", "id")
-    members = members.select("node.file", "node.row", "root").join(ids, ["file", "row"])
+    members = nodes.join(ids, ["file", "row"])
     smallest = members.groupBy("root").agg(F.min("id").alias("class_id"))
-    members = members.join(smallest, "root").join(covers, ["file", "row"]).select("file", "row", "class_id", "n_links", "runs")
-    passages = _merged("runs")
+    members = members.join(smallest, "root").select("file", "row", "class_id").join(summary, ["file", "row"])
     return ids.join(members, ["file", "row"], "left").select(
         F.col("id").alias(id_column), F.coalesce("class_id", "id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce(F.size(passages), F.lit(0)).alias("n_passages"),
-        F.coalesce(passages, F.array().cast("array<struct<first:int,last:int>>")).alias("passages"))
-
-
-def _spans(marked: np.ndarray, at: int) -> list[dict[str, int]]:
-    """Start and end word of each marked run of shingles."""
-    edge = np.flatnonzero(np.diff(np.concatenate([[0], marked.astype(np.int8), [0]])))
-    edge[1::2] += SHINGLE_WORDS - 1
-    return [{"first": a, "last": b} for a, b in (edge + at).reshape(-1, 2).tolist()]
-
-
-def _merged(runs: str):
-    """Sorted runs with those that touch joined."""
-    def add(done, run):
-        last = F.get(done, F.size(done) - 1)
-        touching = F.coalesce(last["last"] >= run["first"], F.lit(False))
-        joined = F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(
-            F.struct(last["first"].alias("first"), F.greatest(last["last"], run["last"]).alias("last"))))
-        return F.when(touching, joined).otherwise(F.concat(done, F.array(run)))
-    return F.aggregate(F.array_sort(runs), F.array().cast("array<struct<first:int,last:int>>"), add)
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce(F.size("passages"), F.lit(0)).alias("n_passages"),
+        F.coalesce("passages", F.array().cast("array<struct<first:int,last:int>>")).alias("passages"))
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
