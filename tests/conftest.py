@@ -11,7 +11,9 @@ import tempfile
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])  # for Python workers
 
 TABLES = ("mh_responses", "sa_responses", "wave_csv_lines", "country_daily", "state_daily",
           "college_classes", "current_students", "new_students")
