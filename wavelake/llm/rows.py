@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,15 +35,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def addressed(df: DataFrame) -> DataFrame:
     """df plus the storage place of each row (columns FILE and ROW).
 
-    A DataFrame that isn't a plain read of files is stored first.
+    A DataFrame that isn't a plain read of files is stored first: rows that were
+    exploded, joined or united would share a place.
     """
     if FILE in df.columns:
         return df
-    place = [F.xxhash64("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(ROW)]
-    try:
-        return df.select("*", *place)
-    except AnalysisException:
-        return stored(df, "rows").select("*", *place)
+    df = df if _is_plain_read(df) else stored(df, "rows")
+    return df.select("*", F.xxhash64("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(ROW))
+
+
+def _is_plain_read(df: DataFrame) -> bool:
+    """Whether df is one read of Parquet files with at most columns and rows taken out, alike each time."""
+    node = df._jdf.queryExecution().analyzed()
+    while node.nodeName() in ("Project", "Filter", "SubqueryAlias") and node.deterministic():
+        node = node.children().head()
+    return node.nodeName() == "LogicalRelation" and "parquet" in node.simpleString(100).lower()
 
 
 def text_of(df: DataFrame, text: str) -> Column:
