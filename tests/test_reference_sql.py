@@ -11,8 +11,8 @@ from functools import partial
 import pytest
 
 from conftest import assert_same_rows, duck
-from wavelake.plans import checks, cross_survey, daily, entities, jobs, loading, mh_analysis
-from wavelake.plans import profiles, upserts, views
+from wavelake.plans import checks, cross_survey, daily, deliveries, entities, jobs, loading
+from wavelake.plans import mh_analysis, profiles, series, upserts, views
 from wavelake.streaming import daily_reports, sa_ingest
 
 TERRITORY = "Halixros Kaka"  # an invented name in the test tables
@@ -96,6 +96,9 @@ CASES = {
     "sa_correction_report": (upserts.sa_correction_report, upserts.SA_CORRECTION_REPORT_SQL),
     "sa_correction_delays": (upserts.sa_correction_delays, upserts.SA_CORRECTION_DELAYS_SQL),
     "mh_late_files_by_wave": (upserts.mh_late_files_by_wave, upserts.MH_LATE_FILES_BY_WAVE_SQL),
+    "merge_wave_deliveries": (deliveries.merge_wave_deliveries, deliveries.MERGE_WAVE_DELIVERIES_SQL),
+    "build_daily_series": (series.build_daily_series, series.BUILD_DAILY_SERIES_SQL),
+    "outbreak_periods": (series.outbreak_periods, series.OUTBREAK_PERIODS_SQL),
     "load_mh_wave_files": (loading.load_mh_wave_files, loading.LOAD_MH_WAVE_FILES_SQL),
     "load_sa_wave_files": (loading.load_sa_wave_files, loading.LOAD_SA_WAVE_FILES_SQL),
     "wave_file_rejects": (loading.wave_file_rejects, loading.WAVE_FILE_REJECTS_SQL),

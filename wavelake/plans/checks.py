@@ -48,8 +48,8 @@ def stored_keys(spark: SparkSession, data_dir: str, entities: Sequence[Entity])
     """The keys in the stored tables of the entities, named ``<entity>_modelled``
     and ``<entity>_decoded``; missing and outdated tables are made first."""
     wh, out = Warehouse.for_input(spark, data_dir), {}
+    ensure_decoded(spark, data_dir, entities)
     for e in entities:
-        ensure_decoded(spark, data_dir, e.table)
         for name in (f"{e.table}_modelled", f"{e.table}_decoded"):
             out[name] = wh.table(MODELLED[e.survey], name).select("CASEID")
     return out

@@ -9,6 +9,9 @@ stored rows the single source for dumps and tables alike.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,12 +165,36 @@ def decode_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return decoded
 
 
-def ensure_decoded(spark: SparkSession, data_dir: str, table: str) -> None:
-    """Decode an entity unless its stored table was made from the input as it is now."""
-    wh, survey = Warehouse.for_input(spark, data_dir), ENTITIES[table].survey
-    ns, name = MODELLED[survey], f"{table}_decoded"
-    if not wh.exists(ns, name) or not wh.exists(ns, f"{table}_modelled") or wh.property(ns, name, "input") != _version(spark, data_dir, survey):
-        decode_table(spark, data_dir, table)
+def decode_entities(wh: Warehouse, entities: Sequence[Entity], source: DataFrame, version: str) -> None:
+    """Model, decode and store several entities of one survey from one scan of its rows.
+
+    The columns that the entities need are kept for the time of the job, and the
+    entities are built side by side, as each is a chain of small jobs.
+    """
+    usable = [c for c in source.columns if c not in (SOURCE_FILE, SOURCE_ROW, "source_file", "loaded_at")]
+    rows = source.select(*usable).persist()
+
+    def build(entity: Entity) -> None:
+        run_decode(wh, entity, store_model(wh, entity, rows))
+        wh.set_property(MODELLED[entity.survey], f"{entity.table}_decoded", "input", version)
+
+    try:
+        with ThreadPoolExecutor(len(entities)) as pool:
+            list(pool.map(build, entities))
+    finally:
+        rows.unpersist()
+
+
+def ensure_decoded(spark: SparkSession, data_dir: str, entities: Sequence[Entity]) -> None:
+    """Decode those entities whose stored tables are missing or weren't made from the input as it is now."""
+    wh = Warehouse.for_input(spark, data_dir)
+    for survey in sorted({e.survey for e in entities}):
+        ns, version = MODELLED[survey], _version(spark, data_dir, survey)
+        due = [e for e in entities if e.survey == survey and not (
+            wh.exists(ns, f"{e.table}_modelled") and wh.exists(ns, f"{e.table}_decoded")
+            and wh.property(ns, f"{e.table}_decoded", "input") == version)]
+        if due:
+            decode_entities(wh, due, _source(spark, wh, data_dir, due[0]), version)
 
 
 def decode_mh_information(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def publish_analysis_views(spark: SparkSession, data_dir: str, rebuild: bool = F
         if rebuild:
             decode_table(spark, data_dir, entity.table)
         else:
-            ensure_decoded(spark, data_dir, entity.table)
+            ensure_decoded(spark, data_dir, [entity])
         names[entity.table] = wh.name(ns, table)
     for daily in (COUNTRY_TABLE, STATE_TABLE):
         wh.register(DAILY_NAMESPACE, daily, table_path(data_dir, daily))

@@ -1,9 +1,11 @@
 """Stored tables and views in namespaces, written as immutable versions.
 
 Each save writes a new folder and then points the catalog table at it, so a
-reader sees either the old or the new rows, never a half-written table, and
-nothing is ever deleted: "create if needed, truncate, write" becomes "write a
-new version, switch the table to it". Tables are Parquet with their folders
+reader sees either the old or the new rows, never a half-written table:
+"create if needed, truncate, write" becomes "write a new version, switch the
+table to it". Versions that a run wrote and replaced itself are removed once
+they have been out of use for a while; those of earlier runs are left to the
+folder's owner. Tables are Parquet with their folders
 below the warehouse root, which on a cluster is shared storage. The definition
 of each table and view is kept there too, so a later session finds them again.
 """
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import json
 import time
 import uuid
 from collections.abc import Sequence
@@ -70,8 +73,37 @@ class Warehouse:
                 rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {full} PARTITION ({spec})").collect()
                 place = next(r[1] for r in rows if r[0] == "Location")
                 partitions.append(f"PARTITION ({spec}) LOCATION '{place}'")
-        self.spark.createDataFrame([(ns, name, time.time_ns(), ddl, partitions)], self.ENTRY) \
-            .coalesce(1).write.mode("append").json(f"{self.root}/_entries")
+        entry = {"ns": ns, "name": name, "at": time.time_ns(), "ddl": ddl, "partitions": partitions}
+        # written under a hidden name first, so that no reader finds half an entry
+        file, hidden = (self._path(f"{self.root}/_entries/{dot}{entry['at']}-{uuid.uuid4().hex}.json") for dot in ("", "."))
+        files = file.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        out = files.create(hidden)
+        out.write(bytearray(json.dumps(entry).encode()))
+        out.close()
+        files.rename(hidden, file)
+        self._retire(ns, name, ddl + " ".join(partitions))
+
+    def _path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    # -- versions out of use ------------------------------------------------
+    KEEP_SECONDS = 3600.0
+    """How long a replaced version stays, for readers that still hold it."""
+    _written: dict[tuple[str, str, str], dict[str, float | None]] = {}
+    """Version folders that this process wrote, by table, and since when they have been replaced."""
+
+    def _retire(self, ns: str, table: str, definition: str) -> None:
+        """Note which of this run's versions the table's definition no longer names; remove the old ones."""
+        versions = self._written.get((self.root, ns, table), {})
+        for folder, since in list(versions.items()):
+            if folder.rsplit("/", 1)[1] in definition:
+                versions[folder] = None
+            elif since is None:
+                versions[folder] = since = time.monotonic()
+            if since is not None and time.monotonic() - since >= self.KEEP_SECONDS:
+                path = self._path(folder)
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+                del versions[folder]
 
     def restore(self) -> None:
         """Bring back the tables and views that earlier sessions stored below the root."""
@@ -108,7 +140,9 @@ class Warehouse:
 
     def _new_folder(self, ns: str, table: str) -> str:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-        return f"{self.root}/{ns}.db/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.root}/{ns}.db/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        self._written.setdefault((self.root, ns, table), {})[folder] = None
+        return folder
 
     def save(self, df: DataFrame, ns: str, table: str,
              partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:

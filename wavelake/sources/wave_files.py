@@ -12,13 +12,15 @@ execution broadcasts when (and only when) it is small.
 from __future__ import annotations
 
 import operator
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavelake.functions import is_integer_token, parse_integer, unquote
+from wavelake.session import shared_dir
 from wavelake.surveys import MH_ANSWERS, SA_ANSWERS, sa_spellings
 
 
@@ -170,24 +172,27 @@ def header_drift(lines: DataFrame, layout: WaveLayout) -> DataFrame:
     return known.unionByName(unknown)
 
 
-def read_csv_lines(spark, root: str, pattern: str = "*/*/*.csv") -> DataFrame:
+def read_csv_lines(spark: SparkSession, root: str, pattern: str = "*/*/*.csv") -> DataFrame:
     """Delivered CSV files below ``root`` as (file_name, line_no, line) rows.
 
     ``file_name`` is the path below ``root`` (``survey/year/file.csv``), so
     the lines feed :func:`parse_lines` exactly like the stored line table.
 
-    Files are read as ordinary splittable text, so a large file is spread
-    over many tasks. Line numbers are rebuilt from the splits: each split
-    (file, byte offset) is counted in a small aggregate, a running total over
-    a file's splits gives the number of lines before each split, and a line's
-    place inside its split comes from the split's first row id. Lines end at
-    ``\n`` only, so a carriage return before it stays on the line.
+    Each file is read once, as ordinary splittable text, so a large file is
+    spread over many tasks. That pass stores the lines in the shared folder
+    with their split (file, byte offset) and a row id that grows within it. The
+    splits are then counted from the stored columns; the lines before a split
+    and a line's distance from the split's first row give its number. Lines end
+    at ``\n`` only, so a carriage return before it stays on the line.
     """
     base = root.rstrip("/")
     rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+)$", 1)
-    lines = spark.read.text(f"{base}/{pattern}", lineSep="\n").select(
+    read = spark.read.text(f"{base}/{pattern}", lineSep="\n").select(
         rel.alias("file_name"), F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+    folder = f"{shared_dir(spark)}/csv-lines/{uuid.uuid4().hex}"
+    read.write.parquet(folder)
+    lines = spark.read.schema(read.schema).parquet(folder)
     splits = lines.groupBy("file_name", "_split").agg(
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines"))
     before = F.sum("_lines").over(
