@@ -264,3 +264,41 @@ def test_compact_windows_are_the_subtrees():
 
 def test_fingerprints_of_no_texts():
     assert len(simhash.fingerprints(pa.array([], pa.string()))) == 0
+
+
+def test_exploded_rows_are_told_apart(spark, tmp_path):
+    """Paragraphs of one document are rows of their own: only copies go."""
+    spark.createDataFrame([(1, ["one", "two", "two"]), (2, ["three", "four", "one"])], "doc_id long, parts array<string>").coalesce(1) \
+        .write.parquet(str(tmp_path / "parts"))
+    parts = spark.read.parquet(str(tmp_path / "parts")).select("doc_id", F.explode("parts").alias("text"))
+    for drop in (exact_dedup.drop_exact_copies, simhash.drop_near_copies):
+        assert sorted(r.text for r in drop(parts).collect()) == ["four", "one", "three", "two"]
+
+
+def test_unclosed_tags_take_linear_time(spark):
+    html = ["<" * 500_000, "<!--" * 200_000, "<script " * 100_000, "<p>a</p><script>b</script>c <d", "<html" * 100_000]
+    pages = spark.createDataFrame([(n, None, h) for n, h in enumerate(html)], "page_id long, url string, html string")
+    text = [r.text for r in pages.orderBy("page_id").select(language_id.visible_text(F.col("html")).alias("text")).collect()]
+    assert text[0] == html[0] and text[1].strip() == text[2].strip() == "" and text[3] == " a  c <d"
+    model = language_id.TextModel(["the cat", "le chat"], ["en", "fr"])
+    assert language_id.identify_languages(pages, model).count() == len(html)
+    assert {r.lang for r in language_id.identify_languages(pages, language_id.TextModel([], [])).collect()} == {None}
+
+
+def test_rare_languages_are_learnt(spark):
+    docs = spark.createDataFrame([("the same", "en")] * 3000 + [(f"word {n}", "en") for n in range(3000)] + [("selten", "de")], "text string, lang string")
+    assert language_id.fit_text_model(docs, rows=100).languages == ["de", "en"]
+
+
+def test_many_special_tokens():
+    path = word_bpe.vocabulary_path()
+    text = "A<|endoftext|>" * 3000 + "b"
+    (ids, _), = word_bpe.WordBpe(open(path, encoding="utf-8").read()).encode([text])
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_columns_of_the_user_stay(spark):
+    rows = [(1, " ".join(WORDS[:40]), "mine", "yours"), (2, "clean text", "mine", "yours")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string, items string")
+    benchmark = spark.createDataFrame([("q", " ".join(WORDS[5:25]))], "item_id string, text string")
+    assert [tuple(r) for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [rows[1]]

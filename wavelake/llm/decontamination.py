@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelake.llm.rows import bounded_batches
-from wavelake.llm.words import LOWER, Hasher, runs, text_bytes
+from wavelake.llm.words import LOWER, Hasher, runs, text_bytes, text_slices
 from wavelake.sources.tables import read_table
 
 WINDOW = 13
@@ -160,9 +160,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text",
 
         def look_up(batches: Iterator[pa.RecordBatch], shared=shared, returned=returned) -> Iterator[pa.RecordBatch]:
             hasher = Hasher()
-            for batch in batches:
+            for part in (part for batch in batches for part in text_slices(batch)):
                 yield pa.RecordBatch.from_arrays(
-                    [*map(batch.column, returned), *_search_block(shared.value, hasher, batch)],
+                    [*map(part.column, returned), *_search_block(shared.value, hasher, part)],
                     names=[*returned, *names])
 
         found = found.mapInArrow(look_up, found.select(*returned, *names).schema)
@@ -195,5 +195,6 @@ def check_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """docs without those that hold benchmark text."""
-    return benchmark_matches(docs, benchmark).where("not contaminated").select(*[f"`{c}`" for c in docs.columns])
+    """docs without those that hold benchmark text; all their columns stay as they are."""
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col("text"))
+    return benchmark_matches(whole, benchmark, columns=["document"]).where("not contaminated").select("document.*")

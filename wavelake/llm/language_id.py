@@ -42,6 +42,9 @@ def _slices(column: pa.Array, rows: int = 200) -> Iterator[pa.Array]:
     return (column.slice(at, rows) for at in range(0, max(len(column), 1), rows))
 
 
+UNKNOWN = {"lang": "string", "probability": "double", "text_lang": "string", "declared": "string", "host": "string"}
+
+
 class TextModel:
     """Log-probability of byte triples in each language."""
 
@@ -63,15 +66,23 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, rows: int = TRAINING_TEXTS) -> TextModel:
-    """A text model from at most ``rows`` documents with a known language, those with the smallest hashes of their text."""
+    """A text model from about ``rows`` distinct texts with a known language, spread evenly over the languages.
+
+    The texts of each language with the smallest hashes are taken, and all texts of a rare one.
+    """
     known = docs.where("lang is not null and text is not null").select("text", "lang")
-    sample = known.orderBy(F.xxhash64("text"), "text", "lang").limit(rows).collect()
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not counts:
+        return TextModel([], [])
+    share = F.create_map(*[F.lit(part) for lang, count in counts.items() for part in (lang, min(rows / len(counts) / count, 1.0))])
+    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    sample = chosen.distinct().orderBy("lang", "text").collect()
     return TextModel([r.text for r in sample], [r.lang for r in sample])
 
 
 def visible_text(html: Column) -> Column:
-    """A page's text without scripts, styles, comments and tags."""
-    return F.regexp_replace(html, r"(?is)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->|<[^>]*>", " ")
+    """A page's text without scripts, styles, comments and tags. A tag that isn't closed is text."""
+    return F.regexp_replace(html, r"(?is)<script\b.*?(?:</script>|\z)|<style\b.*?(?:</style>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>", " ")
 
 
 def _smoothed(rows: DataFrame, key: str, languages: range) -> DataFrame:
@@ -89,7 +100,7 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     """
     spark, languages = pages.sparkSession, range(len(model.languages))
     if not languages:
-        raise ValueError("the text model knows no language")
+        return pages.select("page_id", *[F.lit(None).cast(kind).alias(name) for name, kind in UNKNOWN.items()])
     bounded_batches(spark)
     shared = spark.sparkContext.broadcast(model)
     parts = with_address_parts(pages.select("page_id", "url", "html"))
@@ -97,7 +108,7 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     parts = parts.select(
         "page_id", "host", F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), ".").alias("domain"),
         F.element_at(labels, -1).alias("suffix"),
-        F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]+)", 1)).alias("declared"),
+        F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html[^<>]*\slang\s*=\s*[\"']?([a-z]+)", 1)).alias("declared"),
         visible_text(F.col("html")).alias("text"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

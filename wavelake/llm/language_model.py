@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wavelake.llm.elias_fano import EliasFano, mapped
 from wavelake.llm.rows import bounded_batches, stored, text_of
-from wavelake.llm.words import LOWER, Hasher, runs, text_bytes
+from wavelake.llm.words import LOWER, Hasher, runs, text_bytes, text_slices
 from wavelake.sources.tables import read_table
 
 U = np.uint64
@@ -55,14 +55,6 @@ def word_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray, hasher: Hash
     return keys & ~U(1)
 
 
-def slices(batch: pa.RecordBatch, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows whose texts take about ``size`` bytes, or one longer text."""
-    _, bounds = text_bytes(batch["text"])
-    edges = np.searchsorted(bounds, np.arange(0, bounds[-1] + size, size))
-    edges = np.unique(np.concatenate([[0], edges, [batch.num_rows]]))
-    return (batch.slice(a, b - a) for a, b in zip(edges.tolist(), edges[1:].tolist()) if a < batch.num_rows)
-
-
 def _survey(docs: DataFrame) -> tuple[int, int, dict[int, float]]:
     """Tokens to learn, all tokens, and the share of each frequent word (from a sample, as it only spreads work)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +97,7 @@ def _asks(shards: int, spread: dict[int, int]):
         hasher, pack = Hasher(), zstandard.ZstdCompressor(1).compress
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in slices(batch):
+            for part in text_slices(batch, BLOCK_BYTES):
                 data, bounds = text_bytes(part["text"])
                 start, end, doc = runs(~_SPACE[data], bounds)
                 sizes = np.bincount(doc, minlength=part.num_rows) + 1

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelake.llm.rows import bounded_batches, extended
-from wavelake.llm.words import LOWER, Hasher, runs, text_bytes
+from wavelake.llm.words import LOWER, Hasher, runs, text_bytes, text_slices
 from wavelake.sources.tables import read_table
 
-WORD_BUCKETS, RANK = 1024, 4
+WORD_BUCKETS, RANK, ROWS_AT_ONCE = 1024, 4, 1000
 TRAINING_ROWS = 6000
 """Most labelled documents that a model is fitted on."""
 
@@ -122,7 +122,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            for part in _slices(batch):
+            for part in text_slices(batch, rows=ROWS_AT_ONCE):
                 x = features(part["text"], _numbers(part["n_chars"]), hasher)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].cast(pa.int64()), part["quality"].cast(pa.int32()),
@@ -137,10 +137,6 @@ def _numbers(column: pa.Array) -> np.ndarray:
     return column.cast(pa.float64()).to_numpy(zero_copy_only=False).astype(np.float64)
 
 
-def _slices(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
-
-
 def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     """docs plus score (0 to 1, higher is better) and predicted (1 from 0.5 on).
 
@@ -154,7 +150,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            for part in _slices(batch):
+            for part in text_slices(batch, rows=ROWS_AT_ONCE):
                 found = shared.value.score(features(part["text"], _numbers(part["n_chars"]), hasher))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found), pa.array((found >= 0.5).astype(np.int32))],
                                                  names=[*part.schema.names, "score", "predicted"])

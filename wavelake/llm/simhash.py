@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wavelake.llm.components import components
 from wavelake.llm.rows import FILE, ROW, addressed, bounded_batches, stored
-from wavelake.llm.words import LOWER, runs, text_bytes
+from wavelake.llm.words import LOWER, runs, text_bytes, text_slices
 from wavelake.sources.tables import read_table
 
 SHINGLE_WORDS, MAX_BITS, SEED = 4, 4, 42
@@ -167,8 +167,9 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = fingerprints(batch["text"], shingle).view(np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(codes)], [FILE, ROW, "id", "code"])
+            for part in text_slices(batch):
+                codes = fingerprints(part["text"], shingle).view(np.int64)
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(codes)], [FILE, ROW, "id", "code"])
 
     rows = stored(docs.mapInArrow(hashed, f"{FILE} long, {ROW} long, id long, code long"), "fingerprints")
     first = F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", FILE, ROW)).alias("first")

@@ -52,6 +52,7 @@ class WordBpe:
         self.names = {i: name for name, i in self.ids.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names |= {i: name for name, i in self.special.items()}
+        self.any_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.split = regex.compile(before[0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         self.symbols = dict(enumerate(byte_symbols()))
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
@@ -207,12 +208,14 @@ class WordBpe:
             self.ids_of[chunk] = b"".join(map(self.ids_of.__getitem__, parts))
             self.name_of[chunk] = " ".join(map(self.name_of.__getitem__, parts))
 
+    def forget(self) -> None:
+        """Drop all remembered words, so that an idle worker holds little memory."""
+        self.ids_of, self.name_of, self.fits = {}, {}, {}
+
     def chunks(self, text: str) -> list[str]:
         """Space-free parts of a text after normalisation; special tokens stand for themselves."""
-        for token in self.special:
-            if token in text:
-                before, _, after = text.partition(token)
-                return [*self.chunks(before), token, *self.chunks(after)]
+        if self.any_special and self.any_special.search(text):
+            return [chunk for part in self.any_special.split(text) for chunk in ([part] if part in self.special else self.chunks(part))]
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         text = text.lower()
@@ -234,12 +237,12 @@ class WordBpe:
 
 
 def _groups(texts: list[str]) -> Iterator[list[str]]:
-    """Texts in groups of a few million characters, so that new words are tested together."""
+    """Texts in groups of about a million characters, so that new words are tested together."""
     group, size = [], 0
     for text in texts:
         group.append(text)
         size += len(text)
-        if size > 4_000_000:
+        if size > 1_000_000:
             yield group
             group, size = [], 0
     yield group
@@ -265,12 +268,12 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _encoder(rules.value)
         for batch in batches:
-            texts = batch.column(text)
-            found = [*coder.encode([t.as_py() or "" for t in texts])]
+            found = [*coder.encode([t.as_py() or "" for t in batch.column(text)])]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([ids for ids, _ in found], pa.binary()),
                  pa.array([names for _, names in found], pa.string())],
                 names=[*batch.schema.names, "ids", "decoded"])
+        coder.forget()
 
     return docs.mapInArrow(encode, extended(docs, "ids binary, decoded string"))
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
+SLICE_BYTES = 2 << 20
+"""Text turned into arrays at once; these take many times its size."""
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -64,6 +68,16 @@ def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return start, end, np.searchsorted(bounds, start, side="right") - 1
 
 
+def text_slices(batch: pa.RecordBatch, size: int = SLICE_BYTES, rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows whose texts take up to ``size`` bytes; a longer text comes alone."""
+    bounds, first = text_bytes(batch["text"])[1], 0
+    while first < batch.num_rows:
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1)
+        last = min(last, first + rows) if rows else last
+        yield batch.slice(first, last - first)
+        first = last
+
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 """A-Z to lower case; other bytes stay."""
