@@ -21,7 +21,8 @@ from wavelake.sources.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out()))
-    return score_quality(docs, model).where("predicted = 1").select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text", "n_chars")
+    return score_quality(whole, model).where("predicted = 1").select("document.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
