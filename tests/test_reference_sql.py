@@ -11,8 +11,8 @@ from functools import partial
 import pytest
 
 from conftest import assert_same_rows, duck
-from wavelake.plans import checks, cross_survey, daily, deliveries, entities, jobs, loading
-from wavelake.plans import mh_analysis, profiles, series, upserts, views
+from wavelake.plans import checks, cross_survey, daily, deliveries, drift, entities, jobs, loading
+from wavelake.plans import mh_analysis, panel, profiles, series, upserts, views
 from wavelake.streaming import daily_reports, sa_ingest
 
 TERRITORY = "Halixros Kaka"  # an invented name in the test tables
@@ -99,6 +99,10 @@ CASES = {
     "merge_wave_deliveries": (deliveries.merge_wave_deliveries, deliveries.MERGE_WAVE_DELIVERIES_SQL),
     "build_daily_series": (series.build_daily_series, series.BUILD_DAILY_SERIES_SQL),
     "outbreak_periods": (series.outbreak_periods, series.OUTBREAK_PERIODS_SQL),
+    "fill_missing_answers": (panel.fill_missing_answers, panel.FILL_MISSING_ANSWERS_SQL),
+    "weight_survey_waves": (panel.weight_survey_waves, panel.WEIGHT_SURVEY_WAVES_SQL),
+    "build_sa_history": (panel.build_sa_history, panel.BUILD_SA_HISTORY_SQL),
+    "delivered_answer_drift": (drift.delivered_answer_drift, drift.DELIVERED_ANSWER_DRIFT_SQL),
     "load_mh_wave_files": (loading.load_mh_wave_files, loading.LOAD_MH_WAVE_FILES_SQL),
     "load_sa_wave_files": (loading.load_sa_wave_files, loading.LOAD_SA_WAVE_FILES_SQL),
     "wave_file_rejects": (loading.wave_file_rejects, loading.WAVE_FILE_REJECTS_SQL),
