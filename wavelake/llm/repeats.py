@@ -35,7 +35,9 @@ CROWDED_BYTES = 4_000_000
 COMMON_COPIES = 100_000
 """Copies of one window from which on its owner is sent to all tasks."""
 _LAST = np.iinfo(np.int64).max
-_CODEC, _LEVEL = "zstd", 6
+SAMPLED_BYTES, SAMPLE = 16_384, 4
+"""Crowded grams are counted in one stretch of text out of so many."""
+_CODEC, _TEXT_LEVEL, _ARRAY_LEVEL = "zstd", 4, 3
 
 
 def _least(codes: np.ndarray, span: int) -> np.ndarray:
@@ -85,15 +87,15 @@ def pieces(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH, crowded:
     return start, np.minimum(end, start + RUN_WINDOWS - 1) + length, least[start]
 
 
-def _squeezed(raw: bytes) -> bytes:
-    return pa.Codec(_CODEC, _LEVEL).compress(raw, asbytes=True)
+def _squeezed(raw: bytes, level: int) -> bytes:
+    return pa.Codec(_CODEC, level).compress(raw, asbytes=True)
 
 
 def packed_array(array: np.ndarray) -> bytes:
     """An array as compressed steps from value to value."""
     steps = np.diff(array, prepend=array.dtype.type(0))
     planes = steps.view(np.uint8).reshape(-1, steps.itemsize).T.tobytes()
-    return len(array).to_bytes(8, "little") + _squeezed(planes)
+    return len(array).to_bytes(8, "little") + _squeezed(planes, _ARRAY_LEVEL)
 
 
 def unpacked_array(packed: bytes, kind: type) -> np.ndarray:
@@ -104,24 +106,27 @@ def unpacked_array(packed: bytes, kind: type) -> np.ndarray:
 
 
 def maximal_repeats(text: np.ndarray, start: np.ndarray, end: np.ndarray, open_left: np.ndarray,
-                    least: int = LENGTH) -> Iterator[tuple[int, list[int]]]:
-    """Length and occurrences (numbers of suffixes) of each maximal repeat of at least ``least`` bytes.
+                    least: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array, and a row (length, first, last) for each maximal repeat of at least ``least`` bytes.
 
-    The suffixes are text[start:end]. open_left marks those after which nothing
-    is known on the left: they count as different from any other.
+    The suffixes are text[start:end]; the occurrences of a repeat are the
+    array's suffixes from first up to last, exclusive. open_left marks suffixes
+    with nothing known on their left: they count as different from any other.
     """
     raw = text.tobytes()
     suffixes = [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
     order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
     before = np.where(open_left, -1, text[np.maximum(start, 1) - 1].astype(np.int64))[order].tolist()
+    padded = np.append(text, np.zeros(int((end - start).max()) + 1, np.uint8))
     prefixes: list[int] = []
     for at in range(0, len(order), 20_000):
-        some = [suffixes[number] for number in order[max(at - 1, 0):at + 20_000]]
-        width = max(map(len, some)) + 1
-        table = np.frombuffer(b"".join([s.ljust(width, b"\xff") for s in some]), np.uint8).reshape(-1, width)
-        lengths = np.array([*map(len, some)])
+        some = np.array(order[max(at - 1, 0):at + 20_000])
+        lengths = end[some] - start[some]
+        width = int(lengths.max()) + 1
+        table = padded[start[some][:, None] + np.arange(width)]
         same = np.append(table[1:] == table[:-1], np.zeros((len(some) - 1, 1), bool), axis=1).argmin(axis=1)
         prefixes += np.minimum(same, np.minimum(lengths[1:], lengths[:-1])).tolist()
+    repeats: list[tuple[int, int, int]] = []
     stack: list[list[int]] = []  # common prefix, first place, byte to the left (-1: they differ)
     for place, shared in enumerate([*prefixes, 0], 1):
         first, left = place - 1, before[place - 1]
@@ -129,12 +134,13 @@ def maximal_repeats(text: np.ndarray, start: np.ndarray, end: np.ndarray, open_l
             length, first, inside = stack.pop()
             left = left if left == inside else -1
             if left < 0:
-                yield length, order[first:place]
+                repeats.append((length, first, place))
         if shared >= least:
             if not stack or stack[-1][0] < shared:
                 stack.append([shared, first, left])
             elif stack[-1][2] != left:
                 stack[-1][2] = -1
+    return np.array(order, np.int64), np.array(repeats, np.int64).reshape(-1, 3)
 
 
 def covered(text: np.ndarray, size: np.ndarray, owner: np.ndarray, hasher: Hasher, length: int = LENGTH) -> tuple[
@@ -158,17 +164,26 @@ def covered(text: np.ndarray, size: np.ndarray, owner: np.ndarray, hasher: Hashe
     ranked = np.sort(codes)
     shared = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
     if len(shared):
-        near = np.minimum(np.searchsorted(shared, codes), len(shared) - 1)
-        again = np.flatnonzero(shared[near] == codes)
+        likely = np.zeros(1 << 20, bool)  # by the lowest bits, which rules out most windows before the search
+        likely[shared & np.uint64(len(likely) - 1)] = True
+        again = np.flatnonzero(likely[codes & np.uint64(len(likely) - 1)])
+        near = np.minimum(np.searchsorted(shared, codes[again]), len(shared) - 1)
+        again = again[shared[near] == codes[again]]
         piece, at = piece[again], at[again]
         opens = np.append(True, (at[1:] != at[:-1] + 1) | (piece[1:] != piece[:-1]))
         until = (at[np.append(np.flatnonzero(opens)[1:] - 1, len(at) - 1)] + length)[np.cumsum(opens) - 1]
-        owners = owner[piece]
-        for count, group in maximal_repeats(text, at, until, opens, length):
-            who = np.array(group)
-            who = who[owners[who] > owners[who].min()]
-            if len(who):
-                found.append((piece[who], at[who] - start[piece[who]], at[who] - start[piece[who]] + count))
+        order, repeats = maximal_repeats(text, at, until, opens, length)
+        piece, at = piece[order], at[order]
+        for some in np.array_split(repeats, len(repeats) // 10_000 + 1) if len(repeats) else ():
+            count, first, last = some.T
+            copies = last - first
+            begin = np.cumsum(copies) - copies
+            who = np.arange(copies.sum()) + np.repeat(first - begin, copies)
+            owners = owner[piece[who]]
+            later = owners > np.repeat(np.minimum.reduceat(owners, begin), copies)
+            who, count = who[later], np.repeat(count, copies)[later]
+            offset = at[who] - start[piece[who]]
+            found.append((piece[who], offset, offset + count))
     piece, first, last = map(np.concatenate, zip(*found))
     first, last = first + start[piece], last + start[piece]
     order = np.argsort(first)
@@ -194,11 +209,20 @@ def _batch_pieces(data: np.ndarray, bounds: np.ndarray, length: int, split: np.n
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _sample(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One stretch out of ``SAMPLE`` of the texts, each cut off at its ends."""
+    step = SAMPLED_BYTES * SAMPLE
+    whole = len(data) // step * step
+    chosen = np.concatenate([data[:whole].reshape(-1, step)[:, :SAMPLED_BYTES].ravel(), data[whole:whole + SAMPLED_BYTES]])
+    kept = bounds // step * SAMPLED_BYTES + np.minimum(bounds % step, SAMPLED_BYTES)
+    return chosen, np.union1d(kept, np.arange(0, len(chosen), SAMPLED_BYTES))
+
+
 def crowded_grams(docs: DataFrame, total: int, length: int, most: int, split: np.ndarray) -> np.ndarray:
-    """Sorted hashes of all grams whose pieces hold ``most`` bytes or more, and of some that hold half of that.
+    """Sorted hashes of the grams whose pieces hold about ``most`` bytes or more, judged by a sample of each batch.
 
-    A batch leaves out grams with less than its share of half of ``most``, so
-    all batches together leave out less than that half of any gram.
+    The choice only tells how windows are compared, never which. A batch leaves
+    out grams with less than its share of half of ``most``.
     """
     if total * length < most:
         return np.empty(0, np.uint32)
@@ -207,9 +231,10 @@ def crowded_grams(docs: DataFrame, total: int, length: int, most: int, split: np
         for batch in batches:
             if batch.num_rows:
                 data, bounds = text_bytes(batch["text"])
-                start, end, gram = _batch_pieces(data, bounds, length, split)
+                chosen, kept = _sample(data, bounds)
+                start, end, gram = _batch_pieces(chosen, kept, length, split)
                 grams, place = np.unique(gram, return_inverse=True)
-                size = np.bincount(place, end - start, len(grams)).astype(np.int64)
+                size = (np.bincount(place, end - start, len(grams)) * (len(data) / max(len(chosen), 1))).astype(np.int64)
                 large = size >= most / 2 * len(data) / total
                 yield pa.RecordBatch.from_arrays([pa.array(grams[large].astype(np.int64)), pa.array(size[large])], ["gram", "size"])
 
@@ -273,7 +298,7 @@ def _cut(batch: pa.RecordBatch, shards: int, length: int, split: np.ndarray,
         for a, b in zip(edges[at:at + 64], edges[at + 1:at + 65]):
             part, of = size[a:b], doc[a:b]
             index = np.arange(part.sum()) + np.repeat(start[a:b] - np.cumsum(part) + part, part)
-            rows.append((int(shard[a]), _squeezed(data[index].tobytes()),
+            rows.append((int(shard[a]), _squeezed(data[index], _TEXT_LEVEL),
                          *map(packed_array, (part, start[a:b] - bounds[of], ids[of], file[of], row[of]))))
         yield pa.RecordBatch.from_arrays(
             [pa.array(column, pa.int32() if k == 0 else pa.binary()) for k, column in enumerate(zip(*rows))],
