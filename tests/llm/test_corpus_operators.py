@@ -113,9 +113,10 @@ def test_repeated_text(docs, monkeypatch, crowded, common):
     want = []
     for (i, _), (rank, raw) in zip(ROWS, data):
         gone = {q for p in range(len(raw) - 49) if first[raw[p:p + 50]] < rank for q in range(p, p + 50)}
-        want.append((i, len(raw), len(gone), bytes(c for p, c in enumerate(raw) if p not in gone)))
+        runs = sum(q - 1 not in gone for q in gone)
+        want.append((i, len(raw), len(gone), runs, bytes(c for p, c in enumerate(raw) if p not in gone)))
     got = repeats.without_repeats(docs).collect()
-    assert bag((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in got) == bag(want)
+    assert bag((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == bag(want)
 
 
 def test_no_shard_holds_all_copies_of_a_common_passage(spark):

@@ -37,7 +37,7 @@ COMMON_COPIES = 100_000
 _LAST = np.iinfo(np.int64).max
 SAMPLED_BYTES, SAMPLE = 16_384, 4
 """Crowded grams are counted in one stretch of text out of so many."""
-_CODEC, _TEXT_LEVEL, _ARRAY_LEVEL = "zstd", 4, 3
+_CODEC, _TEXT_LEVEL, _ARRAY_LEVEL = "zstd", 6, 3
 
 
 def _least(codes: np.ndarray, span: int) -> np.ndarray:
@@ -91,18 +91,18 @@ def _squeezed(raw: bytes, level: int) -> bytes:
     return pa.Codec(_CODEC, level).compress(raw, asbytes=True)
 
 
-def packed_array(array: np.ndarray) -> bytes:
-    """An array as compressed steps from value to value."""
-    steps = np.diff(array, prepend=array.dtype.type(0))
-    planes = steps.view(np.uint8).reshape(-1, steps.itemsize).T.tobytes()
-    return len(array).to_bytes(8, "little") + _squeezed(planes, _ARRAY_LEVEL)
+def packed_array(array: np.ndarray, rising: bool = True) -> bytes:
+    """An array, compressed; one whose values mostly rise is kept as steps from value to value."""
+    values = np.diff(array, prepend=array.dtype.type(0)) if rising else np.ascontiguousarray(array)
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(array).to_bytes(8, "little") + bytes([rising]) + _squeezed(planes, _ARRAY_LEVEL)
 
 
 def unpacked_array(packed: bytes, kind: type) -> np.ndarray:
     count, size = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
-    planes = pa.decompress(packed[8:], count * size, _CODEC, asbytes=True) if count else b""
-    steps = np.frombuffer(planes, np.uint8).reshape(size, count).T.copy().view(kind).ravel()
-    return np.cumsum(steps, dtype=kind)
+    planes = pa.decompress(packed[9:], count * size, _CODEC, asbytes=True) if count else b""
+    values = np.frombuffer(planes, np.uint8).reshape(size, count).T.copy().view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if packed[8] else values
 
 
 def maximal_repeats(text: np.ndarray, start: np.ndarray, end: np.ndarray, open_left: np.ndarray,
@@ -299,7 +299,8 @@ def _cut(batch: pa.RecordBatch, shards: int, length: int, split: np.ndarray,
             part, of = size[a:b], doc[a:b]
             index = np.arange(part.sum()) + np.repeat(start[a:b] - np.cumsum(part) + part, part)
             rows.append((int(shard[a]), _squeezed(data[index], _TEXT_LEVEL),
-                         *map(packed_array, (part, start[a:b] - bounds[of], ids[of], file[of], row[of]))))
+                         packed_array(part, rising=False), packed_array(start[a:b] - bounds[of], rising=False),
+                         *map(packed_array, (ids[of], file[of], row[of]))))
         yield pa.RecordBatch.from_arrays(
             [pa.array(column, pa.int32() if k == 0 else pa.binary()) for k, column in enumerate(zip(*rows))],
             ["shard", "text", "sizes", "starts", "ids", FILE, ROW])
