@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelake.llm.rows import FILE, ROW, addressed, bounded_batches, stored
-from wavelake.llm.words import Hasher, text_bytes
+from wavelake.llm.words import SLICE_BYTES, Hasher, text_bytes
 from wavelake.sources.tables import read_table
 
 LENGTH, GRAM, LONG_GRAM = 50, 8, 32
@@ -346,28 +346,42 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     docs = addressed(docs)
     spans = repeated_spans(docs, id_column, text, length).groupBy(FILE, ROW).agg(F.collect_list("span").alias("found"))
     kind = docs.schema[id_column].dataType.simpleString()
-    joined = docs.select(FILE, ROW, id_column, F.col(text).alias("text")).join(
-        spans, [FILE, ROW], "left").select(id_column, "text", "found")
 
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_bytes(batch["text"])
-            rows = []
-            for a, b, found in zip(bounds, bounds[1:], batch["found"]):
-                own = data[a:b]
-                if not found.is_valid:
-                    rows.append((len(own), 0, 0, own.tobytes()))
-                    continue
-                span = found.values.to_numpy()
-                edge = np.zeros(len(own) + 1, np.int64)
-                np.add.at(edge, span >> 32, 1)
-                np.add.at(edge, (span >> 32) + (span & 0xFFFFFFFF), -1)
-                gone = np.cumsum(edge)[:-1] > 0
-                runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                rows.append((len(own), int(gone.sum()), runs, own[~gone].tobytes()))
-            counts = [pa.array([r[k] for r in rows], pa.int64()) for k in range(3)]
-            yield pa.RecordBatch.from_arrays([batch[id_column], *counts, pa.array([r[3] for r in rows], pa.binary())],
-                                             [id_column, "n_bytes", "n_removed", "n_spans", "kept"])
+            packed = [_squeezed(data[a:b], _ARRAY_LEVEL) for a, b in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [batch[FILE], batch[ROW], batch[id_column], pa.array(np.diff(bounds)), pa.array(packed, pa.binary())],
+                [FILE, ROW, id_column, "_size", "_packed"])
+
+    # texts travel to their spans compressed one by one, which takes two thirds of the room they take in shuffle blocks
+    packed = docs.select(FILE, ROW, id_column, F.col(text).alias("text")).mapInArrow(
+        pack, f"{FILE} long, {ROW} long, `{id_column}` {kind}, _size long, _packed binary")
+    joined = packed.join(spans, [FILE, ROW], "left").select(id_column, "_size", "_packed", "found")
+
+    def kept(own: np.ndarray, found: pa.ListScalar) -> tuple[int, int, int, bytes]:
+        if not found.is_valid:
+            return len(own), 0, 0, own.tobytes()
+        span = found.values.to_numpy()
+        edge = np.zeros(len(own) + 1, np.int64)
+        np.add.at(edge, span >> 32, 1)
+        np.add.at(edge, (span >> 32) + (span & 0xFFFFFFFF), -1)
+        gone = np.cumsum(edge)[:-1] > 0
+        return len(own), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()), own[~gone].tobytes()
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["_size"].to_numpy()
+            part = np.cumsum(sizes) // SLICE_BYTES  # a few megabytes of unpacked text at a time
+            edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
+            for a, b in zip(edges, edges[1:]):
+                some = batch.slice(a, b - a)
+                rows = [kept(np.frombuffer(pa.decompress(packed.as_buffer(), size, _CODEC), np.uint8), found)
+                        for packed, size, found in zip(some["_packed"], sizes[a:b].tolist(), some["found"])]
+                counts = [pa.array([r[k] for r in rows], pa.int64()) for k in range(3)]
+                yield pa.RecordBatch.from_arrays([some[id_column], *counts, pa.array([r[3] for r in rows], pa.binary())],
+                                                 [id_column, "n_bytes", "n_removed", "n_spans", "kept"])
 
     return joined.mapInArrow(remove, f"`{id_column}` {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
