@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,25 +54,47 @@ def build_facility_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.save(facility_panel(mh_responses(spark, data_dir), sa), NAMESPACE, "panel")
 
 
+PAIR_COUNTS = ("answered", "offering_a", "offering_b", "offering_both")
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Counts of all pairs of services by wave, for the facilities of one task.
+
+    With a row per facility and a column per service, the product of the
+    answers' transpose and the answers holds the counts of all pairs.
+    """
+    totals: dict[int | None, np.ndarray] = {}
+    for batch in batches:
+        answers = np.column_stack([batch[s].fill_null(-1).to_numpy() for s in names])
+        waves = batch["wave_year"].dictionary_encode(null_encoding="encode")
+        place = waves.indices.to_numpy()
+        for number, wave in enumerate(waves.dictionary.to_pylist()):
+            offers = (answers[place == number] == 1).astype(float)
+            answered = offers + (answers[place == number] == 0)
+            counts = np.stack([answered.T @ answered, offers.T @ answered, answered.T @ offers, offers.T @ offers])
+            totals[wave] = totals.get(wave, 0) + counts.astype(np.int64)
+    first, second = np.triu_indices(len(names), 1)
+    for wave, counts in totals.items():
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([wave] * len(first), pa.int32()), *(pa.array([names[k] for k in of]) for of in (first, second)),
+             *map(pa.array, counts[:, first, second])], ["wave_year", "service_a", "service_b", *PAIR_COUNTS])
+
+
 def service_pairs(facilities: DataFrame, survey: str, services: tuple[str, ...]) -> DataFrame:
     """Per wave and pair of services: facilities answering both, offering each, and offering both.
 
-    A facility becomes one row per service, counted against all other services
-    at once, so the shuffle carries one row of counts per wave and service.
+    Every task counts its own facilities, so the shuffle carries one row per
+    task, wave and pair.
     """
     names = sorted(services)
-    one = F.inline(F.array(*[F.struct(F.lit(s).alias("service_a"), F.col(s).cast("int").alias("_a")) for s in names]))
-    rows, a = facilities.select("wave_year", *names, one), F.col("_a")
-    counts = [F.struct(
-        F.lit(s).alias("service_b"), F.count_if(a.isin(0, 1) & F.col(s).isin(0, 1)).alias("answered"),
-        F.count_if((a == 1) & F.col(s).isin(0, 1)).alias("offering_a"),
-        F.count_if(a.isin(0, 1) & (F.col(s) == 1)).alias("offering_b"),
-        F.count_if((a == 1) & (F.col(s) == 1)).alias("offering_both")) for s in names]
-    pairs = rows.groupBy("wave_year", "service_a").agg(F.array(*counts).alias("_pairs"))
+    answers = facilities.select(F.col("wave_year").cast("int"), *[F.col(s).cast("long") for s in names])
+    pairs = answers.mapInArrow(
+        lambda batches: _count_pairs(batches, names),
+        "wave_year int, service_a string, service_b string, " + ", ".join(f"{c} long" for c in PAIR_COUNTS),
+    ).groupBy("wave_year", "service_a", "service_b").agg(*[F.sum(c).alias(c) for c in PAIR_COUNTS])
     offering = F.col("offering_a") * F.col("offering_b")
-    return pairs.select(F.lit(survey).alias("survey"), "wave_year", "service_a", F.inline("_pairs")) \
-        .where("service_a < service_b").select(
-        "survey", "wave_year", "service_a", "service_b", "answered", "offering_a", "offering_b", "offering_both",
+    return pairs.select(
+        F.lit(survey).alias("survey"), "*",
         F.when(offering > 0, F.col("offering_both") * F.col("answered") / offering).alias("lift"))
 
 
