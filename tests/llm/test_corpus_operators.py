@@ -188,6 +188,24 @@ def test_personal_data(spark):
     assert all(set(r.base.split(",")) <= set(r.spans.split(",")) for r in found.values())
 
 
+def test_loose_spellings_of_personal_data_are_learnt(spark, sf001):
+    """The field finds at least nine of ten invented addresses and numbers that the patterns miss."""
+    field = personal_data.fit_field(spark.read.parquet(f"{sf001}/documents.parquet"))
+    # made up for the test
+    loose = [(0, f"{user}{sign}{host}") for user in ("jane", "bob.lee", "mary_k7") for sign in (" @ ", "@ ", "(at)", " [at] ")
+             for host in ("example.org", "mail.example.com")]
+    loose += [(0, "jane@example[.]org"), (0, "bob.lee@mail[.]example[.]com"), (1, "10[.]2[.]33[.]140"), (1, "10 . 2 . 33 . 140"),
+              (2, "4111.1111.1111.1111"), (2, "4111/1111/1111/1111"), (3, "(212) 555-0100"), (3, "212-555-0100"), (3, "212.555.0100")]
+    found = 0
+    for kind, value in loose:
+        text = f"Please use {value} today"
+        assert personal_data.pattern_spans(text) == []
+        found += field.find(text, []) == [(kind, 11, 11 + len(value))]
+    assert found >= 0.9 * len(loose)
+    for text in ("It costs 5 @ 10 dollars each", "version 2.0.1 of 2024-01-05", "on 12/05/2021 at 10:30", "look (at) this page"):
+        assert field.find(text, []) == []
+
+
 def test_word_bpe_matches_the_tokenizer():
     path = word_bpe.vocabulary_path()
     with open(path, encoding="utf-8") as file:

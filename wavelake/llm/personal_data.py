@@ -5,7 +5,8 @@ telephone numbers. The field scores whole candidate spans by features of the
 span and its surroundings, and a dynamic program over spans of bounded length
 chooses boundaries and kinds together. It is trained on pattern matches and on
 looser spellings made from them, and adds what it finds between the patterns'
-own spans, such as telephone numbers without a country code.
+own spans, such as telephone numbers without a country code, addresses written
+"name @ example.org" and numbers parted by other signs.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from wavelake.llm.rows import bounded_batches, extended
 from wavelake.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-TRAINING_TEXTS, MAX_TOKENS, CERTAIN = 1500, 14, 0.9
+TRAINING_TEXTS, MAX_TOKENS, CERTAIN = 1500, 14, 0.7
 """Most texts to train on; tokens of a candidate span; probability from which a span is added."""
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -31,8 +32,10 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+){3,}")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_TRIGGER = re.compile(r"[0-9@]")
+_TRIGGER = re.compile(r"[0-9@]|[(\[]at[)\]]")
 _TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^\sA-Za-z0-9]")
+_WORD = re.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]*")
+_GOES_ON = re.compile(r"[._%+@-][A-Za-z0-9]")
 Span = tuple[int, int, int]
 
 
@@ -75,7 +78,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def islands(text: str, reach: int = 3) -> Iterator[list[tuple[int, int]]]:
-    """Token positions around digits and @; only there can a span have a score."""
+    """Token positions around digits and @, up to the next space; only there can a span have a score."""
     tokens: list[tuple[int, int]] = []
     end = 0
     for trigger in _TRIGGER.finditer(text):
@@ -87,7 +90,10 @@ def islands(text: str, reach: int = 3) -> Iterator[list[tuple[int, int]]]:
         if tokens and near[max(0, own - reach)][0] > tokens[-1][1] + 3:
             yield tokens
             tokens = []
-        for i in range(max(0, own - reach), min(own + reach + 1, len(near))):
+        last = min(own + 2 * reach, len(near))
+        while 0 < last < len(near) and near[last][0] == near[last - 1][1]:
+            last += 1
+        for i in range(max(0, own - reach), last):
             if near[i][0] >= end:
                 tokens.append(near[i])
         end = tokens[-1][1] if tokens else trigger.end()
@@ -101,8 +107,10 @@ def span_features(text: str, start: int, end: int) -> list[str]:
     digits = _digits(span)
     shape = re.sub(r"[A-Za-z]+", "a", re.sub(r"[0-9]", "9", span))
     groups = re.sub(r"9+", lambda m: str(min(len(m[0]), 9)), shape)
-    before, after = text[start - 1:start], text[end:end + 1]
-    return ["any", "groups " + groups[:24], "shape " + re.sub("9+", "9", shape)[:24], f"digits {min(len(digits), 20)}",
+    before, after = text[max(start - 1, 0):start], text[end:end + 1]
+    words = _WORD.sub(lambda m: m[0] if m[0] == "at" else "w", span.replace("[.]", "."))
+    goes_on = bool(_GOES_ON.match(text, end)), bool(_GOES_ON.match(text[max(start - 2, 0):start][::-1]))
+    return ["any", f"words {words[:24]}", f"goes on {goes_on}", "groups " + groups[:24], "shape " + re.sub("9+", "9", shape)[:24], f"digits {min(len(digits), 20)}",
             f"letters {'a' in shape}", f"at {span.count('@')} dots {min(span.count('.'), 4)}",
             f"luhn {len(digits) > 12 and luhn(digits)}", f"before {before.isalnum()} {before in '+@.-_=/'}",
             f"after {after.isalnum()} {after in '@-_=/'}"]
@@ -146,14 +154,15 @@ class SegmentField:
         edge = np.array([ahead[i] + behind[j] for i, j, _ in spans])
         return np.exp(score + edge[:, None] - ahead[count]) if len(spans) else score
 
-    def fit(self, examples: list[tuple[str, list[Span]]], epochs: int = 4, rate: float = 0.3) -> SegmentField:
-        """Gradient ascent on the likelihood of the given spans."""
+    def fit(self, examples: list[tuple[str, list[Span]]], steps: int = 15_000, rate: float = 0.3) -> SegmentField:
+        """Gradient ascent on the likelihood of the given spans; few examples are seen more often."""
         cases = []
         for text, gold in examples:
             for tokens in islands(text):
                 spans = self.candidates(text, tokens)
                 where = {(tokens[i][0], tokens[j - 1][1]): n for n, (i, j, _) in enumerate(spans)}
                 cases.append((len(tokens), spans, [(where[a, b], kind) for kind, a, b in gold if (a, b) in where]))
+        epochs = min(max(steps // max(len(cases), 1), 4), 20)
         for epoch in range(epochs):
             for count, spans, gold in cases:
                 slope = -self.marginals(count, spans)
@@ -162,7 +171,7 @@ class SegmentField:
                 for number, kind in zip(*np.nonzero(np.abs(slope) > 1e-3)):
                     for feature in spans[number][2]:
                         key = (int(kind), feature)
-                        self.weight[key] = self.weight.get(key, 0.0) + rate / (1 + epoch) * slope[number, kind]
+                        self.weight[key] = self.weight.get(key, 0.0) + rate / (1 + 4 * epoch / epochs) * slope[number, kind]
         return self
 
     def find(self, text: str, taken: list[Span]) -> list[Span]:
@@ -183,27 +192,49 @@ class SegmentField:
         return found
 
 
+def looser_spellings(kind: int, value: str) -> list[str]:
+    """Ways in which people write a match of a pattern so that the pattern misses it."""
+    digits = _digits(value)
+    if kind == 0:
+        name, _, host = re.sub("[^A-Za-z0-9]?[0-9]+", "", value).partition("@")
+        short, number = ".".join(host.split(".")[-2:]), digits[:2]
+        others = [f"{name}@{short}", f"{name}.{name[::-1]}@{host}", f"{name[:4]}_{name[-1:]}{number}@{short}", f"{name}{number}@{host}"]
+        parts = [address.partition("@") for address in [value, *(others[len(name) % 2::2] if name and "." in short else [])]]
+        return [user + sign + host for user, _, host in parts for sign in (" @ ", "@ ", "(at)", " [at] ")] + [
+            f"{user}@{host.replace('.', '[.]')}" for user, _, host in parts]
+    if kind == 1:
+        return [value.replace(".", "[.]"), value.replace(".", " . ")]
+    if kind == 2:
+        return [sign.join(re.findall(".{1,4}", digits)) for sign in (".", "/", " - ")]
+    local = value.partition(" ")[2]
+    return [spelling for spelling in (local, "-".join(re.findall("[0-9]+", local)), ".".join(re.findall("[0-9]+", local)))
+            if len(_digits(spelling)) >= 7]
+
+
 def training_examples(texts: list[str]) -> list[tuple[str, list[Span]]]:
     """Texts with their pattern matches, and the same matches in looser spellings as further texts."""
     examples = []
     for text in texts:
-        spans = [s for s in pattern_spans(text)]
+        spans = pattern_spans(text)
         examples.append((text, spans))
         for kind, start, end in spans:
-            value, left, right = text[start:end], text[max(0, start - 30):start], text[end:end + 30]
-            if _TRIGGER.search(left + right):
-                continue
-            looser = {0: value.replace("@", " @ "), 2: " ".join(re.findall(".{1,4}", _digits(value))),
-                      3: value.partition(" ")[2]}.get(kind)
-            if looser and len(_digits(looser)) >= 2:
-                examples.append((left + looser + right, [(kind, len(left), len(left) + len(looser))]))
+            left, right = text[max(0, start - 30):start], text[end:end + 30]
+            if not _TRIGGER.search(left + right):
+                examples += [(left + spelling + right, [(kind, len(left), len(left) + len(spelling))])
+                             for spelling in looser_spellings(kind, text[start:end])]
     return examples
 
 
 def fit_field(docs: DataFrame, text: str = "text", texts: int = TRAINING_TEXTS) -> SegmentField:
-    """A field trained on at most ``texts`` texts with digits or @, those of the smallest hashes."""
+    """A field trained on at most ``texts`` distinct passages with digits or @, from about as many documents.
+
+    Documents and passages of the smallest hashes are taken, so copies count once.
+    """
     near = F.regexp_extract_all(F.col(text), F.lit(r"(?s)(.{0,60}[0-9@].{0,90})"), F.lit(1))
-    sample = docs.select(F.col(text)).where(F.col(text).rlike("[0-9@]")).select(F.explode(near).alias("near"))
+    docs = docs.select(text).where(F.col(text).rlike(_TRIGGER.pattern))
+    share = min(texts / max(docs.count(), 1), 1.0)
+    chosen = docs.where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < share * (1 << 30))
+    sample = chosen.select(F.explode(near).alias("near")).distinct()
     rows = sample.orderBy(F.xxhash64("near"), "near").limit(texts).collect()
     return SegmentField().fit(training_examples([row.near for row in rows]))
 
