@@ -303,50 +303,75 @@ def _compare(table: pa.Table, kind: Passages) -> pa.Table:
         ["signature", "number", "file", "row", "root_file", "root_row", "near", "runs"])
 
 
-def _summary(table: pa.Table) -> pa.Table:
-    """Number of linked documents and joined passages of each document, given all rows of whole components."""
-    signature, number, file, row = (table[name].to_numpy() for name in ("signature", "number", "file", "row"))
+def _by_document(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order of the rows by document, where each document begins there, and the document of each row in the table."""
+    file, row = table["file"].to_numpy(), table["row"].to_numpy()
     order = np.lexsort([row, file])
     new = np.append(True, (file[order][1:] != file[order][:-1]) | (row[order][1:] != row[order][:-1]))
     doc = np.empty(len(order), np.int64)
     doc[order] = np.cumsum(new) - 1
-    lead, docs = order[new], int(new.sum())
+    return order, np.flatnonzero(new), doc
 
+
+def _passages_of(table: pa.Table) -> pa.Table:
+    """The joined passages of each document, and a profile: documents with the same kinds of surroundings share it."""
+    order, begin, doc = _by_document(table)
+    kinds = table["signature"].to_numpy().view(np.uint64) * _ODD + table["number"].to_numpy().astype(np.uint64)
+    kinds = (kinds ^ (kinds >> np.uint64(31))) * _ODD
+    profile = np.add.reduceat((kinds ^ (kinds >> np.uint64(29)))[order], begin)
+
+    packed = table["runs"].to_pylist()
+    runs = np.frombuffer(b"".join(packed), np.int32).reshape(-1, 2).astype(np.int64)
+    runs += np.repeat(doc, [len(part) // 8 for part in packed])[:, None] << 32
+    runs = runs[np.argsort(runs[:, 0])]
+    first, last = runs[:, 0], np.maximum.accumulate(runs[:, 1])
+    opens = np.flatnonzero(np.append(True, first[1:] > last[:-1]))
+    first, last = first[opens], last[np.append(opens[1:], len(last)) - 1]
+    offsets = np.searchsorted(first >> 32, np.arange(len(begin) + 1)).astype(np.int32)
+    spans = pa.StructArray.from_arrays([pa.array((part & 0xFFFFFFFF).astype(np.int32)) for part in (first, last)], ["first", "last"])
+    lead = pa.array(order[begin])
+    return pa.table([table["file"].take(lead), table["row"].take(lead), pa.array(profile.view(np.int64)),
+                     pa.ListArray.from_arrays(offsets, spans).cast(_RUNS)], ["file", "row", "profile", "passages"])
+
+
+def _link_counts(table: pa.Table) -> pa.Table:
+    """Number of documents linked to each one with a weight, given whole components.
+
+    A document stands for as many as its weight says. Rows without a weight only
+    tell which kinds of surroundings are near each other.
+    """
+    signature, number = table["signature"].to_numpy(), table["number"].to_numpy()
+    order, begin, doc = _by_document(table)
+    weight = table["weight"].fill_null(0).to_numpy()[order[begin]]
     by = np.lexsort([number, signature])
     fresh = np.append(True, (signature[by][1:] != signature[by][:-1]) | (number[by][1:] != number[by][:-1]))
     kind = np.empty(len(by), np.int64)
     kind[by] = np.cumsum(fresh) - 1
     signatures, numbers = signature[by][fresh], number[by][fresh]
-    begin = np.searchsorted(signatures, signatures)
+    first = np.searchsorted(signatures, signatures)
     until = np.searchsorted(signatures, signatures, side="right")
     beside = {}
     for k, bits in zip(kind.tolist(), table["near"].to_pylist()):
-        if bits is not None and until[k] - begin[k] > 1:
+        if bits is not None and until[k] - first[k] > 1:
             near = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8)))
-            beside[k] = begin[k] + np.searchsorted(numbers[begin[k]:until[k]], near)
-    links, width = np.full(docs, -1), max(UNION_BYTES // len(signatures), 1)
-    starts = np.append(np.flatnonzero(new), len(order))
-    for at in range(0, docs, 8 * width):
-        here = np.flatnonzero((doc >= at) & (doc < at + 8 * width))
-        sets = np.zeros((len(signatures), min(width, -(-(docs - at) // 8))), np.uint8)
-        np.bitwise_or.at(sets, (kind[here], (doc[here] - at) >> 3), np.uint8(1) << ((doc[here] - at) & 7).astype(np.uint8))
+            beside[k] = first[k] + np.searchsorted(numbers[first[k]:until[k]], near)
+    counted, ends = np.flatnonzero(weight), np.append(begin, len(order))
+    place = np.cumsum(weight > 0) - 1
+    links, width = np.full(len(counted), -1), max(UNION_BYTES // len(signatures), 1)
+    for at in range(0, len(counted), 8 * width):
+        here = np.flatnonzero((weight[doc] > 0) & (place[doc] >= at) & (place[doc] < at + 8 * width))
+        weights = weight[counted[at:at + 8 * width]]
+        sets = np.zeros((len(signatures), -(-len(weights) // 8)), np.uint8)
+        bit = place[doc[here]] - at
+        np.bitwise_or.at(sets, (kind[here], bit >> 3), np.uint8(1) << (bit & 7).astype(np.uint8))
         union = sets.copy()
         for k, near in beside.items():
             union[k] = np.bitwise_or.reduce(sets[near], axis=0)
-        for k, (a, b) in enumerate(zip(starts, starts[1:])):
-            links[k] += int(np.bitwise_count(np.bitwise_or.reduce(union[kind[order[a:b]]], axis=0)).sum())
-
-    packed = table["runs"].to_pylist()
-    runs = np.frombuffer(b"".join(packed), np.int32).reshape(-1, 2).astype(np.int64)
-    runs += np.repeat(doc, [len(part) // 8 for part in packed])[:, None] << 32
-    runs = runs[np.argsort(runs[:, 0])]
-    first, last = runs[:, 0], np.maximum.accumulate(runs[:, 1])
-    opens = np.flatnonzero(np.append(True, first[1:] > last[:-1]))
-    first, last = first[opens], last[np.append(opens[1:], len(last)) - 1]
-    offsets = np.searchsorted(first >> 32, np.arange(docs + 1)).astype(np.int32)
-    spans = pa.StructArray.from_arrays([pa.array((part & 0xFFFFFFFF).astype(np.int32)) for part in (first, last)], ["first", "last"])
-    return pa.table([pa.array(file[lead]), pa.array(row[lead]), pa.array(links), pa.ListArray.from_arrays(offsets, spans).cast(_RUNS)],
-                    ["file", "row", "n_links", "passages"])
+        for k, own in enumerate(counted.tolist()):
+            found = np.bitwise_or.reduce(union[kind[order[ends[own]:ends[own + 1]]]], axis=0)
+            links[k] += int(weights[np.unpackbits(found, count=len(weights), bitorder="little").astype(bool)].sum())
+    lead = pa.array(order[begin[counted]])
+    return pa.table([table["file"].take(lead), table["row"].take(lead), pa.array(links)], ["file", "row", "n_links"])
 
 
 def near_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text", words: int = PASSAGE_WORDS,
@@ -388,15 +413,22 @@ def near_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
 
     node, root = F.struct("file", "row"), F.struct(F.col("root_file").alias("file"), F.col("root_row").alias("row"))
     classes = components(links.select(node.alias("a"), root.alias("b"))).toDF("node", "root")
-    nodes = links.select("file", "row").distinct().join(
-        classes.select("node.file", "node.row", "root"), ["file", "row"], "left").withColumn("root", F.coalesce("root", node))
-    nodes = stored(nodes, "passage-classes")
-    summary = links.join(nodes, ["file", "row"]).groupBy(F.pmod(F.xxhash64("root"), F.lit(parts)).alias("part")).applyInArrow(
-        lambda table: _summary(table), "file long, row long, n_links long, passages array<struct<first:int,last:int>>")
+    found = links.groupBy(F.pmod(F.xxhash64("file", "row"), F.lit(parts)).alias("part")).applyInArrow(
+        _passages_of, "file long, row long, profile long, passages array<struct<first:int,last:int>>")
+    found = stored(found.join(classes.select("node.file", "node.row", "root"), ["file", "row"], "left")
+                   .withColumn("root", F.coalesce("root", node)), "passage-classes")
     ids = docs.select("file", "row", "id")
-    members = nodes.join(ids, ["file", "row"])
-    smallest = members.groupBy("root").agg(F.min("id").alias("class_id"))
-    members = members.join(smallest, "root").select("file", "row", "class_id").join(summary, ["file", "row"])
+    members = found.join(ids, ["file", "row"])
+    alike = members.groupBy("root", "profile").agg(
+        F.min(node).alias("lead"), F.count(F.lit(1)).alias("weight"), F.min("id").alias("least"))
+    alike = stored(alike, "passage-profiles")
+    chosen = links.select("signature", "number", "file", "row", "near").join(found.select("file", "row", "root"), ["file", "row"]).join(
+        alike.select("lead.file", "lead.row", "weight"), ["file", "row"], "left").where("weight is not null or near is not null")
+    counts = chosen.groupBy(F.pmod(F.xxhash64("root"), F.lit(parts)).alias("part")).applyInArrow(
+        _link_counts, "file long, row long, n_links long")
+    smallest = alike.groupBy("root").agg(F.min("least").alias("class_id"))
+    alike = alike.select("root", "profile", "lead.file", "lead.row").join(counts, ["file", "row"]).join(smallest, "root")
+    members = found.join(alike.select("root", "profile", "n_links", "class_id"), ["root", "profile"]).drop("root", "profile")
     return ids.join(members, ["file", "row"], "left").select(
         F.col("id").alias(id_column), F.coalesce("class_id", "id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce(F.size("passages"), F.lit(0)).alias("n_passages"),
