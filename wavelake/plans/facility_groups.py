@@ -18,9 +18,10 @@ STARTS = 4
 
 def _clustered(profiles: DataFrame, services: list[str], groups: int) -> DataFrame:
     flags = [F.array_contains("services_offered", s).cast("double").alias(s) for s in services]
-    # one ordered partition: starting centres are drawn in row order, so a rerun draws the same
+    # one ordered partition: starting centres are drawn in row order, so a rerun draws the same;
+    # a shuffle brings the profiles there, so that they are still counted in many tasks
     points = VectorAssembler(inputCols=services, outputCol="_point").transform(
-        profiles.select("*", *flags).coalesce(1).sortWithinPartitions("services_offered")).cache()
+        profiles.select("*", *flags).repartition(1).sortWithinPartitions("services_offered")).cache()
     try:
         fits = [KMeans(k=groups, seed=seed, maxIter=200, tol=0.0, featuresCol="_point", predictionCol="_cluster",
                        weightCol="facilities").fit(points) for seed in range(STARTS)]
