@@ -22,10 +22,10 @@ def fill_from_neighbours(df: DataFrame, group: Sequence[str], order: str, column
     """
     keys = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in group]
     rows = df.withColumns({"_group": F.to_json(F.array(*keys)), "_block": F.floor(F.col(order) / block)})
-    known = [F.when(F.col(c).isNotNull(), F.struct(order, F.col(c).alias("value"))) for c in columns]
+    known = [F.when(F.col(c).isNotNull(), F.col(order)) for c in columns]
     blocks = rows.groupBy("_group", "_block").agg(
-        *[F.max(pair).alias(f"_last_{c}") for c, pair in zip(columns, known)],
-        *[F.min(pair).alias(f"_first_{c}") for c, pair in zip(columns, known)])
+        *[F.max_by(c, place).alias(f"_last_{c}") for c, place in zip(columns, known)],
+        *[F.min_by(c, place).alias(f"_first_{c}") for c, place in zip(columns, known)])
 
     def nearest(by: Window, names: Sequence[str]) -> list:
         earlier = by.rowsBetween(Window.unboundedPreceding, -1)
@@ -34,8 +34,8 @@ def fill_from_neighbours(df: DataFrame, group: Sequence[str], order: str, column
     across = Window.partitionBy("_group")
     below = nearest(across.orderBy("_block"), [f"_last_{c}" for c in columns])
     above = nearest(across.orderBy(F.desc("_block")), [f"_first_{c}" for c in columns])
-    blocks = blocks.select("_group", "_block", *[value["value"].alias(f"_below_{c}") for c, value in zip(columns, below)],
-                           *[value["value"].alias(f"_above_{c}") for c, value in zip(columns, above)])
+    blocks = blocks.select("_group", "_block", *[value.alias(f"_below_{c}") for c, value in zip(columns, below)],
+                           *[value.alias(f"_above_{c}") for c, value in zip(columns, above)])
     within = Window.partitionBy("_group", "_block")
     near = {f"_near_{c}": value for c, value in zip(columns, nearest(within.orderBy(order), columns))}
     next_up = {f"_next_{c}": value for c, value in zip(columns, nearest(within.orderBy(F.desc(order)), columns))}

@@ -23,16 +23,29 @@ from wavelake.surveys import MH_OWNERSHIP_LABELS, SA_OWNERSHIP_LABELS, SA_SOURCE
 NAMESPACE = "facilities"
 
 
-def _panel_rows(rows: DataFrame, survey: str, source_id: str, state, labels: dict[int, str],
-                services: tuple[str, ...]) -> DataFrame:
-    names = sorted(services)
-    offered = [F.when(F.col(s) == 1, F.lit(s)) for s in names]
-    unanswered = [F.when(F.coalesce(F.col(s).isin(0, 1), F.lit(False)), None).otherwise(F.lit(s)) for s in names]
+def _answers(rows: DataFrame, source_id: str, state, labels: dict[int, str], services: tuple[str, ...]) -> DataFrame:
     return rows.select(
-        F.lit(survey).alias("survey"), "wave_year", F.col(source_id).alias("source_id"), state.alias("state"),
-        label_codes("ownershp", labels).alias("ownership"),
-        F.array_compact(F.array(*offered)).alias("services_offered"),
-        F.array_compact(F.array(*unanswered)).alias("services_unanswered"))
+        "wave_year", F.col(source_id).alias("source_id"), state.alias("state"), label_codes("ownershp", labels).alias("ownership"),
+        *[F.when(F.col(s).isin(0, 1), F.col(s).cast("int")).alias(s) for s in sorted(services)])
+
+
+def mh_answers(mh: DataFrame) -> DataFrame:
+    """One row per MH facility: wave, source id, state, ownership label, and 1, 0 or NULL (unanswered) per service."""
+    return _answers(one_per_key(mh, "caseid"), "caseid", F.upper(F.trim("lst")), MH_OWNERSHIP_LABELS, MH_SERVICES_ANSWERS)
+
+
+def sa_answers(sa: DataFrame) -> DataFrame:
+    """The same of the latest row per SA facility and wave."""
+    return _answers(sa_current(sa_canonical_rows(sa)), "casei_3", repair_sa_text("state", "wave_year"),
+                    SA_OWNERSHIP_LABELS, SA_SERVICES_ANSWERS)
+
+
+def _panel_rows(answers: DataFrame, survey: str, services: tuple[str, ...]) -> DataFrame:
+    names = sorted(services)
+    return answers.select(
+        F.lit(survey).alias("survey"), "wave_year", "source_id", "state", "ownership",
+        F.array_compact(F.array(*[F.when(F.col(s) == 1, F.lit(s)) for s in names])).alias("services_offered"),
+        F.array_compact(F.array(*[F.when(F.col(s).isNull(), F.lit(s)) for s in names])).alias("services_unanswered"))
 
 
 def facility_panel(mh: DataFrame, sa: DataFrame) -> DataFrame:
@@ -41,10 +54,8 @@ def facility_panel(mh: DataFrame, sa: DataFrame) -> DataFrame:
     A service in neither list was answered No. MH has one row per source id, SA
     the latest row per wave and source id.
     """
-    return _panel_rows(one_per_key(mh, "caseid"), "MH", "caseid", F.upper(F.trim("lst")), MH_OWNERSHIP_LABELS,
-                       MH_SERVICES_ANSWERS).unionByName(
-        _panel_rows(sa_current(sa_canonical_rows(sa)), "SA", "casei_3", repair_sa_text("state", "wave_year"),
-                    SA_OWNERSHIP_LABELS, SA_SERVICES_ANSWERS))
+    return _panel_rows(mh_answers(mh), "MH", MH_SERVICES_ANSWERS).unionByName(
+        _panel_rows(sa_answers(sa), "SA", SA_SERVICES_ANSWERS))
 
 
 def build_facility_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from wavelake.operators.neighbours import fill_from_neighbours
 from wavelake.plans.entities import mh_responses
-from wavelake.plans.facilities import BUILD_FACILITY_PANEL_SQL, NAMESPACE, facility_panel
+from wavelake.plans.facilities import (
+    BUILD_FACILITY_PANEL_SQL, NAMESPACE, build_facility_panel, facility_panel, mh_answers, sa_answers,
+)
 from wavelake.plans.profiles import MH_SERVICES_ANSWERS, SA_SERVICES_ANSWERS, sa_responses
 from wavelake.plans.upserts import SA_NAMESPACE, sa_canonical_rows
 from wavelake.sources.tables import read_table
@@ -27,33 +29,38 @@ def panel_of(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def complete_answers(panel: DataFrame, survey: str) -> DataFrame:
+def complete_answers(answers: DataFrame, survey: str) -> DataFrame:
     """One survey's facilities with missing service answers taken from a similar facility.
 
+    ``answers`` has a facility's wave_year, source_id, state and ownership, and
+    1, 0 or NULL for each service. Which were NULL is kept as bits of one number.
+
     The donor is of the same wave, state and ownership: the nearest source id
     below that answered, else the nearest above. Without one an answer stays
     missing.
     """
     names = SERVICES[survey]
-    answers = [F.when(F.array_contains("services_offered", s), 1).when(~F.array_contains("services_unanswered", s), 0).alias(s)
-               for s in names]
-    rows = panel.where(F.col("survey") == survey).select("wave_year", "source_id", "state", "ownership", "services_unanswered", *answers)
-    filled = fill_from_neighbours(rows, ("wave_year", "state", "ownership"), "source_id", names)
+    bits = [F.when(F.col(s).isNull(), F.lit(1 << k).cast("long")).otherwise(0) for k, s in enumerate(names)]
+    filled = fill_from_neighbours(answers.withColumn("unanswered", sum(bits[1:], bits[0])), ("wave_year", "state", "ownership"), "source_id", names)
 
     def named(test) -> list:
         return F.array_compact(F.array(*[F.when(test(s), F.lit(s)) for s in names]))
 
     return filled.select(
         F.lit(survey).alias("survey"), "wave_year", "source_id", named(lambda s: F.col(s) == 1).alias("services_offered"),
-        named(lambda s: F.col(s).isNotNull() & F.array_contains("services_unanswered", s)).alias("services_filled"),
+        named(lambda s: F.col(s).isNotNull() & (F.col("unanswered").bitwiseAND(F.lit(1 << names.index(s)).cast("long")) != 0)).alias("services_filled"),
         named(lambda s: F.col(s).isNull()).alias("services_missing"))
 
 
 def fill_missing_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all facilities with their missing answers filled; a rerun replaces them."""
-    panel = panel_of(spark, data_dir)
-    return Warehouse.for_input(spark, data_dir).save(
-        complete_answers(panel, "MH").unionByName(complete_answers(panel, "SA")), NAMESPACE, "completed")
+    """Store all facilities with their missing answers filled; a rerun replaces them.
+
+    Filling reads the facilities several times, so their answers are stored first.
+    """
+    wh = Warehouse.for_input(spark, data_dir)
+    mh = wh.save(mh_answers(mh_responses(spark, data_dir)), NAMESPACE, "mh_answers")
+    sa = wh.save(sa_answers(sa_responses(spark, data_dir)), NAMESPACE, "sa_answers")
+    return wh.save(complete_answers(mh, "MH").unionByName(complete_answers(sa, "SA")), NAMESPACE, "completed")
 
 
 # ---------------------------------------------------------------------------
