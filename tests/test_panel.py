@@ -54,3 +54,22 @@ def test_swapped_columns_are_found(spark):
     assert bag(got.collect()) == bag([
         ("sa/2016/x.csv", "a", 1000, 100, 0.7, "b"), ("sa/2016/x.csv", "b", 1000, 100, 0.7, "a"), ("sa/2016/x.csv", "c", 1000, 100, 1.0, None),
         *[("sa/2014/y.csv", name, 1, 0, None, None) for name in "abc"]])
+
+
+def test_trends_weight_whole_cells(spark):
+    """Weighted shares equal those summed over facilities, and only cells are joined."""
+    pick = random.Random(7).choice
+    rows = [("SA", year, n, pick(["TX", "CA", None]), pick(["a", None]), *pick([(["otp"], []), ([], ["otp"]), ([], [])]))
+            for year in (2016, 2018) for n in range(40)]
+    facilities = spark.createDataFrame(rows, "survey string, wave_year int, source_id long, state string, ownership string, "
+                                             "services_offered array<string>, services_unanswered array<string>")
+    weight = {(r.wave_year, r.source_id): r.weight for r in panel.wave_weights(facilities).collect()}
+    got = {r.wave_year: r for r in panel.service_trends(facilities).where("service = 'otp'").collect()}
+    for year in (2016, 2018):
+        answering = [r for r in rows if r[1] == year and not r[6]]
+        offering = [r for r in answering if r[5]]
+        assert got[year].share == pytest.approx(len(offering) / len(answering))
+        total = [sum(weight[r[1], r[2]] for r in part) for part in (offering, answering)]
+        assert got[year].weighted_share == pytest.approx(total[0] / total[1])
+    plan = panel.service_trends(facilities)._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Join" in line and "source_id" in line for line in plan.splitlines())

@@ -68,49 +68,67 @@ def fill_missing_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def wave_weights(panel: DataFrame) -> DataFrame:
-    """survey, wave_year, source_id and the weight that gives a wave the latest wave's mix of states and owners.
+def _cell():
+    """A facility's state and ownership as one text; NULL is a value of its own."""
+    return F.to_json(F.array(*[F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in ("state", "ownership")])).alias("cell")
+
+
+def cell_weights(panel: DataFrame) -> DataFrame:
+    """survey, wave_year, cell (state and ownership) and the weight of its facilities.
 
-    Cells (state and ownership) are counted first; only those small counts are
-    compared, and each facility then looks up its cell. Cells missing in either
-    wave weigh nothing.
+    Cells are counted first, and only those few counts are compared. Cells
+    missing in either wave are left out.
     """
-    cell = F.to_json(F.array(*[F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in ("state", "ownership")]))
-    rows = panel.select("survey", "wave_year", "source_id", cell.alias("cell"))
-    cells = rows.groupBy("survey", "wave_year", "cell").agg(F.count(F.lit(1)).alias("own"))
+    cells = panel.select("survey", "wave_year", _cell()).groupBy("survey", "wave_year", "cell").agg(F.count(F.lit(1)).alias("own"))
     survey = Window.partitionBy("survey")
     target = F.max(F.when(F.col("wave_year") == F.col("latest"), F.col("own"))).over(Window.partitionBy("survey", "cell"))
     shared = cells.withColumn("latest", F.max("wave_year").over(survey)).withColumn("target", target).where("target is not null")
     wave = Window.partitionBy("survey", "wave_year")
-    weights = shared.select("survey", "wave_year", "cell", (
+    return shared.select("survey", "wave_year", "cell", (
         (F.col("target") / F.sum("target").over(wave)) / (F.col("own") / F.sum("own").over(wave))).alias("weight"))
-    return rows.join(weights, ["survey", "wave_year", "cell"], "left").select(
-        "survey", "wave_year", "source_id", F.coalesce("weight", F.lit(0.0)).alias("weight"))
 
 
-def service_trends(panel: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per survey, wave and service: the share of answering facilities that offer it, plain and weighted."""
-    rows = panel.join(weights, ["survey", "wave_year", "source_id"])
+def _weighted(rows: DataFrame, panel: DataFrame) -> DataFrame:
+    """Rows with the weight of their cell, 0 where it has none; the few cells go to every task."""
+    return rows.join(F.broadcast(cell_weights(panel)), ["survey", "wave_year", "cell"], "left").withColumn(
+        "weight", F.coalesce("weight", F.lit(0.0)))
+
+
+def wave_weights(panel: DataFrame) -> DataFrame:
+    """survey, wave_year, source_id and the weight that gives a wave the latest wave's mix of states and owners."""
+    return _weighted(panel.select("survey", "wave_year", "source_id", _cell()), panel).select(
+        "survey", "wave_year", "source_id", "weight")
+
+
+def service_trends(panel: DataFrame) -> DataFrame:
+    """Per survey, wave and service: the share of answering facilities that offer it, plain and weighted.
+
+    All facilities of a cell weigh the same, so they are counted per cell before
+    the counts are weighted.
+    """
+    rows = panel.where("wave_year is not null and source_id is not null").select("*", _cell())
     parts = []
     for survey, names in SERVICES.items():
+        cells = rows.where(F.col("survey") == survey).groupBy("survey", "wave_year", "cell").agg(
+            *[F.count_if(F.array_contains("services_offered", s)).alias(f"offering_{s}") for s in names],
+            *[F.count_if(~F.array_contains("services_unanswered", s)).alias(f"answering_{s}") for s in names])
+
         def counts(service: str):
-            offers = F.array_contains("services_offered", service)
-            answers = ~F.array_contains("services_unanswered", service)
-            return F.struct(F.lit(service).alias("service"), F.count_if(offers).alias("offering"), F.count_if(answers).alias("answering"),
-                            F.sum(F.when(offers, F.col("weight"))).alias("offering_weight"),
-                            F.sum(F.when(answers, F.col("weight"))).alias("answering_weight"))
-        parts.append(rows.where(F.col("survey") == survey).groupBy("survey", "wave_year").agg(
+            kinds = ("offering", "answering")
+            return F.struct(F.lit(service).alias("service"), *[F.sum(f"{kind}_{service}").alias(kind) for kind in kinds],
+                            *[F.sum(F.col(f"{kind}_{service}") * F.col("weight")).alias(f"{kind}_weight") for kind in kinds])
+        parts.append(_weighted(cells, panel).groupBy("survey", "wave_year").agg(
             F.array(*map(counts, names)).alias("counts")).select("survey", "wave_year", F.inline("counts")))
     return parts[0].unionByName(parts[1]).select(
         "survey", "wave_year", "service", F.try_divide("offering", "answering").alias("share"),
-        F.try_divide(F.coalesce("offering_weight", F.lit(0.0)), F.col("answering_weight")).alias("weighted_share"))
+        F.try_divide("offering_weight", "answering_weight").alias("weighted_share"))
 
 
 def weight_survey_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every facility's weight, and each service's plain and weighted share per wave; a rerun replaces both."""
-    wh, panel = Warehouse.for_input(spark, data_dir), panel_of(spark, data_dir)
+    wh, panel = Warehouse.for_input(spark, data_dir), build_facility_panel(spark, data_dir)
     weights = wh.save(wave_weights(panel), NAMESPACE, "weights")
-    wh.save(service_trends(panel, weights), NAMESPACE, "service_trends")
+    wh.save(service_trends(panel), NAMESPACE, "service_trends")
     return weights
 
 
