@@ -1,4 +1,8 @@
-"""Audit dumps: rows written as JSON lines before and after a transform."""
+"""Audit dumps: rows written as JSON lines before and after a transform.
+
+JSON repeats every column name in every row, so dumps are stored gzipped;
+Spark and other readers of JSON lines unpack them by their file names.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +22,7 @@ def run_stamp(now: _dt.datetime | None = None) -> str:
 
 def write_json_lines(df: DataFrame, path: str) -> str:
     """One JSON object per row, NULL fields written out, never overwriting."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path, compression="gzip")
     return path
 
 
