@@ -113,3 +113,10 @@ def test_few_profiles_are_groups_of_their_own(spark):
     got = facility_groups.profile_groups(rows, ["a", "b"]).collect()
     assert bag(got) == bag([((), 1), (("a",), 2), (("a", "b"), 3)])
     assert facility_groups.profile_groups(rows.limit(0), ["a", "b"]).count() == 0
+
+
+def test_profiles_are_shuffled_before_they_are_ordered(spark):
+    """Without a shuffle, one task would also do the counting of all others."""
+    profiles = spark.createDataFrame([(["a"] * n, 1) for n in range(9)], "services_offered array<string>, facilities long")
+    plan = facility_groups._clustered(profiles, ["a", "b"], 2)._jdf.queryExecution().analyzed().toString()
+    assert "Repartition 1, true" in plan

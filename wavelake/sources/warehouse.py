@@ -144,6 +144,28 @@ class Warehouse:
         self._written.setdefault((self.root, ns, table), {})[folder] = None
         return folder
 
+    OPEN_FILES = 16
+    """Partitions that a task writes side by side; with more, it sorts its rows by partition."""
+
+    def _write(self, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        """Write a new folder of Parquet files.
+
+        Zstandard halves hexadecimal keys, which take most of the space of the
+        keyed tables. A task keeps one file open per partition, as sorting by
+        partition would hold all its rows in memory.
+        """
+        writer = df.write.format("parquet").mode("errorifexists").option("compression", "zstd")
+        if not partition_by:
+            writer.save(path)
+            return
+        setting = "spark.sql.maxConcurrentOutputFileWriters"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, max(int(before), self.OPEN_FILES))
+        try:
+            writer.partitionBy(*partition_by).save(path)
+        finally:
+            self.spark.conf.set(setting, before)
+
     def save(self, df: DataFrame, ns: str, table: str,
              partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` as the new version of ``ns.table`` and return the table.
@@ -155,10 +177,7 @@ class Warehouse:
         path = self._new_folder(ns, table)
         if sort_by and not partition_by:
             df = df.orderBy(*sort_by)
-        writer = df.write.format("parquet").mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
+        self._write(df, path, partition_by)
         self._point(ns, table, path, df, partition_by)
         self._record(ns, table)
         return self.table(ns, table)
@@ -178,7 +197,7 @@ class Warehouse:
             return self.save(df, ns, table, partition_by=[column])
         self.namespace(ns)
         path = self._new_folder(ns, table)
-        df.write.format("parquet").mode("errorifexists").partitionBy(column).save(path)
+        self._write(df, path, [column])
         full = self.name(ns, table)
         for value in values:
             spec = f"{_quote(column)} = {value!r}"
