@@ -43,6 +43,17 @@ def row_key(df: DataFrame, prefix: str, columns: Sequence[str]) -> Column:
     return F.md5(F.concat_ws(SEPARATOR, *parts))
 
 
+def packed_key(key: Column | str) -> Column:
+    """A text key in fewer bytes, for comparing keys: equal exactly where the keys are equal.
+
+    32 lower-case hexadecimal digits become 16 bytes. Any other text gets a
+    tail that makes it longer than that, so the two kinds never meet.
+    """
+    k = F.col(key) if isinstance(key, str) else key
+    return F.when(k.rlike(r"\A[0-9a-f]{32}\z"), F.unhex(k)).otherwise(
+        F.concat(F.encode(k, "UTF-8"), F.lit(bytes(17))))
+
+
 def position_key(prefix: str, file_col: Column | str, row_col: Column | str) -> Column:
     """md5 of ``prefix``, a delivered file and a row position within it."""
     f = F.col(file_col) if isinstance(file_col, str) else file_col

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavelake.functions import packed_key
 from wavelake.operators import key_report, orphan_counts, unmatched_values
 from wavelake.plans.entities import (
     MH_INFORMATION_SQL, MH_SERVICES_SQL, MH_TREATMENT_SQL, SA_INFORMATION_SQL, SA_SERVICES_SQL,
@@ -45,13 +46,13 @@ def check_staging_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_keys(spark: SparkSession, data_dir: str, entities: Sequence[Entity]) -> dict[str, DataFrame]:
-    """The keys in the stored tables of the entities, named ``<entity>_modelled``
+    """The packed keys in the stored tables of the entities, named ``<entity>_modelled``
     and ``<entity>_decoded``; missing and outdated tables are made first."""
     wh, out = Warehouse.for_input(spark, data_dir), {}
     ensure_decoded(spark, data_dir, entities)
     for e in entities:
         for name in (f"{e.table}_modelled", f"{e.table}_decoded"):
-            out[name] = wh.table(MODELLED[e.survey], name).select("CASEID")
+            out[name] = wh.table(MODELLED[e.survey], name).select(packed_key("CASEID").alias("CASEID"))
     return out
 
 
