@@ -8,8 +8,10 @@ import uuid
 from pyspark.sql import functions as F
 
 from conftest import bag
+from wavelake.functions import packed_key
 from wavelake.plans import cross_survey, daily, jobs, mh_analysis, upserts, views
 from wavelake.plans.entities import SA_TABLE
+from wavelake.sources.dumps import write_json_lines
 from wavelake.sources.tables import read_table
 from wavelake.sources.warehouse import Warehouse
 from wavelake.surveys import ENTITIES
@@ -165,3 +167,26 @@ def test_partition_saves_touch_only_listed_partitions(spark):
     out = wh.save_partitions(update, "ns", "p", "wave_year", [2015, 2017])
     assert bag(out.select("id", "wave_year").collect()) == bag(
         [(1, 2014), (20, 2015), (21, 2015), (3, 2016), (40, 2017)])
+
+
+def test_stored_files_are_small_and_written_without_sorting(spark, tmp_path):
+    """Dumps are packed; a partitioned table is written without holding a task's rows."""
+    wh = Warehouse(spark, str(tmp_path), prefix="small_")
+    rows = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("CASEID"), (F.col("id") % 5).alias("wave_year"))
+    plain = 20_000 * len('{"CASEID":"","wave_year":0}') + 20_000 * 32
+    write_json_lines(rows, f"{tmp_path}/dump")
+    assert sum(f.stat().st_size for f in (tmp_path / "dump").glob("part-*")) < plain / 2
+    assert bag(spark.read.schema(rows.schema).json(f"{tmp_path}/dump").collect()) == bag(rows.collect())
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    stored = wh.save(rows.repartition(1), "ns", "t", partition_by=["wave_year"])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert bag(stored.select(*rows.columns).collect()) == bag(rows.collect())
+    files = list(tmp_path.glob("ns.db/t/*/*/part-*"))
+    assert len(files) == 5 and sum(f.stat().st_size for f in files) < 20_000 * 25
+
+
+def test_packed_keys_are_equal_only_for_equal_keys(spark):
+    keys = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "0123456789abcdef" * 2 + "\n", "0123456789abcdef", "", None, "x" * 15]
+    packed = [r[0] for r in spark.createDataFrame([(k,) for k in keys], "k string").select(packed_key("k")).collect()]
+    assert len(packed[0]) == 16 and packed[5] is None
+    assert len({bytes(p) for p in packed if p is not None}) == len(keys) - 1

@@ -166,23 +166,18 @@ def decode_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def decode_entities(wh: Warehouse, entities: Sequence[Entity], source: DataFrame, version: str) -> None:
-    """Model, decode and store several entities of one survey from one scan of its rows.
+    """Model, decode and store several entities of one survey from its stored rows.
 
-    The columns that the entities need are kept for the time of the job, and the
-    entities are built side by side, as each is a chain of small jobs.
+    The entities are built side by side, as each is a chain of small jobs. Each
+    reads only its own columns; a copy of all columns kept for the time of the
+    job would take more disk than the tables.
     """
-    usable = [c for c in source.columns if c not in (SOURCE_FILE, SOURCE_ROW, "source_file", "loaded_at")]
-    rows = source.select(*usable).persist()
-
     def build(entity: Entity) -> None:
-        run_decode(wh, entity, store_model(wh, entity, rows))
+        run_decode(wh, entity, store_model(wh, entity, source))
         wh.set_property(MODELLED[entity.survey], f"{entity.table}_decoded", "input", version)
 
-    try:
-        with ThreadPoolExecutor(len(entities)) as pool:
-            list(pool.map(build, entities))
-    finally:
-        rows.unpersist()
+    with ThreadPoolExecutor(len(entities)) as pool:
+        list(pool.map(build, entities))
 
 
 def ensure_decoded(spark: SparkSession, data_dir: str, entities: Sequence[Entity]) -> None:
