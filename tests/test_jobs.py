@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from conftest import bag
-from wavelake.functions import packed_key
+from wavelake.functions import packed_key, position_key
 from wavelake.plans import cross_survey, daily, jobs, mh_analysis, upserts, views
 from wavelake.plans.entities import SA_TABLE
 from wavelake.sources.dumps import write_json_lines
@@ -190,3 +190,12 @@ def test_packed_keys_are_equal_only_for_equal_keys(spark):
     packed = [r[0] for r in spark.createDataFrame([(k,) for k in keys], "k string").select(packed_key("k")).collect()]
     assert len(packed[0]) == 16 and packed[5] is None
     assert len({bytes(p) for p in packed if p is not None}) == len(keys) - 1
+
+
+def test_position_keys_are_unique_and_pack_tightly(spark, tmp_path):
+    """Keys follow the rows of a file, so a sorted table stores them in a few bytes each."""
+    rows = spark.range(40_000).select(F.when(F.col("id") < 20_000, "a").otherwise("b").alias("file"), (F.col("id") % 20_000).alias("row"))
+    wh = Warehouse(spark, str(tmp_path), prefix="keys_")
+    stored = wh.save(rows.select(position_key("sa", "file", "row").alias("CASEID")), "ns", "t", sort_by=["CASEID"])
+    assert stored.distinct().where(F.col("CASEID").rlike("^[0-9a-f]{32}$")).count() == 40_000
+    assert sum(f.stat().st_size for f in tmp_path.glob("ns.db/t/*/part-*")) < 40_000 * 8

@@ -6,11 +6,11 @@ cannot do that, so the package derives keys from data:
 
 * :func:`row_key` hashes a row's values. It is unique for distinct rows and is
   used where rows are deduplicated before keying.
-* :func:`position_key` hashes where a row was delivered (file and row number).
+* :func:`position_key` says where a row was delivered (file and row number).
   It is unique for every delivered row, repeats included, needs no shuffle, and
   is stable for as long as the delivered files are.
 
-Both are ``md5`` hex strings, which DuckDB and Spark compute identically.
+Both are 32 lower-case hexadecimal digits.
 """
 
 from __future__ import annotations
@@ -54,8 +54,17 @@ def packed_key(key: Column | str) -> Column:
         F.concat(F.encode(k, "UTF-8"), F.lit(bytes(17))))
 
 
+FILE_DIGITS, ROW_DIGITS = 20, 12
+
+
 def position_key(prefix: str, file_col: Column | str, row_col: Column | str) -> Column:
-    """md5 of ``prefix``, a delivered file and a row position within it."""
+    """Digits of the md5 of ``prefix`` and a delivered file, then the row's position within it.
+
+    Neighbouring rows get neighbouring keys. Keys of a sorted table then share
+    most of their digits with the key before and compress to a few bytes, where
+    a hash of each row takes at least its 16 bytes in every copy of the table.
+    """
     f = F.col(file_col) if isinstance(file_col, str) else file_col
     r = F.col(row_col) if isinstance(row_col, str) else row_col
-    return F.md5(F.concat_ws(SEPARATOR, F.lit(prefix), f, r.cast("string")))
+    return F.concat(F.substring(F.md5(F.concat_ws(SEPARATOR, F.lit(prefix), f)), 1, FILE_DIGITS),
+                    F.lower(F.lpad(F.hex(r.cast("bigint")), ROW_DIGITS, "0")))
