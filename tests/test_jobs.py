@@ -199,3 +199,13 @@ def test_position_keys_are_unique_and_pack_tightly(spark, tmp_path):
     stored = wh.save(rows.select(position_key("sa", "file", "row").alias("CASEID")), "ns", "t", sort_by=["CASEID"])
     assert stored.distinct().where(F.col("CASEID").rlike("^[0-9a-f]{32}$")).count() == 40_000
     assert sum(f.stat().st_size for f in tmp_path.glob("ns.db/t/*/part-*")) < 40_000 * 8
+
+
+def test_sorting_tasks_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    """Rows that pack into few bytes are still sorted by several tasks, in one global order."""
+    monkeypatch.setattr(Warehouse, "SORT_ROWS", 1000)
+    wh = Warehouse(spark, str(tmp_path), prefix="sorted_")
+    wh.save(spark.range(20_000).select((F.lit(20_000) - F.col("id")).alias("n")), "ns", "t", sort_by=["n"])
+    parts = [[r.n for r in spark.read.parquet(str(f)).collect()] for f in sorted(tmp_path.glob("ns.db/t/*/part-*"))]
+    assert len(parts) >= 15 and max(map(len, parts)) < 2000
+    assert [n for part in parts for n in part] == list(range(1, 20_001))

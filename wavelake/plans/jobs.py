@@ -81,7 +81,7 @@ def store_model(wh: Warehouse, entity: Entity, source: DataFrame, ns: str | None
     df = model_mh(source, entity) if entity.survey == "MH" else model_sa(source, entity)
     sort = [entity.sort_by] + (["CASEID"] if entity.sort_by != "CASEID" else [])
     stored = wh.save(df, ns or MODELLED[entity.survey], f"{entity.table}_modelled",
-                     sort_by=sort)
+                     sort_by=sort, rows=source.count())
     return stored.select("CASEID", *entity.columns)
 
 

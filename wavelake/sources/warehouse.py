@@ -166,17 +166,32 @@ class Warehouse:
         finally:
             self.spark.conf.set(setting, before)
 
-    def save(self, df: DataFrame, ns: str, table: str,
-             partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
+    SORT_ROWS, SPREAD_ROWS = 2_000_000, 100_000
+    """Rows that a task sorts at most, and those worth a task of their own while cores are free."""
+
+    def _sorted(self, df: DataFrame, sort_by: Sequence[str], rows: int) -> DataFrame:
+        """``df`` in global order, sorted by as many tasks as ``rows`` rows need.
+
+        Sorted rows take the same memory however well their shuffled bytes are
+        packed, so the tasks aren't sized by those bytes.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(-(-rows // self.SORT_ROWS), min(rows // self.SPREAD_ROWS, cores), 1)
+        return df.repartitionByRange(tasks, *sort_by).sortWithinPartitions(*sort_by)
+
+    def save(self, df: DataFrame, ns: str, table: str, partition_by: Sequence[str] = (),
+             sort_by: Sequence[str] = (), rows: int | None = None) -> DataFrame:
         """Write ``df`` as the new version of ``ns.table`` and return the table.
 
         ``sort_by`` orders the stored rows globally (a range shuffle); pass a
         unique tiebreaker last so one hot value cannot fill one partition.
+        ``rows`` is the greatest number of rows that ``df`` may have, counted if
+        it isn't given.
         """
         self.namespace(ns)
         path = self._new_folder(ns, table)
         if sort_by and not partition_by:
-            df = df.orderBy(*sort_by)
+            df = self._sorted(df, sort_by, df.count() if rows is None else rows)
         self._write(df, path, partition_by)
         self._point(ns, table, path, df, partition_by)
         self._record(ns, table)
