@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 from conftest import bag, data_root
-from wavelake.plans import deliveries, series
+from wavelake.plans import deliveries, series, upserts
 from wavelake.sources.tables import read_table
 from wavelake.sources.wave_files import read_csv_lines
 from wavelake.sources.warehouse import Warehouse
@@ -101,3 +101,20 @@ def test_outbreaks_are_whole_runs(spark):
                              spark.createDataFrame([("x", 100_000)], "code string, population long"))
     day = [DAY + dt.timedelta(n) for n in range(40)]
     assert bag(found.collect()) == bag([("x", day[1], day[14], 14, 50, day[1], 50.0), ("x", day[16], day[29], 14, 40, day[18], 40.0)])
+
+
+def test_merges_read_small_pieces(spark, monkeypatch):
+    """A task that merges sorts what it reads, so it reads less of the tables than other tasks."""
+    name, seen, write = "spark.sql.files.maxPartitionBytes", {}, Warehouse._write
+
+    def noted(wh, df, path, partition_by=()):
+        seen[path.split("/")[-2]] = int(spark.conf.get(name).removesuffix("b"))
+        write(wh, df, path, partition_by)
+
+    monkeypatch.setattr(Warehouse, "_write", noted)
+    before = spark.conf.get(name)
+    source = os.path.join(data_root(), "sf0.001")
+    deliveries.merge_wave_deliveries(spark, source)
+    upserts.upsert_sa_corrections(spark, source)
+    assert max(seen[table] for table in ("mh_facilities", "sa_facilities", "sa_current")) <= 32 << 20
+    assert spark.conf.get(name) == before

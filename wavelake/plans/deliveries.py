@@ -19,6 +19,7 @@ from wavelake.plans.loading import (
     LOAD_MH_WAVE_FILES_SQL, LOAD_SA_WAVE_FILES_SQL, load_wave_files, wave_lines,
 )
 from wavelake.plans.upserts import UPSERT_MH_WAVES_SQL, UPSERT_SA_CORRECTIONS_SQL, sa_canonical_rows
+from wavelake.session import small_reads
 from wavelake.sources import wave_files as wf
 from wavelake.sources.tables import read_table
 from wavelake.sources.warehouse import Warehouse
@@ -77,8 +78,9 @@ def merge_wave_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         delivered = load_wave_files(wh, lines, layout).withColumnsRenamed({"caseid": "source_id", "lst": "state"})
         for name, rows in (("rows", stored), ("lines", delivered)):
             wh.save(rows.where("source_id is null"), NAMESPACE, f"{survey}_{name}_without_id")
-        merged = wh.save(merge_deliveries(stored, delivered, answers), NAMESPACE, f"{survey}_facilities",
-                         partition_by=["wave_year"])
+        with small_reads(spark):
+            merged = wh.save(merge_deliveries(stored, delivered, answers), NAMESPACE, f"{survey}_facilities",
+                             partition_by=["wave_year"])
         reports.append(delivery_report(merged, survey.upper()))
     return reports[0].unionByName(reports[1])
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wavelake.operators import latest_per_key
 from wavelake.plans.entities import canonical_sa, mh_responses
+from wavelake.session import small_reads
 from wavelake.sources.tables import SOURCE_FILE, SOURCE_ROW, read_table, read_with_position
 from wavelake.sources.warehouse import Warehouse
 from wavelake.surveys import SA_ANSWERS, SA_SOURCE_ID_RAW
@@ -77,7 +78,8 @@ def apply_sa_batch(wh: Warehouse, batch_raw: DataFrame, current_table: str = SA_
     if wh.exists(SA_NAMESPACE, current_table):
         current = wh.table(SA_NAMESPACE, current_table).where(F.col("wave_year").isin(waves))
     merged = merge_sa_batch(current, good)
-    return wh.save_partitions(merged, SA_NAMESPACE, current_table, "wave_year", waves)
+    with small_reads(wh.spark):
+        return wh.save_partitions(merged, SA_NAMESPACE, current_table, "wave_year", waves)
 
 
 def upsert_sa_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

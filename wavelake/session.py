@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,27 @@ def build_session(master: str | None = None, app_name: str = "wavelake",
     return builder.getOrCreate()
 
 
+READ_BYTES = 32 << 20
+
+
+@contextmanager
+def small_reads(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside read at most ``READ_BYTES`` of files in a task.
+
+    For aggregates that sort the rows they read: stored rows are packed tightly,
+    so the usual piece of a table holds millions that would all be in memory.
+    A smaller setting of the session stays.
+    """
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before)
+    spark.conf.set(name, str(min(size, READ_BYTES)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
