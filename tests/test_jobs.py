@@ -14,7 +14,7 @@ from wavelake.plans.entities import SA_TABLE
 from wavelake.sources.dumps import write_json_lines
 from wavelake.sources.tables import read_table
 from wavelake.sources.warehouse import Warehouse
-from wavelake.surveys import ENTITIES
+from wavelake.surveys import ENTITIES, SA_ANSWERS
 
 
 def fresh_warehouse(spark) -> Warehouse:
@@ -209,3 +209,14 @@ def test_sorting_tasks_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatc
     parts = [[r.n for r in spark.read.parquet(str(f)).collect()] for f in sorted(tmp_path.glob("ns.db/t/*/part-*"))]
     assert len(parts) >= 15 and max(map(len, parts)) < 2000
     assert [n for part in parts for n in part] == list(range(1, 20_001))
+
+
+def test_decoding_stores_a_row_in_few_bytes(spark, tmp_path):
+    """The modelled table, both dumps and the decoded table together stay small."""
+    answers = [(F.col("id") % 2).alias(name) for name in SA_ANSWERS]
+    keyed = spark.range(20_000).select(position_key("sa", F.lit("file"), "id").alias("caseid"), F.col("id").alias("source_id"),
+                                       F.lit(2016).alias("wave_year"), F.lit("TX").alias("state"), *answers)
+    wh = Warehouse(spark, str(tmp_path), prefix="few_")
+    decoded = jobs.run_decode(wh, ENTITIES["sa_treatment"], jobs.store_model(wh, ENTITIES["sa_treatment"], keyed))
+    assert decoded.count() == 20_000
+    assert sum(f.stat().st_size for f in tmp_path.rglob("part-*")) < 20_000 * 40
