@@ -150,7 +150,8 @@ def test_passages_with_one_changed_word_are_found(spark):
     assert [r.doc_id for r in found if r.class_id != r.doc_id // 2 * 2 or r.n_links != 1] == []
 
 
-def test_every_pair_with_a_common_passage_is_linked(spark):
+@pytest.mark.parametrize("block", [passages.BLOCK, 8])
+def test_every_pair_with_a_common_passage_is_linked(spark, block):
     """Invented texts: one passage amid different words, near copies of it, and a phrase that unrelated texts share too."""
     rng, rows = random.Random(3), []
     common, phrase = [f"c{i}" for i in range(60)], [f"h{i}" for i in range(14)]
@@ -172,11 +173,23 @@ def test_every_pair_with_a_common_passage_is_linked(spark):
 
     texts = [pieces(text) for _, text in rows]
     want = {i: sum(i != j and near(a, b) and near(b, a) for j, b in enumerate(texts)) for i, a in enumerate(texts)}
-    found = passages.near_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = passages.near_passages(spark.createDataFrame(rows, "doc_id long, text string"), block=block).collect()
     assert {r.doc_id: r.n_links for r in found} == want and max(want.values()) == 59
     assert {r.class_id for r in found if r.doc_id % 3} == {1} and all(r.class_id == r.doc_id for r in found if r.doc_id % 3 == 0)
 
 
+def test_no_task_compares_all_surroundings_of_a_common_passage():
+    """Invented texts: 60 near copies of one passage, each with another word changed."""
+    rows = [(i, " ".join(f"other{i % 7}" if k == i else f"c{k}" for k in range(120))) for i in range(60)]
+    kind = passages.Passages(50, 0.8, block=16)
+    batch = pa.record_batch({"text": [text for _, text in rows], "file": [0] * 60, "row": range(60)})
+    centre, signature = kind.anchors(*passages.shingles(batch["text"], passages.Hasher()))
+    batch = batch.append_column("signatures", pa.array([signature.view(np.int64).tolist()] * 60))
+    found = passages._compare(pa.Table.from_batches([passages._surroundings(batch, passages.Hasher(), kind)]), kind)
+    left = [(kinds, near) for kinds, near in zip(found["kinds"].to_pylist(), found["near"].to_pylist()) if kinds]
+    assert max(kinds for kinds, _ in left) > 32 and {near for _, near in left} == {None}
+
+
 def test_personal_data(spark):
     texts = ["mail a.b@c.example.org now", "10.0.0.300 1.2.3.4.5.6.7.8", "4111 1111 1111 1111 or 4111111111111112",
              "+1 (212) 555-0100", None, "", "a@b", "no data in here", "1" * 20000]

@@ -16,7 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelake.llm.components import components
@@ -30,7 +31,10 @@ SLICE_BYTES = 2 << 20
 """Text hashed at once."""
 SHARD_BYTES, SHARD_ROWS = 8 << 20, 20_000
 """Text whose anchors, and surroundings that, a task compares at once, on average."""
-UNION_BYTES = 64 << 20
+BLOCK, TOGETHER = 1024, 256
+"""Surroundings in a block, and those of small anchors that are compared at once."""
+UNION_BYTES, CROWD, PAIRS = 64 << 20, 256, 4 << 20
+"""Marks of linked documents held at once, the rows that make an anchor crowded, and pairs of rows looked up at once."""
 _BLANK = 2
 """Stands for a shingle that no other text has; codes of shingles are odd, and zero is outside the text."""
 _SPACE = np.zeros(256, bool)
@@ -109,7 +113,8 @@ class Passages:
     One change parts what they share, so half of it is one unchanged run.
     """
 
-    def __init__(self, words: int, similarity: float) -> None:
+    def __init__(self, words: int, similarity: float, block: int = BLOCK) -> None:
+        self.block = block
         self.size = words - SHINGLE_WORDS + 1
         self.shared = int(np.ceil(2 * similarity / (1 + similarity) * self.size - 1e-9))
         run = (self.shared + 1) // 2 + SHINGLE_WORDS - 1
@@ -225,27 +230,65 @@ def _row_hashes(rows: np.ndarray, start: np.ndarray) -> np.ndarray:
     return total
 
 
-def _matches(codes: np.ndarray, sole: np.ndarray, kind: Passages) -> tuple[np.ndarray, np.ndarray]:
-    """Which surroundings of one anchor share a similar passage, and the starts of those passages in each.
+def _shared_starts(codes: np.ndarray, kind: Passages) -> np.ndarray:
+    """Bits by start, surroundings and other surroundings: where a passage starts that shares enough with the other.
 
-    sole has the document of surroundings that only one has, or -1: a document isn't compared with itself.
+    64 others are counted at once: bit k of each of their counts lies in one
+    word, and counts begin so high that enough shingles set the highest bit.
     """
     count = len(codes)
     values, ids = np.unique(codes, return_inverse=True)
     ids = ids.reshape(codes.shape)
-    has = np.zeros((count, len(values)), bool)
-    has[np.arange(count)[:, None], ids] = True
-    has[:, values <= _BLANK] = False
-    whole = _inside(codes, kind)
-    starts = np.empty((count, count, -(-whole.shape[1] // 8)), np.uint8)
-    step = max((4 << 20) // (count * kind.width), 1)
+    has = np.zeros((len(values), -(-count // 64) * 64), bool)
+    has[ids, np.arange(count)[:, None]] = True
+    has[values <= _BLANK] = False
+    bits = np.packbits(has, axis=1).view(np.uint64)
+    inside = _inside(codes, kind)
+    found = np.zeros((inside.shape[1], count, bits.shape[1]), np.uint64)
+    top = kind.size.bit_length()
+    step = max(4096 // bits.shape[1], 1)
     for at in range(0, count, step):
-        found = kind.similar(has[:, ids[at:at + step]]) & whole[at:at + step]
-        starts[at:at + step] = np.packbits(found, axis=2).transpose(1, 0, 2)
-    near = starts.any(axis=2)
-    near &= near.T & ((sole[:, None] != sole) | (sole < 0))
-    covered = np.stack([np.bitwise_or.reduce(starts[k][near[k]], axis=0) for k in range(count)])
-    return near, np.unpackbits(covered, axis=1, count=whole.shape[1]).astype(bool)
+        own = bits[ids[at:at + step].T]
+        total = np.zeros((top + 1, *own.shape[1:]), np.uint64)
+        total[[k for k in range(top) if ((1 << top) - kind.shared) >> k & 1]] = ~np.uint64(0)
+        for place, new in enumerate(own):
+            if place >= kind.size:
+                old = own[place - kind.size]
+                less, new = old & ~new, new & ~old
+                for digit in total:
+                    digit ^= less
+                    less &= digit
+            for digit in total:
+                carry = digit & new
+                digit ^= new
+                new = carry
+            if place >= kind.size - 1:
+                found[place - kind.size + 1, at:at + step] = total[top]
+    found[~inside.T] = 0
+    return found
+
+
+def _matches(codes: np.ndarray, anchor: np.ndarray, sole: np.ndarray, kind: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """Which surroundings of the same anchor share a similar passage, and the starts of those passages in each.
+
+    sole has the document of surroundings that only one has, or -1: a document isn't compared with itself.
+    """
+    found = _shared_starts(codes, kind)
+    near = np.unpackbits(np.bitwise_or.reduce(found, axis=0).view(np.uint8), axis=1, count=len(codes)).astype(bool)
+    near &= near.T & (anchor[:, None] == anchor) & ((sole[:, None] != sole) | (sole < 0))
+    packed = np.packbits(np.pad(near, ((0, 0), (0, -len(near) % 64))), axis=1).view(np.uint64)
+    return near, (found & packed).any(axis=2).T
+
+
+def _roots(near: np.ndarray) -> np.ndarray:
+    """The smallest number that links reach from each one."""
+    root = np.arange(len(near), dtype=np.int32)
+    while True:
+        least = np.minimum(root, np.where(near, root, np.int32(len(near))).min(axis=1, initial=len(near)))
+        least = least[least]
+        if (least == root).all():
+            return root
+        root = least
 
 
 def _inside(codes: np.ndarray, kind: Passages) -> np.ndarray:
@@ -254,8 +297,23 @@ def _inside(codes: np.ndarray, kind: Passages) -> np.ndarray:
     return total[:, kind.size:] - total[:, :-kind.size] == kind.size
 
 
+def _runs(covered: np.ndarray, kind: Passages) -> pa.Array:
+    """First and end words of the joined passages, from their anchor on, given the starts of all passages."""
+    change = np.diff(np.pad(covered.astype(np.int8), ((0, 0), (1, 1))), axis=1)
+    row, first = np.nonzero(change == 1)
+    end = np.nonzero(change == -1)[1] + kind.size + SHINGLE_WORDS - 2
+    return _binaries((np.stack([first, end], axis=1) - kind.before).astype(np.int32), 2 * np.bincount(row, minlength=len(covered)))
+
+
+LINKS = ("signature long, number int, file long, row long, root_file long, root_row long, centres binary, runs binary, "
+         "near binary, kinds int, sole boolean, around binary")
+
+
 def _compare(table: pa.Table, kind: Passages) -> pa.Table:
-    """Documents with a similar passage at an anchor: their kind of surroundings, what that is near to, and the passages."""
+    """Documents with a similar passage at an anchor: their kind of surroundings, what that is near to, and the passages.
+
+    Of an anchor with more than ``kind.block`` kinds of surroundings these are returned to be compared in blocks.
+    """
     signature, file, row = (table[name].to_numpy() for name in ("signature", "file", "row"))
     order = np.lexsort([row, file, signature])
     signature, file, row = signature[order], file[order], row[order]
@@ -271,36 +329,61 @@ def _compare(table: pa.Table, kind: Passages) -> pa.Table:
     kept, same = kept[by], same[by]
     lead = np.flatnonzero(np.append(True, same[1:] != same[:-1])[:len(kept)])
     size = np.diff(np.append(lead, len(kept)))
-    sole = np.where(doc[kept[lead]] == doc[kept[lead + size - 1]], doc[kept[lead]], -1)
-    groups = group[kept[lead]]
-    edges = np.append(np.flatnonzero(np.append(True, groups[1:] != groups[:-1])[:len(lead)]), len(lead))
-    centres, rows = table["centres"].to_pylist(), []
-    for a, b in zip(edges.tolist(), edges[1:].tolist()):
-        if b == a + 1:
-            if sole[a] >= 0:
-                continue
-            near, covered = np.ones((1, 1), bool), own[kept[lead[a]]][None]
-        else:
-            near, covered = _matches(codes[kept[lead[a:b]]], sole[a:b], kind)
-        root = kept[lead[a:b]]
-        while (least := np.where(near, root, len(signature)).min(axis=1, initial=len(signature))).tolist() != root.tolist():
-            linked = near.any(axis=1)
-            if (least[linked] >= root[linked]).all():
-                break
-            root = np.where(linked, np.minimum(least, root), root)
-        for number in np.flatnonzero(near.any(axis=1)).tolist():
-            flips = np.flatnonzero(np.diff(np.pad(covered[number].astype(np.int8), 1))).reshape(-1, 2)
-            runs = flips + [0, kind.size + SHINGLE_WORDS - 2] - kind.before
-            beside = np.packbits(near[number] | (np.arange(b - a) == number)).tobytes()
-            first = int(root[number])
-            for at in kept[lead[a + number]:lead[a + number] + size[a + number]].tolist():
-                where = np.frombuffer(centres[order[at]], np.int32)
-                rows.append((signature[at], number, file[at], row[at], file[first], row[first], beside,
-                             (where[:, None, None] + runs).astype(np.int32).tobytes()))
-                beside = None
-    return pa.table([pa.array(column, kind) for column, kind in zip(
-        [*zip(*rows)] or [()] * 8, [pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.binary(), pa.binary()])],
-        ["signature", "number", "file", "row", "root_file", "root_row", "near", "runs"])
+    first = kept[lead]
+    sole = np.where(doc[first] == doc[kept[lead + size - 1]], doc[first], -1)
+    _, begin, anchor, kinds = np.unique(group[first], return_index=True, return_inverse=True, return_counts=True)
+
+    linked, covered, root = (sole < 0) | (kinds[anchor] > kind.block), own[first], np.arange(len(first))
+    near: list[bytes | None] = [None] * len(first)
+    several = np.flatnonzero((kinds > 1) & (kinds <= kind.block))
+    ends, at = np.cumsum(kinds[several]), 0
+    while at < len(several):
+        until = max(at + 1, int(np.searchsorted(ends, ends[at] - kinds[several[at]] + TOGETHER, side="right")))
+        here = np.flatnonzero(np.isin(anchor, several[at:until]))
+        beside, covered[here] = _matches(codes[first[here]], anchor[here], sole[here], kind)
+        linked[here], root[here] = beside.any(axis=1), here[_roots(beside)]
+        np.fill_diagonal(beside, True)
+        start = 0
+        for number in kinds[several[at:until]].tolist():
+            packed = np.packbits(beside[start:start + number, start:start + number], axis=1)
+            near[here[start]:here[start] + number] = map(bytes, packed)
+            start += number
+        at = until
+
+    of = np.repeat(np.arange(len(first)), size)
+    chosen = np.flatnonzero(linked[of])
+    at, of = kept[chosen], of[chosen]
+    leads, wide = chosen == lead[of], kinds[anchor[of]] > kind.block
+    leading = pa.array(np.where(leads, of, 0), mask=~leads)
+    number, source = (np.arange(len(first)) - begin[anchor])[of], first[root[of]]
+    return pa.table([
+        signature[at], number.astype(np.int32), file[at], row[at], file[source], row[source], table["centres"].take(pa.array(order[at])),
+        _runs(covered, kind).take(pa.array(of)), pa.array(near, pa.binary()).take(leading),
+        pa.array(kinds[anchor[of]].astype(np.int32), mask=~wide), pa.array(sole[of] >= 0),
+        _binaries(codes[at[leads & wide]], np.full((leads & wide).sum(), kind.width)).take(
+            pa.array(np.cumsum(leads & wide) - 1, mask=~(leads & wide)))], [part.split()[0] for part in LINKS.split(", ")])
+
+
+BLOCK_LINKS = "signature long, number int, file long, row long, other int, near binary, runs binary, root_file long, root_row long"
+
+
+def _compare_blocks(table: pa.Table, kind: Passages) -> pa.Table:
+    """What surroundings of one block are near to in another block of the same anchor, or in their own."""
+    table = table.sort_by("number")
+    codes = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint32).reshape(-1, kind.width)
+    sole = np.where(table["sole"].to_numpy(), _by_document(table)[2], -1)
+    near, covered = _matches(codes, np.zeros(len(codes), int), sole, kind)
+    root = pa.array(_roots(near))
+    np.fill_diagonal(near, True)
+    low, high = table["low"][0].as_py(), table["high"][0].as_py()
+    block = table["number"].to_numpy() // kind.block
+    other = low + high - block
+    packed: list[bytes] = []
+    for one in sorted({low, high}):
+        packed += map(bytes, np.packbits(near[block == one][:, block == low + high - one], axis=1))
+    return pa.table([*(table[name] for name in ("signature", "number", "file", "row")), pa.array(other.astype(np.int32)),
+                     pa.array(packed, pa.binary()), _runs(covered, kind), table["file"].take(root), table["row"].take(root)],
+                    [part.split()[0] for part in BLOCK_LINKS.split(", ")])
 
 
 def _by_document(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -313,6 +396,12 @@ def _by_document(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, np.flatnonzero(new), doc
 
 
+def _items(column: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the items of each binary value begin, and the items of all, of so many 32-bit numbers each."""
+    parts = column.to_pylist()
+    return np.cumsum([0, *map(len, parts)]) // (4 * width), np.frombuffer(b"".join(parts), np.int32).reshape(-1, width)
+
+
 def _passages_of(table: pa.Table) -> pa.Table:
     """The joined passages of each document, and a profile: documents with the same kinds of surroundings share it."""
     order, begin, doc = _by_document(table)
@@ -320,9 +409,12 @@ def _passages_of(table: pa.Table) -> pa.Table:
     kinds = (kinds ^ (kinds >> np.uint64(31))) * _ODD
     profile = np.add.reduceat((kinds ^ (kinds >> np.uint64(29)))[order], begin)
 
-    packed = table["runs"].to_pylist()
-    runs = np.frombuffer(b"".join(packed), np.int32).reshape(-1, 2).astype(np.int64)
-    runs += np.repeat(doc, [len(part) // 8 for part in packed])[:, None] << 32
+    (centre, centres), (run, runs) = (_items(table[name], width) for name, width in (("centres", 1), ("runs", 2)))
+    many = np.diff(run)
+    times = np.diff(centre) * many
+    of = np.repeat(np.arange(len(times)), times)
+    at = np.arange(len(of)) - np.repeat(np.cumsum(times) - times, times)
+    runs = (centres[centre[of] + at // many[of]] + runs[run[of] + at % many[of]]).astype(np.int64) + (doc[of][:, None] << 32)
     runs = runs[np.argsort(runs[:, 0])]
     first, last = runs[:, 0], np.maximum.accumulate(runs[:, 1])
     opens = np.flatnonzero(np.append(True, first[1:] > last[:-1]))
@@ -334,56 +426,76 @@ def _passages_of(table: pa.Table) -> pa.Table:
                      pa.ListArray.from_arrays(offsets, spans).cast(_RUNS)], ["file", "row", "profile", "passages"])
 
 
+def _kinds(table: pa.Table) -> np.ndarray:
+    return (table["signature"].to_numpy().view(np.uint64) * _ODD) ^ table["number"].to_numpy().astype(np.uint64)
+
+
 def _link_counts(table: pa.Table) -> pa.Table:
-    """Number of documents linked to each one with a weight, given whole components.
+    """Number of documents linked to each counted one, given all documents of its component.
 
-    A document stands for as many as its weight says. Rows without a weight only
-    tell which kinds of surroundings are near each other.
+    A document stands for as many as its weight says. Rows with near tell which
+    kinds of surroundings those of the counted documents are near to.
     """
-    signature, number = table["signature"].to_numpy(), table["number"].to_numpy()
+    beside = table.filter(pc.is_valid(table["near"]))
+    table = table.filter(pc.is_null(table["near"])).sort_by("signature")
+    signature, number, kind = table["signature"].to_numpy(), table["number"].to_numpy(), _kinds(table)
+    begins, near = _kinds(beside), beside["near"].to_pylist()
+    by = np.argsort(begins)
+    known = np.append(begins[by], np.uint64(0))
+    place = np.searchsorted(known[:-1], kind)
+    place = np.where((known[place] == kind) & (place < len(by)), np.append(by, -1)[place], -1)
+    bits, start = np.frombuffer(b"".join(near) + b"\0", np.uint8), np.cumsum([0, *map(len, near)])
+
     order, begin, doc = _by_document(table)
-    weight = table["weight"].fill_null(0).to_numpy()[order[begin]]
-    by = np.lexsort([number, signature])
-    fresh = np.append(True, (signature[by][1:] != signature[by][:-1]) | (number[by][1:] != number[by][:-1]))
-    kind = np.empty(len(by), np.int64)
-    kind[by] = np.cumsum(fresh) - 1
-    signatures, numbers = signature[by][fresh], number[by][fresh]
-    first = np.searchsorted(signatures, signatures)
-    until = np.searchsorted(signatures, signatures, side="right")
-    beside = {}
-    for k, bits in zip(kind.tolist(), table["near"].to_pylist()):
-        if bits is not None and until[k] - first[k] > 1:
-            near = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8)))
-            beside[k] = first[k] + np.searchsorted(numbers[first[k]:until[k]], near)
-    counted, ends = np.flatnonzero(weight), np.append(begin, len(order))
-    place = np.cumsum(weight > 0) - 1
-    links, width = np.full(len(counted), -1), max(UNION_BYTES // len(signatures), 1)
-    for at in range(0, len(counted), 8 * width):
-        here = np.flatnonzero((weight[doc] > 0) & (place[doc] >= at) & (place[doc] < at + 8 * width))
-        weights = weight[counted[at:at + 8 * width]]
-        sets = np.zeros((len(signatures), -(-len(weights) // 8)), np.uint8)
-        bit = place[doc[here]] - at
-        np.bitwise_or.at(sets, (kind[here], bit >> 3), np.uint8(1) << (bit & 7).astype(np.uint8))
-        union = sets.copy()
-        for k, near in beside.items():
-            union[k] = np.bitwise_or.reduce(sets[near], axis=0)
-        for k, own in enumerate(counted.tolist()):
-            found = np.bitwise_or.reduce(union[kind[order[ends[own]:ends[own + 1]]]], axis=0)
-            links[k] += int(weights[np.unpackbits(found, count=len(weights), bitorder="little").astype(bool)].sum())
+    weight, counted = table["weight"].to_numpy()[order[begin]], np.flatnonzero(table["counted"].to_numpy()[order[begin]])
+    target = np.full(len(begin), -1)
+    target[counted] = np.arange(len(counted))
+    target = target[doc]
+    first, until = np.searchsorted(signature, signature), np.searchsorted(signature, signature, side="right")
+    links, width = np.empty(len(counted), np.int64), max(UNION_BYTES // max(len(begin), 1), 1)
+    for at in range(0, len(counted), width):
+        sets = np.zeros((min(width, len(counted) - at), len(begin)), bool)
+        here = np.flatnonzero((target >= at) & (target < at + width))
+        crowded = until[here] - first[here] > CROWD
+        for one in here[crowded].tolist():
+            others = slice(first[one], until[one])
+            if place[one] < 0:
+                sets[target[one] - at, doc[others]] = True
+            else:
+                marks = np.unpackbits(bits[start[place[one]]:start[place[one] + 1]]).view(bool)
+                sets[target[one] - at, doc[others][marks[number[others]]]] = True
+        here = here[~crowded]
+        for some in np.array_split(here, len(here) * CROWD // PAIRS + 1):
+            size = until[some] - first[some]
+            one = np.repeat(some, size)
+            other = first[one] + np.arange(len(one)) - np.repeat(np.cumsum(size) - size, size)
+            alike = (kind[one] == kind[other]) | (place[one] < 0)
+            byte = np.where(alike, 0, start[place[one]] + (number[other] >> 3))
+            alike |= (bits[byte] << (number[other] & 7) & 128) > 0
+            sets[target[one[alike]] - at, doc[other[alike]]] = True
+        links[at:at + width] = [int(weight[linked].sum()) - 1 for linked in sets]
     lead = pa.array(order[begin[counted]])
     return pa.table([table["file"].take(lead), table["row"].take(lead), pa.array(links)], ["file", "row", "n_links"])
 
 
+def _end_to_end(name: str) -> Column:
+    return F.aggregate("all", F.lit(b""), lambda done, part: F.concat(done, part[name])).alias(name)
+
+
 def near_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text", words: int = PASSAGE_WORDS,
-                  similarity: float = SIMILARITY) -> DataFrame:
+                  similarity: float = SIMILARITY, block: int = BLOCK) -> DataFrame:
     """One row per document: id, class_id, n_links, n_passages and passages.
 
     class_id is the smallest id that links of shared passages reach, n_links the
     number of other documents that share a passage with this one, passages the
     start and end words of each shared run. Texts that are null, empty or shorter
     than a passage share nothing. Rows that repeat an id are compared like any others.
+
+    Where an anchor has more than ``block`` (a multiple of 8) different
+    surroundings, each task compares two blocks of them. A task counts the links
+    of about four blocks of documents. Neither changes the result.
     """
-    spark, kind = docs.sparkSession, Passages(words, similarity)
+    spark, kind = docs.sparkSession, Passages(words, similarity, block)
     bounded_batches(spark)
     docs = addressed(docs).select(F.col(FILE).alias("file"), F.col(ROW).alias("row"),
                                   F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
@@ -407,12 +519,26 @@ def near_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     chosen = met.groupBy("file", "row").agg(F.collect_list("signature").alias("signatures"))
     around = docs.select("file", "row", "text").join(chosen, ["file", "row"]).mapInArrow(
         surroundings, "signature long, file long, row long, centres binary, around binary")
-    links = stored(around.groupBy(F.pmod(F.xxhash64("signature"), F.lit(parts)).alias("part")).applyInArrow(
-        lambda table: _compare(table, kind), "signature long, number int, file long, row long, root_file long, root_row long, "
-                                             "near binary, runs binary"), "passage-links")
+    met = stored(around.groupBy(F.pmod(F.xxhash64("signature"), F.lit(parts)).alias("part")).applyInArrow(
+        lambda table: _compare(table, kind), LINKS), "passage-links")
+
+    wide, block = met.where("kinds is not null"), F.floor(F.col("number") / kind.block).cast("int")
+    blocks = wide.where("around is not null").select(
+        "signature", "number", "file", "row", "sole", "around", block.alias("block"),
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("kinds") - 1) / kind.block).cast("int"))).alias("other")).select(
+        "*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    keys = "signature", "low", "high"
+    blocks = stored(blocks.repartition(parts, *keys).groupBy(*keys).applyInArrow(
+        lambda table: _compare_blocks(table, kind), BLOCK_LINKS), "passage-blocks")
+    joined = blocks.groupBy("signature", "number").agg(F.array_sort(F.collect_list(F.struct("other", "near", "runs"))).alias("all"))
+    joined = joined.select("signature", "number", _end_to_end("near"), _end_to_end("runs"))
+    columns = "signature", "number", "file", "row", "centres", "runs"
+    links = met.where("kinds is null").select(*columns).union(wide.drop("near", "runs").join(
+        joined.where("length(runs) > 0").drop("near"), ["signature", "number"]).select(*columns))
+    beside = met.where("near is not null").select("signature", "number", "near").union(joined.select("signature", "number", "near"))
 
     node, root = F.struct("file", "row"), F.struct(F.col("root_file").alias("file"), F.col("root_row").alias("row"))
-    classes = components(links.select(node.alias("a"), root.alias("b"))).toDF("node", "root")
+    classes = components(met.select(node.alias("a"), root.alias("b")).union(blocks.select(node, root))).toDF("node", "root")
     found = links.groupBy(F.pmod(F.xxhash64("file", "row"), F.lit(parts)).alias("part")).applyInArrow(
         _passages_of, "file long, row long, profile long, passages array<struct<first:int,last:int>>")
     found = stored(found.join(classes.select("node.file", "node.row", "root"), ["file", "row"], "left")
@@ -422,12 +548,17 @@ def near_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     alike = members.groupBy("root", "profile").agg(
         F.min(node).alias("lead"), F.count(F.lit(1)).alias("weight"), F.min("id").alias("least"))
     alike = stored(alike, "passage-profiles")
-    chosen = links.select("signature", "number", "file", "row", "near").join(found.select("file", "row", "root"), ["file", "row"]).join(
-        alike.select("lead.file", "lead.row", "weight"), ["file", "row"], "left").where("weight is not null or near is not null")
-    counts = chosen.groupBy(F.pmod(F.xxhash64("root"), F.lit(parts)).alias("part")).applyInArrow(
-        _link_counts, "file long, row long, n_links long")
-    smallest = alike.groupBy("root").agg(F.min("least").alias("class_id"))
-    alike = alike.select("root", "profile", "lead.file", "lead.row").join(counts, ["file", "row"]).join(smallest, "root")
+    groups = alike.groupBy("root").agg(F.min("least").alias("class_id"), F.ceil(F.count(F.lit(1)) / (4 * kind.block)).cast("int").alias("slices"))
+    chosen = links.select("signature", "number", "file", "row").join(
+        alike.join(groups, "root").select("lead.file", "lead.row", "root", "weight", "slices"), ["file", "row"]).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")).select(
+        "root", "slice", "signature", "number", "file", "row", "weight",
+        (F.pmod(F.xxhash64("file", "row"), "slices") == F.col("slice")).alias("counted"))
+    needed = chosen.where("counted").select("root", "slice", "signature", "number").distinct().join(beside, ["signature", "number"])
+    counts = chosen.unionByName(needed, allowMissingColumns=True).groupBy(
+        F.pmod(F.xxhash64("root", "slice"), F.lit(parts)).alias("part")).applyInArrow(_link_counts, "file long, row long, n_links long")
+    alike = alike.select("root", "profile", "lead.file", "lead.row").join(counts, ["file", "row"]).join(
+        groups.select("root", "class_id"), "root")
     members = found.join(alike.select("root", "profile", "n_links", "class_id"), ["root", "profile"]).drop("root", "profile")
     return ids.join(members, ["file", "row"], "left").select(
         F.col("id").alias(id_column), F.coalesce("class_id", "id").alias("class_id"),
