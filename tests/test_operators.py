@@ -7,7 +7,7 @@ import random
 
 from conftest import bag
 from wavelake.operators import (
-    key_report, latest_per_key, one_per_key, orphan_counts, pair_sample, pair_totals,
+    key_report, latest_per_key, one_per_key, orphan_counts, pair_sample, pair_totals, quality,
     unmatched_values, unpivot_codes, with_group_size,
 )
 
@@ -137,6 +137,14 @@ def test_unpivot_codes_keeps_nulls(spark):
     assert bag(got) == bag([(2014, "a", 1), (2014, "b", None), (2014, "a", None), (2014, "b", -2)])
 
 
+def test_key_report_deals_keys_by_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(quality, "KEY_ROWS", 10)
+    df = spark.range(100).selectExpr("id % 2 AS g", "nullif(id div 4, 0) AS k")
+    report = key_report(df, "k", by=["g"])
+    assert sorted(map(tuple, report.collect())) == [(0, 50, 24, 2, False), (1, 50, 24, 2, False)]
+    assert ", 11), REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
+
+
 def test_key_report_on_an_empty_table_passes(spark):
     r = key_report(spark.createDataFrame([], "k string"), "k").collect()[0]
     assert (r.rows, r.distinct_keys, r.null_keys, r.passed) == (0, 0, 0, True)

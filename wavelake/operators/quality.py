@@ -8,17 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+KEY_ROWS = 500_000
+"""Rows whose keys a task compares, on average."""
+
+
 def key_report(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     """Rows, distinct non-NULL keys and NULL keys, per ``by`` group.
 
     ``passed`` holds when every row has its own non-NULL key. The distinct
-    count is exact (a two-level aggregate, combined map-side).
+    count is exact. Keys are dealt to tasks by the number of rows before they
+    are compared: packed files and shuffled bytes say little about how many
+    keys they hold, and each takes its place in a task's memory.
     """
-    k = F.col(key)
-    return df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(k).alias("distinct_keys"),
-        F.count(F.when(k.isNull(), 1)).alias("null_keys"),
+    k, none = F.col(key), F.lit(0).cast("bigint")
+    rows = df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), none.alias("distinct_keys"),
+                               F.count(F.when(k.isNull(), 1)).alias("null_keys"))
+    keys = df.where(k.isNotNull()).select(*by, key).repartition(df.count() // KEY_ROWS + 1, *by, key).distinct()
+    distinct = keys.groupBy(*by).agg(none.alias("rows"), F.count(F.lit(1)).alias("distinct_keys"), none.alias("null_keys"))
+    return rows.union(distinct).groupBy(*by).agg(
+        *[F.sum(name).alias(name) for name in ("rows", "distinct_keys", "null_keys")],
     ).withColumn("passed", (F.col("rows") == F.col("distinct_keys")) & (F.col("null_keys") == 0))
 
 
